@@ -1,0 +1,16 @@
+"""Size checks before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark `df` for broadcast only if it has at most `max_rows` rows.
+
+    Meant for catalogs and other small side tables: counting them is cheap,
+    and a table that grows past the bound is joined by shuffle instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
