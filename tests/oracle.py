@@ -29,12 +29,12 @@ def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
 def _norm(v):
     if isinstance(v, float):
         return round(v, 6) if not math.isnan(v) else "nan"
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
