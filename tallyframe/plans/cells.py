@@ -53,7 +53,7 @@ def cell_mutation_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     and the visible cells read back."""
     families = _families(spark, data_dir)
     store = CellStore(spark, new_output_dir(spark, "cell_store"))
-    store.merge(_mutations(spark, data_dir), families, batch_id="0")
+    store.merge(_mutations(spark, data_dir), families, batch_id=0)
     return store.current_cells(families).select(*VERSION_COLS)
 
 

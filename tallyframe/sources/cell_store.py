@@ -4,13 +4,15 @@ Layout under a root folder (on storage every executor can reach):
 
     <root>/families/table_name=<t>/         family, max_versions of table t
     <root>/cells/table_name=<t>/            cell versions of t, sorted by row key
-    <root>/_log/v=<n>/                      compacted mutation log, version n
+    <root>/_log/batch=<id>/                 compacted valid mutations of one batch
+    <root>/_base/v=<id>/                    all batches up to <id>, compacted
     <root>/_quarantine/batch=<id>/          rejected mutations of one batch
 
-Parquet folders cannot be rewritten while being read, so every change writes
-a new numbered version of the compacted log and readers take the highest
-complete one (a folder with a _SUCCESS marker). Old versions are left for the
-operator to expire.
+Merging a batch writes only that batch (log-structured: cost grows with the
+batch, not the table). The visible cells are derived on read from the base
+and the batches after it; `compact_log` folds them into a new base. Parquet
+folders are never rewritten while being read; superseded folders are left
+for the operator to expire.
 """
 
 from __future__ import annotations
@@ -90,33 +92,52 @@ class CellStore:
         return df.select("table_name", *[c for c in df.columns if c != "table_name"])
 
     # -- incremental merge -------------------------------------------------------
+    _LOG_COLUMNS = ["mutation_id", "table_name", "row_key", "family", "qualifier", "ts", "kind", "value"]
+
     def read_log(self) -> DataFrame | None:
-        versions = self._complete_versions(f"{self.root}/_log")
-        if not versions:
+        """The stored mutation log: the newest compacted base plus every batch
+        written after it."""
+        parts = []
+        covered = -1
+        bases = self._complete_versions(f"{self.root}/_base")
+        if bases:
+            base = f"{self.root}/_base/v={bases[-1]}"
+            parts.append(self.spark.read.parquet(base).select(*self._LOG_COLUMNS))
+            covered = bases[-1]
+        if self.exists(f"{self.root}/_log"):
+            batches = self.spark.read.parquet(f"{self.root}/_log")
+            parts.append(batches.where(F.col("batch") > covered).select(*self._LOG_COLUMNS))
+        if not parts:
             return None
-        return self.spark.read.parquet(f"{self.root}/_log/v={versions[-1]}")
-
-    def merge(self, mutations: DataFrame, families: DataFrame, batch_id: str) -> int:
-        """Fold a batch of mutations into the stored log; returns the new version.
-
-        Rejected mutations go to the batch's quarantine folder (rewritten if
-        the batch runs again). Valid ones are compacted together with the
-        stored log; compaction is idempotent, so a batch that is applied again
-        after a stop changes nothing. The new version is checkpointed to the
-        store before it becomes visible.
+        log = parts[0]
+        for p in parts[1:]:
+            log = log.unionByName(p)
+        return log
+
+    def merge(self, mutations: DataFrame, families: DataFrame, batch_id: int) -> None:
+        """Append one batch of mutations to the stored table.
+
+        Rejected mutations go to the batch's quarantine folder; valid ones are
+        compacted and written as the batch's log folder. Both folders are
+        named by the batch id and overwritten if the batch runs again, so a
+        batch replayed after a stop is applied exactly once. Cost is
+        proportional to the batch, not to the table.
         """
         tagged = C.with_reject_reason(C.unique_mutations(mutations), families)
         tagged.where(F.col("reason").isNotNull()).select(
             "mutation_id", "table_name", "row_key", "family", "kind", "reason"
         ).write.mode("overwrite").parquet(f"{self.root}/_quarantine/batch={batch_id}")
-        fresh = tagged.where(F.col("reason").isNull()).drop("reason")
-        stored = self.read_log()
-        columns = ["mutation_id", "table_name", "row_key", "family", "qualifier", "ts", "kind", "value"]
-        combined = fresh.select(*columns) if stored is None else stored.select(*columns).unionByName(fresh.select(*columns))
-        versions = self._complete_versions(f"{self.root}/_log")
-        new_version = (versions[-1] + 1) if versions else 1
-        C.compact(combined).write.mode("overwrite").parquet(f"{self.root}/_log/v={new_version}")
-        return new_version
+        fresh = tagged.where(F.col("reason").isNull()).select(*self._LOG_COLUMNS)
+        C.compact(fresh).write.mode("overwrite").parquet(f"{self.root}/_log/batch={batch_id}")
+
+    def compact_log(self) -> None:
+        """Fold the base and all batches into a new base version named by the
+        last batch it covers; later reads skip the covered batch folders."""
+        if not self.exists(f"{self.root}/_log"):
+            return
+        last = self.spark.read.parquet(f"{self.root}/_log").agg(F.max("batch")).first()[0]
+        log = self.read_log()
+        C.compact(log).write.mode("overwrite").parquet(f"{self.root}/_base/v={last}")
 
     def current_cells(self, families: DataFrame) -> DataFrame:
         """The visible cell table: the stored log's cells after deletes and limits."""
