@@ -31,8 +31,25 @@ KINDS = ("Put", "Delete", "DeleteColumn", "DeleteFamily")
 
 
 def unique_mutations(mutations: DataFrame) -> DataFrame:
-    """One row per mutation_id (re-sends are exact copies)."""
-    return mutations.dropDuplicates(["mutation_id"])
+    """One row per mutation_id. Re-sends are exact copies of the original row,
+    so whole-row distinct (a hash aggregate, combined map-side) suffices."""
+    return mutations.distinct()
+
+
+def _reason(declared: Column, no_qualifier: Column, no_value: Column) -> Column:
+    kind = F.col("kind")
+    return (
+        F.when(~kind.isin(*KINDS) | kind.isNull(), F.lit("unknown_kind"))
+        .when(declared.isNull(), F.lit("undeclared_family"))
+        .when(no_qualifier & (kind != "DeleteFamily"), F.lit("missing_qualifier"))
+        .when((kind == "Put") & no_value, F.lit("missing_value"))
+    )
+
+
+def _declared(families: DataFrame) -> DataFrame:
+    return broadcast_if_small(
+        families.select("table_name", "family").distinct().withColumn("_declared", F.lit(True))
+    )
 
 
 def with_reject_reason(mutations: DataFrame, families: DataFrame) -> DataFrame:
@@ -43,29 +60,33 @@ def with_reject_reason(mutations: DataFrame, families: DataFrame) -> DataFrame:
     qualifier on anything but DeleteFamily), 'missing_value' (Put without a
     value).
     """
-    declared = broadcast_if_small(
-        families.select("table_name", "family").distinct().withColumn("_declared", F.lit(True))
-    )
-    joined = mutations.join(declared, ["table_name", "family"], "left")
-    reason = (
-        F.when(~F.col("kind").isin(*KINDS) | F.col("kind").isNull(), F.lit("unknown_kind"))
-        .when(F.col("_declared").isNull(), F.lit("undeclared_family"))
-        .when(F.col("qualifier").isNull() & (F.col("kind") != "DeleteFamily"), F.lit("missing_qualifier"))
-        .when((F.col("kind") == "Put") & F.col("value").isNull(), F.lit("missing_value"))
-    )
+    joined = mutations.join(_declared(families), ["table_name", "family"], "left")
+    reason = _reason(F.col("_declared"), F.col("qualifier").isNull(), F.col("value").isNull())
     return joined.withColumn("reason", reason).drop("_declared")
 
 
 def rejected_mutations(mutations: DataFrame, families: DataFrame) -> DataFrame:
-    """Mutations that cannot be applied, one per mutation_id, with the reason."""
-    tagged = with_reject_reason(unique_mutations(mutations), families)
-    return tagged.where(F.col("reason").isNotNull()).select(
+    """Mutations that cannot be applied, one per mutation_id, with the reason.
+    Values are reduced to NULL flags before de-duplication, so long values
+    are never shuffled."""
+    slim = mutations.select(
+        "mutation_id", "table_name", "row_key", "family", "kind",
+        F.col("qualifier").isNull().alias("_no_q"), F.col("value").isNull().alias("_no_v"),
+    ).distinct()
+    joined = slim.join(_declared(families), ["table_name", "family"], "left")
+    reason = _reason(F.col("_declared"), F.col("_no_q"), F.col("_no_v"))
+    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "mutation_id", "table_name", "row_key", "family", "kind", "reason"
     )
 
 
-def valid_mutations(mutations: DataFrame, families: DataFrame) -> DataFrame:
-    tagged = with_reject_reason(unique_mutations(mutations), families)
+def valid_mutations(mutations: DataFrame, families: DataFrame, dedupe: bool = True) -> DataFrame:
+    """The mutations that can be applied. With `dedupe` False, re-sent copies
+    are kept: the cell state needs no de-duplication, since every step that
+    builds it (max_by per version, distinct deletes, max delete times) gives
+    the same result when a row appears twice."""
+    source = unique_mutations(mutations) if dedupe else mutations
+    tagged = with_reject_reason(source, families)
     return tagged.where(F.col("reason").isNull()).drop("reason")
 
 
@@ -100,7 +121,7 @@ def keep_newest(versions: DataFrame, families: DataFrame, version: str = "versio
 
 def load_puts(mutations: DataFrame, families: DataFrame) -> DataFrame:
     """The cell table a bulk load of the valid Puts gives (deletes ignored)."""
-    valid = valid_mutations(mutations, families)
+    valid = valid_mutations(mutations, families, dedupe=False)
     kept = keep_newest(_put_versions(valid), families)
     return kept.select(*VERSION, "value", F.col("version").cast("int"))
 
@@ -108,7 +129,7 @@ def load_puts(mutations: DataFrame, families: DataFrame) -> DataFrame:
 def apply_mutations(mutations: DataFrame, families: DataFrame) -> DataFrame:
     """The cell table after the whole log: (table_name, row_key, family,
     qualifier, ts, value, version), one row per kept version."""
-    valid = valid_mutations(mutations, families)
+    valid = valid_mutations(mutations, families, dedupe=False)
     return cells_from_valid(valid, families)
 
 

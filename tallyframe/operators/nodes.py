@@ -21,7 +21,9 @@ MEMBER_PATH = r"^/servers/[^/]+$"
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["zxid"])
+    """One row per zxid. Re-deliveries are exact copies (conflicting reuses
+    are reported by the log validation), so whole-row distinct suffices."""
+    return events.distinct()
 
 
 def is_ephemeral(mode: Column | str) -> Column:
@@ -43,7 +45,9 @@ def path_states(events: DataFrame, sessions: DataFrame) -> DataFrame:
     (latest create or set), n_sets (sets after the latest create, or all sets
     if there is none), owner_session (session of an EPHEMERAL latest create).
     """
-    ev = unique_events(events)
+    # max_by is unaffected by re-delivered copies, so only the set count
+    # needs distinct rows, and only of (path, zxid).
+    ev = events
     is_create = F.col("op") == "create"
     is_write = F.col("op").isin("create", "set")
     per_path = ev.groupBy("path").agg(
@@ -55,6 +59,7 @@ def path_states(events: DataFrame, sessions: DataFrame) -> DataFrame:
     sets_after = (
         ev.where(F.col("op") == "set")
         .select("path", "zxid")
+        .distinct()
         .join(per_path.select("path", "created_zxid"), "path")
         .where(F.col("created_zxid").isNull() | (F.col("zxid") > F.col("created_zxid")))
         .groupBy("path")
@@ -92,9 +97,10 @@ def create_lifetimes(events: DataFrame, sessions: DataFrame, paths: Column | Non
     first later delete of the path), closed_at (the session's end, for
     EPHEMERAL creates only), ended_at (the earlier of the two) and ended_by
     ('delete', 'session_end' or NULL; a tie counts as 'delete')."""
-    ev = unique_events(events).where(F.col("op").isin("create", "delete"))
+    ev = events.where(F.col("op").isin("create", "delete"))
     if paths is not None:
         ev = ev.where(paths)
+    ev = ev.select("path", "zxid", "op", "session_id", "mode", "event_at").distinct()
     later = Window.partitionBy("path").orderBy("zxid").rowsBetween(1, Window.unboundedFollowing)
     next_delete = F.min(F.when(F.col("op") == "delete", F.struct("zxid", "event_at"))).over(later)
     creates = ev.withColumn("_next_delete", next_delete).where(F.col("op") == "create")
@@ -123,7 +129,7 @@ def change_feed(events: DataFrame) -> DataFrame:
     """The effective changes in zxid order: 'created' for a create, 'changed'
     for a set, 'deleted' for a delete of a path that exists; deletes of absent
     paths give nothing. Batch form of the streaming feed."""
-    ev = unique_events(events)
+    ev = events.select("zxid", "path", "op", "data", "event_at").distinct()
     prev_op = F.lag("op").over(Window.partitionBy("path").orderBy("zxid"))
     change = (
         F.when(F.col("op") == "create", F.lit("created"))

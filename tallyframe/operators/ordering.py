@@ -84,7 +84,7 @@ def sample_fraction(df: DataFrame, id_col: str, fraction: float, seed: int = 42)
     """Each row independently with probability `fraction`, decided by a seeded
     hash of a unique id, so the sample is reproducible and independent of
     partitioning."""
-    return df.where(seeded_hash32(seed, id_col) < F.lit(int(fraction * 2**32)))
+    return df.where(seeded_hash32(seed, id_col).cast("double") < F.lit(float(fraction) * 2.0**32))
 
 
 def take_sample(df: DataFrame, id_col: str, n: int, seed: int = 42) -> DataFrame:

@@ -13,8 +13,9 @@ from tallyframe.functions.text import split_words
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop re-read copies: rows equal in (file_path, line_offset) count once."""
-    return lines.dropDuplicates(["file_path", "line_offset"])
+    """Drop re-read copies: rows equal in (file_path, line_offset) are exact
+    copies and count once (whole-row distinct, combined map-side)."""
+    return lines.distinct()
 
 
 def tokens(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:

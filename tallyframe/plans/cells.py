@@ -162,19 +162,19 @@ def cell_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutations_per_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct mutations per (table_name, row_key), of any kind."""
-    m = C.unique_mutations(_mutations(spark, data_dir))
+    m = _mutations(spark, data_dir).select("mutation_id", "table_name", "row_key").distinct()
     return m.groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("n_mutations"))
 
 
 def mutation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible 1% of distinct mutations, chosen by a seeded hash of the id."""
-    m = C.unique_mutations(_mutations(spark, data_dir))
-    return sample_fraction(m, "mutation_id", 0.01, seed=42).select("mutation_id", "table_name", "row_key", "kind")
+    m = _mutations(spark, data_dir).select("mutation_id", "table_name", "row_key", "kind")
+    return sample_fraction(m, "mutation_id", 0.01, seed=42).distinct().select("mutation_id", "table_name", "row_key", "kind")
 
 
 def mutations_sorted_by_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct mutations by row key descending, then mutation_id; pos is 0-based."""
-    m = C.unique_mutations(_mutations(spark, data_dir)).select("mutation_id", "table_name", "row_key")
+    m = _mutations(spark, data_dir).select("mutation_id", "table_name", "row_key").distinct()
     ranked = with_positions(m, [F.col("row_key").desc(), F.col("mutation_id").asc()])
     return ranked.select("pos", "mutation_id", "table_name", "row_key")
 
@@ -182,11 +182,16 @@ def mutations_sorted_by_row_key(spark: SparkSession, data_dir: str) -> DataFrame
 def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values Put to core:user_profile info:name, per row, in (ts, mutation_id)
     order, repeats kept."""
-    m = C.unique_mutations(_mutations(spark, data_dir)).where(
-        (F.col("kind") == "Put")
-        & (F.col("table_name") == "core:user_profile")
-        & (F.col("family") == "info")
-        & (F.col("qualifier") == "name")
+    m = (
+        _mutations(spark, data_dir)
+        .where(
+            (F.col("kind") == "Put")
+            & (F.col("table_name") == "core:user_profile")
+            & (F.col("family") == "info")
+            & (F.col("qualifier") == "name")
+        )
+        .select("mutation_id", "row_key", "ts", "value")
+        .distinct()
     )
     grouped = m.groupBy("row_key").agg(
         F.array_sort(F.collect_list(F.struct("ts", "mutation_id", "value"))).alias("_v")
@@ -205,7 +210,9 @@ def family_mutation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared family with the number of distinct mutations naming it
     (NULL when none): per-family counts right-joined to the catalog."""
     counts = (
-        C.unique_mutations(_mutations(spark, data_dir))
+        _mutations(spark, data_dir)
+        .select("mutation_id", "table_name", "family")
+        .distinct()
         .groupBy("table_name", "family")
         .agg(F.count(F.lit(1)).alias("n_mutations"))
     )
@@ -216,9 +223,11 @@ def family_mutation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_row_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct row keys per table (HyperLogLog++, 0.5% RSD)."""
+    """Estimated distinct row keys per table: a mergeable HyperLogLog sketch
+    per table and task (2^16 buckets, about 0.4% relative standard error)."""
     m = _mutations(spark, data_dir)
-    return m.groupBy("table_name").agg(F.approx_count_distinct("row_key", rsd=0.005).cast("long").alias("n_keys"))
+    sketch = F.hll_sketch_agg("row_key", 16)
+    return m.groupBy("table_name").agg(F.hll_sketch_estimate(sketch).cast("long").alias("n_keys"))
 
 
 def collection_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from tallyframe.sources.tables import FILE_STATUS, load
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per path of the listing."""
-    return load(spark, data_dir, "file_status").dropDuplicates(["path"])
+    """One row per path of the listing (repeated paths are exact copies)."""
+    return load(spark, data_dir, "file_status").distinct()
 
 
 def files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,7 @@ def late_event_report(spark: SparkSession, data_dir: str, lateness_ms: int = 3_6
     one row per partition).
     """
     shared_dir(spark)
-    ev = N.unique_events(_events(spark, data_dir)).select("zxid", "path", "event_at", "received_at")
+    ev = _events(spark, data_dir).select("zxid", "path", "event_at", "received_at").distinct()
     tagged = (
         ev.orderBy("received_at", "zxid")
         .withColumn("_rid", F.monotonically_increasing_id())
@@ -194,7 +194,7 @@ def first_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_events(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The first n distinct transactions by zxid, with pos 0..n-1."""
-    ev = N.unique_events(_events(spark, data_dir)).select("zxid", "path", "op")
+    ev = _events(spark, data_dir).select("zxid", "path", "op").distinct()
     return take_ordered(ev, [F.col("zxid").asc()], n).select("pos", "zxid", "path", "op")
 
 
@@ -209,7 +209,7 @@ def oldest_open_sessions(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 def session_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's distinct events as one list in zxid order."""
-    ev = N.unique_events(_events(spark, data_dir))
+    ev = _events(spark, data_dir).select("session_id", "zxid", "path", "op", "data").distinct()
     grouped = ev.groupBy("session_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_events"),
         F.array_sort(F.collect_list(F.struct("zxid", "path", "op", "data"))).alias("events"),
@@ -219,19 +219,19 @@ def session_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_events_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events joined to the sessions that made them (inner join)."""
-    ev = N.unique_events(_events(spark, data_dir)).select("zxid", "path", "op", "session_id")
+    ev = _events(spark, data_dir).select("zxid", "path", "op", "session_id").distinct()
     sessions = _sessions(spark, data_dir).select("session_id", "client_host")
     return ev.join(sessions, "session_id").select("zxid", "path", "op", "client_host")
 
 
 def _member_creates(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = N.unique_events(_events(spark, data_dir))
-    return ev.where((F.col("op") == "create") & N.is_member("path"))
+    ev = _events(spark, data_dir).where((F.col("op") == "create") & N.is_member("path"))
+    return ev.select("zxid", "session_id", "path").distinct()
 
 
 def _lock_creates(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = N.unique_events(_events(spark, data_dir))
-    return ev.where((F.col("op") == "create") & F.col("path").startswith("/locks/"))
+    ev = _events(spark, data_dir).where((F.col("op") == "create") & F.col("path").startswith("/locks/"))
+    return ev.select("zxid", "session_id", "path").distinct()
 
 
 def sessions_with_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,9 +113,11 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct non-empty words (HyperLogLog++, 0.5% RSD)."""
+    """Estimated number of distinct non-empty words: a mergeable HyperLogLog
+    sketch per task (2^16 buckets, about 0.4% relative standard error)."""
     words = tokens(_lines(spark, data_dir)).where(F.col("word") != "")
-    return words.agg(F.approx_count_distinct("word", rsd=0.005).cast("long").alias("n_words"))
+    sketch = F.hll_sketch_agg("word", 16)
+    return words.agg(F.hll_sketch_estimate(sketch).cast("long").alias("n_words"))
 
 
 def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:

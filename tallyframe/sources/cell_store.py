@@ -123,11 +123,10 @@ class CellStore:
         batch replayed after a stop is applied exactly once. Cost is
         proportional to the batch, not to the table.
         """
-        tagged = C.with_reject_reason(C.unique_mutations(mutations), families)
-        tagged.where(F.col("reason").isNotNull()).select(
-            "mutation_id", "table_name", "row_key", "family", "kind", "reason"
-        ).write.mode("overwrite").parquet(f"{self.root}/_quarantine/batch={batch_id}")
-        fresh = tagged.where(F.col("reason").isNull()).select(*self._LOG_COLUMNS)
+        C.rejected_mutations(mutations, families).write.mode("overwrite").parquet(
+            f"{self.root}/_quarantine/batch={batch_id}"
+        )
+        fresh = C.valid_mutations(mutations, families, dedupe=False).select(*self._LOG_COLUMNS)
         C.compact(fresh).write.mode("overwrite").parquet(f"{self.root}/_log/batch={batch_id}")
 
     def compact_log(self) -> None:

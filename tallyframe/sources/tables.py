@@ -85,6 +85,25 @@ SCHEMAS = {
 }
 
 
+# Tables whose size grows with the data; small catalogs are read as they are.
+LARGE_TABLES = {"text_lines", "file_status", "cell_mutations", "znode_events"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give the work after a scan at least one task per core.
+
+    A scan yields one task per file split; a file stored as a single row group
+    cannot be split, so a small table may arrive in one task. Only then is it
+    repartitioned (round-robin) to the default parallelism. Large inputs
+    already have more splits than cores and are left untouched. Filters and
+    column selections still reach the Parquet scan through the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -95,4 +114,5 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread(df) if name in LARGE_TABLES else df
