@@ -18,21 +18,24 @@ from tallyframe.session import new_output_dir
 from tallyframe.sources.tables import FILE_STATUS, load
 
 
-def listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per path of the listing (repeated paths are exact copies)."""
-    return load(spark, data_dir, "file_status").distinct()
+def listing(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per path of the listing, with `path`, `is_dir` and the given
+    columns. Repeated paths are exact copies, so a distinct over the columns a
+    query needs (path among them) keeps one row per path and reads no more."""
+    wanted = ["path", "is_dir"] + [c for c in (columns or []) if c not in ("path", "is_dir")]
+    return load(spark, data_dir, "file_status").select(*wanted).distinct()
 
 
-def files(spark: SparkSession, data_dir: str) -> DataFrame:
+def files(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """One row per listed file (not directory)."""
-    return listing(spark, data_dir).where(~F.col("is_dir"))
+    return listing(spark, data_dir, columns).where(~F.col("is_dir"))
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file, recursively: path, parent, name, length, modified, and
     hidden (name starts with '.' or '_')."""
     name = base_name("path")
-    return files(spark, data_dir).select(
+    return files(spark, data_dir, ["length", "modified"]).select(
         "path",
         parent_path("path").alias("parent"),
         name.alias("name"),
@@ -47,7 +50,7 @@ def directory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     bytes times replication. Each file contributes to each of its ancestor
     folders; sums are combined map-side, so the root's total never gathers
     file rows in one task."""
-    entries = listing(spark, data_dir)
+    entries = listing(spark, data_dir, ["length", "replication"])
     per_dir = (
         entries.where(~F.col("is_dir"))
         .select(
@@ -110,13 +113,13 @@ def copy_dataset(df: DataFrame, target: str, mode: str = "errorifexists", fmt: s
 
 def bytes_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total bytes of each owner's files, a 64-bit sum per owner."""
-    return files(spark, data_dir).groupBy("owner").agg(F.sum("length").cast("long").alias("bytes"))
+    return files(spark, data_dir, ["owner", "length"]).groupBy("owner").agg(F.sum("length").cast("long").alias("bytes"))
 
 
 def mean_file_length_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner: file count and mean length, from a (sum, count) accumulator
     merged across tasks."""
-    acc = files(spark, data_dir).groupBy("owner").agg(
+    acc = files(spark, data_dir, ["owner", "length"]).groupBy("owner").agg(
         F.sum("length").alias("_sum"), F.count(F.lit(1)).alias("n_files")
     )
     return acc.select(
@@ -129,27 +132,27 @@ def mean_file_length_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_files(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n largest files, ties by path; rank 1..n. A top-n without a full sort."""
     order = [F.col("length").desc(), F.col("path").asc()]
-    top = files(spark, data_dir).orderBy(*order).limit(n)
+    top = files(spark, data_dir, ["length"]).orderBy(*order).limit(n)
     # At most n rows reach this window.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "path", "length")
 
 
 def empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files of length 0: path and modification time."""
-    return files(spark, data_dir).where(F.col("length") == 0).select("path", "modified")
+    return files(spark, data_dir, ["length", "modified"]).where(F.col("length") == 0).select("path", "modified")
 
 
 def file_size_mib(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's length in whole mebibytes, rounded up."""
     mib = F.expr("CAST((length + 1048575) DIV 1048576 AS BIGINT)")
-    return files(spark, data_dir).select("path", mib.alias("mib"))
+    return files(spark, data_dir, ["length"]).select("path", mib.alias("mib"))
 
 
 def file_length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of file length (rank error
     1e-4 of the file count)."""
     qs = [0.25, 0.5, 0.75, 0.99]
-    est = files(spark, data_dir).agg(F.percentile_approx("length", qs, 10000).alias("_v"))
+    est = files(spark, data_dir, ["length"]).agg(F.percentile_approx("length", qs, 10000).alias("_v"))
     return est.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("v"))).alias("_z")
     ).select(F.col("_z.q").cast("double").alias("q"), F.col("_z.v").cast("long").alias("length_q"))
@@ -157,20 +160,20 @@ def file_length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def total_file_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of all file lengths; NULL when there are no files."""
-    return files(spark, data_dir).agg(F.sum("length").cast("long").alias("total_bytes"))
+    return files(spark, data_dir, ["length"]).agg(F.sum("length").cast("long").alias("total_bytes"))
 
 
 def file_bytes_fold(spark: SparkSession, data_dir: str, zero: int = 10, slices: int = 3) -> DataFrame:
     """Fold of file lengths with start value `zero` applied once per slice and
     once at the merge: sum + zero * (slices + 1)."""
-    return fold_sum(files(spark, data_dir), "length", zero, slices).select(
+    return fold_sum(files(spark, data_dir, ["length"]), "length", zero, slices).select(
         F.col("folded").cast("long").alias("folded")
     )
 
 
 def files_sorted_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """All files by length descending, then path; pos is the 0-based place."""
-    ranked = with_positions(files(spark, data_dir), [F.col("length").desc(), F.col("path").asc()])
+    ranked = with_positions(files(spark, data_dir, ["length"]), [F.col("length").desc(), F.col("path").asc()])
     return ranked.select("pos", "path", "length")
 
 
