@@ -16,6 +16,7 @@ from tallyframe.operators.ordering import glom, take_ordered, top_n, with_slices
 from tallyframe.operators.positions import _LOW_BITS
 from tallyframe.operators.rows import map_partitions
 from tallyframe.session import new_output_dir, shared_dir
+from tallyframe.sources.node_snapshot import NodeSnapshotStore
 from tallyframe.sources.tables import load
 
 
@@ -31,7 +32,17 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def znode_tree_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path that exists at the end, with its payload, creating and last
-    write transactions, sets since its creation and ephemeral owner."""
+    write transactions, sets since its creation and ephemeral owner: the log
+    is folded chunk by chunk into a stored snapshot, which is then read."""
+    store = NodeSnapshotStore(spark, new_output_dir(spark, "node_snapshot"))
+    store.apply_log(_events(spark, data_dir))
+    return store.current(_sessions(spark, data_dir)).select(
+        "path", "data", "created_zxid", "last_zxid", "n_sets", "owner_session"
+    )
+
+
+def tree_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same snapshot computed in one pass, without a store."""
     return N.existing_paths(_events(spark, data_dir), _sessions(spark, data_dir)).select(
         "path", "data", "created_zxid", "last_zxid", "n_sets", "owner_session"
     )

@@ -7,6 +7,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (nodes.znode_tree_snapshot, nodes.ZNODE_TREE_SNAPSHOT_SQL),
+    (nodes.tree_state, nodes.ZNODE_TREE_SNAPSHOT_SQL),
     (nodes.znode_children, nodes.ZNODE_CHILDREN_SQL),
     (nodes.live_members, nodes.LIVE_MEMBERS_SQL),
     (nodes.member_history, nodes.MEMBER_HISTORY_SQL),

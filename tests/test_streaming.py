@@ -137,3 +137,19 @@ def test_live_members_stream_restart(spark, sf_small, tmp):
     sessions = spark.read.parquet(f"{sf_small}/client_sessions.parquet")
     got = node_stream.current_members(spark, out, sessions)
     assert bag(got.collect()) == bag(nodes.live_members(spark, sf_small).collect())
+
+
+def test_node_snapshot_resumes(spark, sf_small, tmp):
+    from tallyframe.sources.node_snapshot import NodeSnapshotStore
+
+    events = spark.read.parquet(f"{sf_small}/znode_events.parquet")
+    sessions = spark.read.parquet(f"{sf_small}/client_sessions.parquet")
+    middle = events.approxQuantile("zxid", [0.6], 0.0)[0]
+    store = NodeSnapshotStore(spark, f"{tmp}/snapshot")
+    store.apply_log(events.where(events.zxid <= middle), n_chunks=2)
+    first = store.committed_zxid()
+    store.apply_log(events, n_chunks=3)
+    assert store.committed_zxid() > first
+    store.apply_log(events, n_chunks=3)
+    got = store.current(sessions).select("path", "data", "created_zxid", "last_zxid", "n_sets", "owner_session")
+    assert bag(got.collect()) == bag(nodes.tree_state(spark, sf_small).collect())
