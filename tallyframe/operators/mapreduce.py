@@ -5,24 +5,30 @@ reducer turns a key and an iterable of values into one value. Both are plain
 Python functions and run unchanged inside Arrow-batched Python workers.
 
 With `combine=True` (the reducer must then be associative and commutative, as
-a sum is) the reducer also runs map-side once per key and partition, so the
-shuffle carries one row per key per task and no key's values pile up in one
-task. The final reduce walks key-sorted partitions in a stream: no group is
-materialised as a pandas frame.
+a sum is) the reducer also runs map-side, once per key and task, so the
+shuffle carries about one row per key per task. The reduce side walks each
+key-sorted partition as a stream and hands the reducer a lazy iterator over
+the key's values, so no key's values are ever held in memory together.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Mapper = Callable[..., Iterable[tuple[Any, Any]]]
 Reducer = Callable[[Any, Iterable[Any]], Any]
 
+# Map-side combining keeps at most this many keys before flushing them.
+_COMBINE_KEYS = 200_000
+# Rows per output batch.
+_BATCH = 10_000
+
 
 def map_reduce(
     df: DataFrame,
@@ -34,64 +40,47 @@ def map_reduce(
     combine: bool = True,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Apply `mapper(*row[inputs])` to each row, then `reducer(key, values)` per key.
-
-    Returns (key, value). `combine_limit` keeps the map-side dictionary bounded:
-    it is flushed whenever it holds that many keys.
-    """
+    """Apply `mapper(*row[inputs])` to each row, then `reducer(key, values)`
+    per key. Returns (key, value)."""
     schema = f"key {key_type}, value {value_type}"
-    combine_limit = 200_000
 
     def map_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        groups: dict[Any, list[Any]] = {}
-
-        def flush() -> pd.DataFrame:
-            if combine:
-                keys = list(groups.keys())
-                values = [reducer(k, groups[k]) for k in keys]
-            else:
-                keys, values = [], []
-                for k, vs in groups.items():
-                    keys.extend([k] * len(vs))
-                    values.extend(vs)
-            groups.clear()
-            return pd.DataFrame({"key": keys, "value": values})
-
+        combined: dict[Any, Any] = {}
+        keys: list[Any] = []
+        values: list[Any] = []
         for batch in batches:
-            columns = [batch[c].tolist() for c in inputs]
-            for row in zip(*columns):
+            for row in zip(*[batch[c].tolist() for c in inputs]):
                 for k, v in mapper(*row):
-                    bucket = groups.get(k)
-                    if bucket is None:
-                        groups[k] = [v]
-                    elif combine:
-                        bucket[0] = reducer(k, (bucket[0], v))
+                    if not combine:
+                        keys.append(k)
+                        values.append(v)
+                    elif k in combined:
+                        combined[k] = reducer(k, (combined[k], v))
                     else:
-                        bucket.append(v)
-            if len(groups) >= combine_limit:
-                yield flush()
-        if groups:
-            yield flush()
+                        combined[k] = v
+            if len(keys) >= _BATCH:
+                yield pd.DataFrame({"key": keys, "value": values})
+                keys, values = [], []
+            if len(combined) >= _COMBINE_KEYS:
+                yield pd.DataFrame({"key": list(combined), "value": list(combined.values())})
+                combined.clear()
+        if keys:
+            yield pd.DataFrame({"key": keys, "value": values})
+        if combined:
+            yield pd.DataFrame({"key": list(combined), "value": list(combined.values())})
 
     def reduce_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current: Any = None
-        values: list[Any] = []
-        started = False
+        rows = (pair for batch in batches for pair in zip(batch["key"].tolist(), batch["value"].tolist()))
         out_k: list[Any] = []
         out_v: list[Any] = []
-        for batch in batches:
-            for k, v in zip(batch["key"].tolist(), batch["value"].tolist()):
-                if started and k != current:
-                    out_k.append(current)
-                    out_v.append(reducer(current, values))
-                    values = []
-                current, started = k, True
-                values.append(v)
-            if out_k:
+        for k, group in itertools.groupby(rows, key=itemgetter(0)):
+            out_k.append(k)
+            out_v.append(reducer(k, (v for _, v in group)))
+            if len(out_k) >= _BATCH:
                 yield pd.DataFrame({"key": out_k, "value": out_v})
                 out_k, out_v = [], []
-        if started:
-            yield pd.DataFrame({"key": [current], "value": [reducer(current, values)]})
+        if out_k:
+            yield pd.DataFrame({"key": out_k, "value": out_v})
 
     pairs = df.select(*inputs).mapInPandas(map_side, schema)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,15 +8,19 @@ latest create has an EPHEMERAL mode also ends when its session closes.
 
 The end-of-log state of every path is a per-path aggregate of max_by
 expressions, which Spark combines map-side, so a path with a huge history
-never gathers its events in one task. Per-create lifetimes look for the first
-later delete of the same path with a window over creates and deletes only.
+never gathers its events in one task. Per-create lifetimes find the first
+later delete of the same path, and the change feed the previous event, with
+segmented running scans (`tallyframe.operators.scans.running`) that split a
+hot path over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.scans import running
+
 MEMBER_PATH = r"^/servers/[^/]+$"
 
 
@@ -101,9 +105,12 @@ def create_lifetimes(events: DataFrame, sessions: DataFrame, paths: Column | Non
     if paths is not None:
         ev = ev.where(paths)
     ev = ev.select("path", "zxid", "op", "session_id", "mode", "event_at").distinct()
-    later = Window.partitionBy("path").orderBy("zxid").rowsBetween(1, Window.unboundedFollowing)
-    next_delete = F.min(F.when(F.col("op") == "delete", F.struct("zxid", "event_at"))).over(later)
-    creates = ev.withColumn("_next_delete", next_delete).where(F.col("op") == "create")
+    # The first later delete: a running minimum over the path's events in
+    # descending zxid order, so a path with a huge history is still split
+    # over many tasks.
+    delete_mark = F.when(F.col("op") == "delete", F.struct("zxid", "event_at"))
+    scanned = running(ev, ["path"], [F.col("zxid").desc()], {"_next_delete": ("min", delete_mark)})
+    creates = scanned.where(F.col("op") == "create")
     closes = sessions.select("session_id", F.col("closed_at").alias("_closed_at"))
     joined = creates.join(closes, "session_id", "left")
     deleted_at = F.col("_next_delete.event_at")
@@ -130,7 +137,8 @@ def change_feed(events: DataFrame) -> DataFrame:
     for a set, 'deleted' for a delete of a path that exists; deletes of absent
     paths give nothing. Batch form of the streaming feed."""
     ev = events.select("zxid", "path", "op", "data", "event_at").distinct()
-    prev_op = F.lag("op").over(Window.partitionBy("path").orderBy("zxid"))
+    ev = running(ev, ["path"], [F.col("zxid").asc()], {"_prev_op": ("last", F.col("op"))})
+    prev_op = F.col("_prev_op")
     change = (
         F.when(F.col("op") == "create", F.lit("created"))
         .when(F.col("op") == "set", F.lit("changed"))

@@ -13,9 +13,9 @@ from tallyframe.functions.paths import base_name, parent_path
 from tallyframe.operators import nodes as N
 from tallyframe.operators.combine import subtract_rows
 from tallyframe.operators.ordering import glom, take_ordered, top_n, with_slices
-from tallyframe.operators.positions import _LOW_BITS
+from tallyframe.operators.scans import running
 from tallyframe.operators.rows import map_partitions
-from tallyframe.session import new_output_dir, shared_dir
+from tallyframe.session import new_output_dir
 from tallyframe.sources.node_snapshot import NodeSnapshotStore
 from tallyframe.sources.tables import load
 
@@ -93,10 +93,17 @@ def lock_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     seq = F.regexp_extract("path", r"seq-([0-9]+)$", 1).cast("decimal(38,0)")
     ranked = waiters.withColumn("resource", parent_path("path")).withColumn("_n", seq)
-    smaller = Window.partitionBy("resource").orderBy("_n", "zxid").rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = ranked.withColumn("_prev_end", F.max("ended_at").over(smaller)).withColumn(
-        "_prev_open", F.count(F.when(F.col("ended_at").isNull(), 1)).over(smaller)
-    )
+    # Ends of all smaller siblings: a running scan over the lock's waiters,
+    # split over many tasks even for a lock with a huge queue.
+    with_prev = running(
+        ranked,
+        ["resource"],
+        [F.col("_n").asc(), F.col("zxid").asc()],
+        {
+            "_prev_end": ("max", F.col("ended_at")),
+            "_prev_open": ("sum", F.when(F.col("ended_at").isNull(), 1).otherwise(0)),
+        },
+    ).withColumn("_prev_open", F.coalesce("_prev_open", F.lit(0)))
     candidate = F.greatest(F.col("created_at"), F.coalesce(F.col("_prev_end"), F.col("created_at")))
     acquired = F.when(
         (F.col("_prev_open") == 0) & (F.col("ended_at").isNull() | (F.col("ended_at") >= candidate)), candidate
@@ -166,25 +173,13 @@ def late_event_report(spark: SparkSession, data_dir: str, lateness_ms: int = 3_6
     event time seen so far by `lateness_ms`, in arrival order (received_at,
     then zxid; re-deliveries count at their first arrival).
 
-    The running maximum runs in parallel: rows are range-partitioned in
-    arrival order and saved once, each partition's maximum is taken, and every
-    partition starts from the maximum of the partitions before it (a table of
-    one row per partition).
+    The running maximum runs in parallel (`tallyframe.operators.scans.running`):
+    rows are range-partitioned in arrival order, each task scans its own rows,
+    and each partition starts from the maximum of the partitions before it.
     """
-    shared_dir(spark)
     ev = _events(spark, data_dir).select("zxid", "path", "event_at", "received_at").distinct()
-    tagged = (
-        ev.orderBy("received_at", "zxid")
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_rid", _LOW_BITS))
-        .checkpoint(eager=True)
-    )
-    part_max = tagged.groupBy("_part").agg(F.max("event_at").alias("_pmax"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = part_max.select("_part", F.max("_pmax").over(before).alias("_carry"))
-    within = Window.partitionBy("_part").orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)
-    seen = tagged.join(F.broadcast(carried), "_part").withColumn("_local", F.max("event_at").over(within))
-    top = F.greatest(F.col("_carry"), F.col("_local"))
+    seen = running(ev, [], [F.col("received_at").asc(), F.col("zxid").asc()], {"_top": ("max", F.col("event_at"))})
+    top = F.col("_top")
     watermark = top - F.expr(f"make_dt_interval(0, 0, 0, {lateness_ms / 1000.0})")
     late = seen.withColumn("_wm", watermark).where(F.col("event_at") < F.col("_wm"))
     behind = F.floor((F.unix_micros("_wm") - F.unix_micros("event_at")) / 1000).cast("long")

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import cells as C
-from tallyframe.sources.tables import COLUMN_FAMILIES
 
 
 class CellStore:

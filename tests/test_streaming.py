@@ -4,11 +4,9 @@ checkpoints, they must end with the batch results."""
 import os
 import tempfile
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tallyframe.operators import nodes as N
 from tallyframe.plans import cells, nodes, words
 from tallyframe.sources.cell_store import CellStore
 from tallyframe.streaming import cells as cell_stream
