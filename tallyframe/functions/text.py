@@ -36,6 +36,15 @@ def utf16_length(value: Column | str) -> Column:
     return F.coalesce(units, F.lit(0)).cast(T.IntegerType())
 
 
+def value_length(df, column: str) -> Column:
+    """`utf16_length` of a column of `df`, refusing arrays, maps and structs,
+    whose text form has no length in the sense of a primitive value."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        raise TypeError(f"value_length takes a primitive column, not {kind.simpleString()}")
+    return utf16_length(F.col(column))
+
+
 VALUE_LENGTH_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION value_length(x STRING)
 RETURNS INT

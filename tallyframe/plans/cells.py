@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import cells as C
+from tallyframe.operators.aggregate import count_by_key, distinct_rows, group_values
+from tallyframe.operators.combine import join_right
 from tallyframe.operators.ordering import sample_fraction, with_slices
 from tallyframe.operators.positions import with_positions
 from tallyframe.session import new_output_dir
@@ -163,7 +165,7 @@ def cell_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def mutations_per_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct mutations per (table_name, row_key), of any kind."""
     m = _mutations(spark, data_dir).select("mutation_id", "table_name", "row_key").distinct()
-    return m.groupBy("table_name", "row_key").agg(F.count(F.lit(1)).alias("n_mutations"))
+    return count_by_key(m, ["table_name", "row_key"], alias="n_mutations")
 
 
 def mutation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,17 +195,13 @@ def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("mutation_id", "row_key", "ts", "value")
         .distinct()
     )
-    grouped = m.groupBy("row_key").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "mutation_id", "value"))).alias("_v")
-    )
-    return grouped.select(
-        "row_key", F.transform("_v", lambda x: x["value"]).alias("names"), F.size("_v").cast("long").alias("n")
-    )
+    grouped = group_values(m, "row_key", "value", ["ts", "mutation_id"], alias="names")
+    return grouped.select("row_key", "names", F.size("names").cast("long").alias("n"))
 
 
 def observed_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (table_name, family) pairs named by the log, as exact strings."""
-    return _mutations(spark, data_dir).select("table_name", "family").distinct()
+    return distinct_rows(_mutations(spark, data_dir), ["table_name", "family"])
 
 
 def family_mutation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +215,7 @@ def family_mutation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_mutations"))
     )
     catalog = load(spark, data_dir, "column_families")
-    return counts.join(catalog, ["table_name", "family"], "right").select(
+    return join_right(counts, catalog, ["table_name", "family"], null_safe=False).select(
         "table_name", "family", "max_versions", F.col("n_mutations").cast("long")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.paths import ancestor_dirs, base_name, parent_path
-from tallyframe.operators.aggregate import fold_sum
+from tallyframe.operators.aggregate import combine_by_key, fold_sum, reduce_all, reduce_by_key
 from tallyframe.operators.positions import with_positions
 from tallyframe.session import new_output_dir
 from tallyframe.sources.tables import FILE_STATUS, load
@@ -113,19 +113,21 @@ def copy_dataset(df: DataFrame, target: str, mode: str = "errorifexists", fmt: s
 
 def bytes_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total bytes of each owner's files, a 64-bit sum per owner."""
-    return files(spark, data_dir, ["owner", "length"]).groupBy("owner").agg(F.sum("length").cast("long").alias("bytes"))
+    return reduce_by_key(files(spark, data_dir, ["owner", "length"]), "owner", "length", "sum", alias="bytes")
 
 
 def mean_file_length_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner: file count and mean length, from a (sum, count) accumulator
     merged across tasks."""
-    acc = files(spark, data_dir, ["owner", "length"]).groupBy("owner").agg(
-        F.sum("length").alias("_sum"), F.count(F.lit(1)).alias("n_files")
-    )
-    return acc.select(
+    return combine_by_key(
+        files(spark, data_dir, ["owner", "length"]),
         "owner",
-        F.col("n_files").cast("long"),
-        (F.col("_sum") / F.col("n_files")).cast("double").alias("mean_length"),
+        create={"_sum": F.col("length"), "_n": F.lit(1)},
+        merge={"_sum": F.sum("_sum"), "_n": F.count(F.lit(1))},
+        finish={
+            "n_files": F.col("_n").cast("long"),
+            "mean_length": (F.col("_sum") / F.col("_n")).cast("double"),
+        },
     )
 
 
@@ -160,7 +162,7 @@ def file_length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def total_file_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of all file lengths; NULL when there are no files."""
-    return files(spark, data_dir, ["length"]).agg(F.sum("length").cast("long").alias("total_bytes"))
+    return reduce_all(files(spark, data_dir, ["length"]), "length", "sum", alias="total_bytes")
 
 
 def file_bytes_fold(spark: SparkSession, data_dir: str, zero: int = 10, slices: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.paths import base_name, parent_path
 from tallyframe.operators import nodes as N
-from tallyframe.operators.combine import subtract_rows
+from tallyframe.operators.combine import intersect_rows, join_inner, join_left, subtract_rows
 from tallyframe.operators.ordering import glom, take_ordered, top_n, with_slices
 from tallyframe.operators.scans import running
 from tallyframe.operators.rows import map_partitions
@@ -188,7 +188,8 @@ def late_event_report(spark: SparkSession, data_dir: str, lateness_ms: int = 3_6
 
 def event_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows and distinct transactions of the log."""
-    return _events(spark, data_dir).agg(
+    events = _events(spark, data_dir)
+    return events.agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"), F.countDistinct("zxid").cast("long").alias("n_zxids")
     )
 
@@ -227,7 +228,7 @@ def session_events_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events joined to the sessions that made them (inner join)."""
     ev = _events(spark, data_dir).select("zxid", "path", "op", "session_id").distinct()
     sessions = _sessions(spark, data_dir).select("session_id", "client_host")
-    return ev.join(sessions, "session_id").select("zxid", "path", "op", "client_host")
+    return join_inner(ev, sessions, ["session_id"], null_safe=False).select("zxid", "path", "op", "client_host")
 
 
 def _member_creates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,14 +245,14 @@ def sessions_with_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with each member node it created; NULL path if none."""
     sessions = _sessions(spark, data_dir).select("session_id", "client_host")
     members = _member_creates(spark, data_dir).select("session_id", "path")
-    return sessions.join(members, "session_id", "left").select("session_id", "client_host", "path")
+    return join_left(sessions, members, ["session_id"], null_safe=False).select("session_id", "client_host", "path")
 
 
 def sessions_lock_and_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that created a member node and also waited on a lock."""
     members = _member_creates(spark, data_dir).select("session_id")
     lockers = _lock_creates(spark, data_dir).select("session_id")
-    return members.intersect(lockers)
+    return intersect_rows(members, lockers)
 
 
 def lock_sessions_minus_members(spark: SparkSession, data_dir: str) -> DataFrame:

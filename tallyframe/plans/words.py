@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.hashing import seeded_hash32
 from tallyframe.functions.text import utf16_length
+from tallyframe.operators.aggregate import aggregate_by_key
+from tallyframe.operators.combine import union_all
 from tallyframe.operators.mapreduce import map_reduce
 from tallyframe.operators.ordering import take_sample_with_replacement
 from tallyframe.operators.words import (
@@ -132,8 +134,9 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, n_files): files with at least one line holding the non-empty word.
     Pairs are made distinct per file first, then counted per word."""
     words = tokens(_lines(spark, data_dir), keep=["file_path"]).where(F.col("word") != "")
-    per_file = words.select("word", "file_path").distinct()
-    return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    return aggregate_by_key(words, "word", "file_path", F.max(F.lit(1)), "sum", alias="n_files").select(
+        "word", F.col("n_files").cast("long")
+    )
 
 
 def word_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,9 +217,7 @@ def corpus_paths_union(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("path")
         .distinct()
     )
-    return from_lines.withColumn("src", F.lit("lines")).unionByName(
-        from_listing.withColumn("src", F.lit("listing"))
-    )
+    return union_all(from_lines.withColumn("src", F.lit("lines")), from_listing.withColumn("src", F.lit("listing")))
 
 
 def _distinct_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,6 +141,12 @@ def test_utf16_length(spark):
     assert [r[0] for r in df.select(utf16_length("s")).collect()] == [0, 0, 3, 3, 3]
     nums = spark.createDataFrame([(12345, True)], "n int, b boolean")
     assert nums.select(utf16_length("n"), utf16_length("b")).first() == (5, 4)
+    from tallyframe.functions.text import value_length
+
+    arrays = spark.createDataFrame([([1, 2],)], "a array<int>")
+    with pytest.raises(TypeError):
+        value_length(arrays, "a")
+    assert nums.select(value_length(nums, "n")).first()[0] == 5
     register_value_length(spark)
     assert spark.sql("SELECT value_length('a😀'), value_length(NULL), value_length(12345)").first() == (3, 0, 5)
 
