@@ -293,3 +293,10 @@ def test_heavy_hitters_bounds(spark):
     for w, est in got.items():
         assert exact[w] >= 0.008 * n - 1e-9
         assert exact[w] - 0.002 * n <= est <= exact[w]
+
+
+def test_word_count_command_needs_both_locations():
+    from tallyframe.plans.words import main
+
+    assert main([]) == 2
+    assert main(["only-input"]) == 2
