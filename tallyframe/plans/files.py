@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.paths import ancestor_dirs, base_name, parent_path
 from tallyframe.operators.aggregate import combine_by_key, fold_sum, reduce_all, reduce_by_key
 from tallyframe.operators.positions import with_positions
+from tallyframe.operators.rows import map_values
 from tallyframe.session import new_output_dir
 from tallyframe.sources.tables import FILE_STATUS, load
 
@@ -146,8 +147,9 @@ def empty_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_size_mib(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's length in whole mebibytes, rounded up."""
-    mib = F.expr("CAST((length + 1048575) DIV 1048576 AS BIGINT)")
-    return files(spark, data_dir, ["length"]).select("path", mib.alias("mib"))
+    keyed = files(spark, data_dir, ["length"]).select("path", F.col("length").alias("mib"))
+    # Whole mebibytes rounded up, in exact integer arithmetic (2^20 bytes each).
+    return map_values(keyed, "mib", lambda length: F.shiftright(length + F.lit(1048575), 20))
 
 
 def file_length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
