@@ -4,9 +4,9 @@ Events arrive out of zxid order (some hours late) and some are re-delivered.
 
 Change feed. Creates and sets always take effect; a delete takes effect only
 if the path existed just before it in zxid order, so a late event can change
-the verdict on a later delete. Each path's recent events are kept in state
-(`applyInPandasWithState`), every verdict is recomputed when the path gets
-new events, and a row is appended whenever a verdict is new or changes, with
+the decision on a later delete. Each path's recent events are kept in state
+(`applyInPandasWithState`), every decision is recomputed when the path gets
+new events, and a row is appended whenever a decision is new or changes, with
 a per-zxid revision. The feed table therefore reads as "latest revision per
 zxid, where the change is not NULL", and that equals the zxid-ordered batch
 feed. Events older than the event-time watermark are folded into a one-event
@@ -90,7 +90,7 @@ def start_change_feed(
     lateness: str = "1 day",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append verdicts on every event to a Parquet feed table (exactly once,
+    """Append decisions on every event to a Parquet feed table (exactly once,
     through the file sink's commit log)."""
     events = read_stream(spark, source, ZNODE_EVENTS, max_files_per_trigger).select(
         "zxid", "path", "op", "data", "event_at"
@@ -111,7 +111,7 @@ def start_change_feed(
 
 
 def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The feed as it stands: the latest verdict per zxid, effective ones only."""
+    """The feed as it stands: the latest decision per zxid, effective ones only."""
     log = spark.read.parquet(feed_dir)
     latest = log.groupBy("zxid").agg(F.max_by(F.struct("path", "change", "data", "event_at"), "revision").alias("_r"))
     return latest.where(F.col("_r.change").isNotNull()).select(
