@@ -152,6 +152,20 @@ def cell_delete_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.table_cells(cells, table).select(*TABLE_COLS)
 
 
+def cell_version_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per declared family: cells holding data, retained versions, and cells
+    that are full (at the family's version limit), to show whether limits are
+    tight."""
+    per_cell = cell_state(spark, data_dir).groupBy(*C.CELL).agg(F.count(F.lit(1)).alias("_n"))
+    families = _families(spark, data_dir)
+    joined = join_right(per_cell, families, ["table_name", "family"], null_safe=False)
+    return joined.groupBy("table_name", "family", "max_versions").agg(
+        F.count("_n").cast("long").alias("n_cells"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_versions"),
+        F.count(F.when(F.col("_n") >= F.col("max_versions"), 1)).cast("long").alias("n_full_cells"),
+    )
+
+
 # --- the mutation log as data ------------------------------------------------------
 
 def cell_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,6 +438,16 @@ FROM ({CELL_STATE_SQL}) c JOIN fam ON c.table_name = fam.table_name AND c.family
 WHERE fam.max_versions IS NOT NULL AND c.version <= fam.max_versions
 """
 
+CELL_VERSION_DEPTH_SQL = f"""
+WITH c AS (SELECT table_name, family, row_key, qualifier, count(*) AS n FROM ({CELL_STATE_SQL}) GROUP BY ALL),
+f AS (SELECT table_name, family, max(max_versions) AS max_versions FROM column_families GROUP BY ALL)
+SELECT f.table_name, f.family, f.max_versions, count(c.n)::BIGINT AS n_cells,
+       coalesce(sum(c.n), 0)::BIGINT AS n_versions,
+       count(*) FILTER (WHERE c.n >= f.max_versions)::BIGINT AS n_full_cells
+FROM f LEFT JOIN c ON c.table_name = f.table_name AND c.family = f.family
+GROUP BY ALL
+"""
+
 CELL_COLUMN_NAMES_SQL = """
 SELECT mutation_id, row_key, family || ':' || coalesce(qualifier, '') AS column FROM cell_mutations
 """

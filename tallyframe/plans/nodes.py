@@ -465,3 +465,69 @@ SELECT zxid, path,
        CASE WHEN op = 'delete' THEN NULL ELSE data END AS data, event_at
 FROM p WHERE op IN ('create', 'set') OR (op = 'delete' AND prev_op IS NOT NULL AND prev_op <> 'delete')
 """
+
+
+def lock_wait_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lock: waiters, how many acquired it, the longest and mean wait
+    before acquiring, and the mean time held (released waiters only), in
+    milliseconds."""
+    holders = lock_holders(spark, data_dir)
+    wait_ms = (F.unix_micros("acquired_at") - F.unix_micros("created_at")) / 1000.0
+    hold_ms = (F.unix_micros("released_at") - F.unix_micros("acquired_at")) / 1000.0
+    return holders.groupBy("resource").agg(
+        F.count(F.lit(1)).cast("long").alias("n_waiters"),
+        F.count("acquired_at").cast("long").alias("n_acquired"),
+        F.max(wait_ms).cast("double").alias("max_wait_ms"),
+        F.avg(wait_ms).cast("double").alias("mean_wait_ms"),
+        F.avg(hold_ms).cast("double").alias("mean_hold_ms"),
+    )
+
+
+def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: its distinct events by kind, member nodes registered,
+    lock waits, and how long it was open (NULL while open)."""
+    ev = _events(spark, data_dir).select("zxid", "session_id", "path", "op").distinct()
+    is_create = F.col("op") == "create"
+    per_session = ev.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(is_create, 1)).alias("n_creates"),
+        F.count(F.when(F.col("op") == "set", 1)).alias("n_sets"),
+        F.count(F.when(F.col("op") == "delete", 1)).alias("n_deletes"),
+        F.count(F.when(is_create & N.is_member("path"), 1)).alias("n_members"),
+        F.count(F.when(is_create & F.col("path").startswith("/locks/"), 1)).alias("n_lock_waits"),
+    )
+    sessions = _sessions(spark, data_dir)
+    counts = ["n_events", "n_creates", "n_sets", "n_deletes", "n_members", "n_lock_waits"]
+    open_s = (F.unix_micros("closed_at") - F.unix_micros("opened_at")) / 1_000_000.0
+    return join_left(sessions, per_session, ["session_id"], null_safe=False).select(
+        "session_id",
+        "client_host",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        open_s.cast("double").alias("open_seconds"),
+    )
+
+
+LOCK_WAIT_STATS_SQL = f"""
+SELECT resource, count(*)::BIGINT AS n_waiters, count(acquired_at)::BIGINT AS n_acquired,
+       max((epoch_us(acquired_at) - epoch_us(created_at)) / 1000.0)::DOUBLE AS max_wait_ms,
+       avg((epoch_us(acquired_at) - epoch_us(created_at)) / 1000.0)::DOUBLE AS mean_wait_ms,
+       avg((epoch_us(released_at) - epoch_us(acquired_at)) / 1000.0)::DOUBLE AS mean_hold_ms
+FROM ({LOCK_HOLDERS_SQL}) GROUP BY resource
+"""
+
+SESSION_ACTIVITY_SQL = f"""
+WITH {_E},
+a AS (SELECT session_id, count(*) AS n_events,
+             count(*) FILTER (WHERE op = 'create') AS n_creates,
+             count(*) FILTER (WHERE op = 'set') AS n_sets,
+             count(*) FILTER (WHERE op = 'delete') AS n_deletes,
+             count(*) FILTER (WHERE op = 'create' AND regexp_matches(path, '^/servers/[^/]+$')) AS n_members,
+             count(*) FILTER (WHERE op = 'create' AND starts_with(path, '/locks/')) AS n_lock_waits
+      FROM e GROUP BY session_id)
+SELECT s.session_id, s.client_host,
+       coalesce(a.n_events, 0)::BIGINT AS n_events, coalesce(a.n_creates, 0)::BIGINT AS n_creates,
+       coalesce(a.n_sets, 0)::BIGINT AS n_sets, coalesce(a.n_deletes, 0)::BIGINT AS n_deletes,
+       coalesce(a.n_members, 0)::BIGINT AS n_members, coalesce(a.n_lock_waits, 0)::BIGINT AS n_lock_waits,
+       ((epoch_us(s.closed_at) - epoch_us(s.opened_at)) / 1000000.0)::DOUBLE AS open_seconds
+FROM client_sessions s LEFT JOIN a USING (session_id)
+"""

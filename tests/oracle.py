@@ -28,7 +28,7 @@ def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 6) if not math.isnan(v) else "nan"
+        return float(f"{v:.9g}") if not math.isnan(v) else "nan"
     if hasattr(v, "asDict"):
         v = v.asDict()
     if isinstance(v, dict):

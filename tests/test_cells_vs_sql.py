@@ -28,6 +28,7 @@ CASES = [
     (cells.observed_families, cells.OBSERVED_FAMILIES_SQL),
     (cells.family_mutation_counts, cells.FAMILY_MUTATION_COUNTS_SQL),
     (cells.collection_slices, cells.COLLECTION_SLICES_SQL),
+    (cells.cell_version_depth, cells.CELL_VERSION_DEPTH_SQL),
 ]
 
 

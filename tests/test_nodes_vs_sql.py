@@ -27,6 +27,8 @@ CASES = [
     (nodes.session_slices, nodes.SESSION_SLICES_SQL),
     (nodes.session_timeout_seconds, nodes.SESSION_TIMEOUT_SECONDS_SQL),
     (nodes.znode_change_feed_batch, nodes.ZNODE_CHANGE_FEED_SQL),
+    (nodes.lock_wait_stats, nodes.LOCK_WAIT_STATS_SQL),
+    (nodes.session_activity, nodes.SESSION_ACTIVITY_SQL),
 ]
 
 
