@@ -98,10 +98,12 @@ def spread(df: DataFrame) -> DataFrame:
     already have more splits than cores and are left untouched. Filters and
     column selections still reach the Parquet scan through the repartition.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without an RDD view keep the scan as it is
+    return df.repartition(target) if splits < target else df
 
 
 def table_path(data_dir: str, name: str) -> str:
