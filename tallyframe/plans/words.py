@@ -57,9 +57,12 @@ def main(argv: list[str] | None = None) -> int:
     if len(args) != 2:
         print("usage: python -m tallyframe.plans.words <input> <output>", file=sys.stderr)
         return 2
-    from tallyframe.session import local_session
+    from pyspark import SparkConf
 
-    spark = local_session()
+    builder = SparkSession.builder.appName("word_count_job")
+    if not SparkConf().contains("spark.master"):
+        builder = builder.master("local[*]")  # run directly, not through spark-submit
+    spark = builder.getOrCreate()
     run_word_count_job(spark, args[0], args[1])
     return 0
 
