@@ -9,11 +9,11 @@ version at exactly `ts`; DeleteColumn removes a cell's versions at or before
 before `ts`. Re-sent mutations repeat their mutation_id and count once. The
 result does not depend on the order of the log.
 
-Scaling. Puts are reduced per (cell, ts) and exact deletes anti-joined on
-(cell, ts): both keys spread a hot cell over many tasks. The version limit is a
-`row_number() <= K` window with a literal K, which Spark turns into a partial
-per-task top-K before the shuffle, so a cell with billions of versions ships
-at most K rows per task. DeleteColumn and DeleteFamily only ever remove a
+Scaling. Exact deletes are anti-joined on (cell, ts), a key that spreads a
+hot cell over many tasks. The version limit is a `dense_rank() <= K` window
+with a literal K, which Spark turns into a partial per-task top-K before the
+shuffle, so a cell with billions of versions ships at most K ranks per task;
+Puts tied on ts are resolved among those survivors. DeleteColumn and DeleteFamily only ever remove a
 cell's oldest versions, so they are applied after that top-K: for sorted
 versions S and threshold t, topK(S with ts > t) = topK(S) with ts > t.
 """
@@ -96,33 +96,36 @@ def _limits(families: DataFrame) -> tuple[DataFrame, int]:
     return broadcast_if_small(limits), int(top or 0)
 
 
-def _put_versions(valid: DataFrame) -> DataFrame:
-    """One row per (cell, ts): the value of the Put with the largest mutation_id."""
+def keep_newest(versions: DataFrame, families: DataFrame, version: str = "version") -> DataFrame:
+    """Keep each cell's `max_versions` newest versions, numbered 1 (newest)
+    up. `versions` may hold several Puts at one ts: the one with the largest
+    mutation_id wins. Cells of families missing from `families` are dropped.
+
+    Versions are ranked with dense_rank over ts, so Puts tied on ts share a
+    rank; the literal bound lets Spark keep only the top ranks per task
+    before the shuffle, and ties are resolved afterwards among the few rows
+    left, inside the same partitioning (no further shuffle).
+    """
+    limits, top = _limits(families)
+    newest_first = Window.partitionBy(*CELL).orderBy(F.col("ts").desc())
+    ranked = versions.join(limits, ["table_name", "family"]).withColumn(version, F.dense_rank().over(newest_first))
+    kept = ranked.where((F.col(version) <= F.lit(top)) & (F.col(version) <= F.col("max_versions")))
+    latest_write = Window.partitionBy(*CELL, "ts").orderBy(F.col("mutation_id").desc())
     return (
-        valid.where(F.col("kind") == "Put")
-        .groupBy(*VERSION)
-        .agg(F.max_by("value", "mutation_id").alias("value"))
+        kept.withColumn("_w", F.row_number().over(latest_write))
+        .where(F.col("_w") == 1)
+        .drop("_w", "max_versions")
     )
 
 
-def keep_newest(versions: DataFrame, families: DataFrame, version: str = "version") -> DataFrame:
-    """Keep each cell's `max_versions` newest versions, numbered 1 (newest) up.
-    Cells of families missing from `families` are dropped."""
-    limits, top = _limits(families)
-    ranked = versions.join(limits, ["table_name", "family"]).withColumn(
-        version, F.row_number().over(Window.partitionBy(*CELL).orderBy(F.col("ts").desc()))
-    )
-    # The literal bound lets Spark keep only the top rows per task before the
-    # shuffle; the per-family bound then trims to each family's own limit.
-    return ranked.where((F.col(version) <= F.lit(top)) & (F.col(version) <= F.col("max_versions"))).drop(
-        "max_versions"
-    )
+def _puts(valid: DataFrame) -> DataFrame:
+    return valid.where(F.col("kind") == "Put").select("mutation_id", *VERSION, "value")
 
 
 def load_puts(mutations: DataFrame, families: DataFrame) -> DataFrame:
     """The cell table a bulk load of the valid Puts gives (deletes ignored)."""
     valid = valid_mutations(mutations, families, dedupe=False)
-    kept = keep_newest(_put_versions(valid), families)
+    kept = keep_newest(_puts(valid), families)
     return kept.select(*VERSION, "value", F.col("version").cast("int"))
 
 
@@ -134,10 +137,10 @@ def apply_mutations(mutations: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def cells_from_valid(valid: DataFrame, families: DataFrame) -> DataFrame:
-    """Cell state from already validated, de-duplicated mutations (or from a
-    compacted state holding the same kinds of rows)."""
+    """Cell state from validated mutations (re-sent copies may remain), or
+    from a compacted log holding the same kinds of rows."""
     exact = valid.where(F.col("kind") == "Delete").select(*VERSION).distinct()
-    alive = _put_versions(valid).join(exact, VERSION, "left_anti")
+    alive = _puts(valid).join(exact, VERSION, "left_anti")
     top = keep_newest(alive, families)
     column_cut = (
         valid.where(F.col("kind") == "DeleteColumn").groupBy(*CELL).agg(F.max("ts").alias("_col_cut"))
@@ -250,12 +253,6 @@ def wide_rows(cells: DataFrame, table: str) -> DataFrame:
     return grouped.select("row_key", "cols", F.size("cols").cast("int").alias("n_cells"))
 
 
-def _renumber(cells: DataFrame) -> DataFrame:
-    """Number the remaining versions of each cell 1 (newest) up again."""
-    w = Window.partitionBy(*CELL).orderBy(F.col("ts").desc())
-    return cells.withColumn("version", F.row_number().over(w).cast("int"))
-
-
 def delete_latest(cells: DataFrame, table: str, rows: Column, family: str, qualifier: str) -> DataFrame:
     """Remove the newest retained version of the chosen cells, exposing the
     previous one. Trimmed versions are gone for good and never return."""
