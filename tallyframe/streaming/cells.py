@@ -29,7 +29,12 @@ def start(
     stream = read_stream(spark, source, CELL_MUTATIONS, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, families, batch_id)
+        # The merge writes twice (rejects and log); read the batch once.
+        batch.persist()
+        try:
+            store.merge(batch, families, batch_id)
+        finally:
+            batch.unpersist()
 
     return (
         stream.writeStream.foreachBatch(apply)
