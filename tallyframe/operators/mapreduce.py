@@ -21,6 +21,8 @@ from typing import Any
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tallyframe.session import ship_package
+
 Mapper = Callable[..., Iterable[tuple[Any, Any]]]
 Reducer = Callable[[Any, Iterable[Any]], Any]
 
@@ -43,6 +45,7 @@ def map_reduce(
     """Apply `mapper(*row[inputs])` to each row, then `reducer(key, values)`
     per key. Returns (key, value)."""
     schema = f"key {key_type}, value {value_type}"
+    ship_package(df.sparkSession)
 
     def map_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         combined: dict[Any, Any] = {}

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.session import ship_package
+
 
 def map_rows(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """One row in, one row out: the given column expressions."""
@@ -41,16 +43,19 @@ def map_partitions(
     `fn` must give the same rows however the input is split, since Spark may
     split or retry partitions.
     """
+    ship_package(df.sparkSession)
     return df.mapInPandas(fn, schema)
 
 
 def foreach_row(df: DataFrame, callback: Callable) -> None:
     """Call `callback(row)` on the executors for every row, for its side
     effects. Tasks can be retried, so the callback must be idempotent."""
+    ship_package(df.sparkSession)
     df.foreach(callback)
 
 
 def foreach_partition(df: DataFrame, callback: Callable) -> None:
     """Call `callback(rows)` once per partition with an iterator of its rows,
     e.g. to write them in bulk. It must be idempotent under task retries."""
+    ship_package(df.sparkSession)
     df.foreachPartition(callback)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import split_words
+from tallyframe.session import ship_package
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -71,17 +72,30 @@ def heavy_hitters(words: DataFrame, support: float, error: float, word: str = "w
     Returns (word, est_cnt BIGINT).
     """
     k = math.ceil(1.0 / error)
+    ship_package(words.sparkSession)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         total = 0
+        pending: list[pd.Series] = []
+        pending_n = 0
+
+        def fold(counts: pd.Series) -> pd.Series:
+            block = pd.concat(pending, ignore_index=True).value_counts(dropna=False)
+            merged = block if counts.empty else counts.add(block, fill_value=0).astype("int64")
+            return _misra_gries(merged, k)
+
         for batch in batches:
             col = batch[word]
             total += len(col)
-            counts = counts.add(col.value_counts(dropna=False), fill_value=0).astype("int64")
-            if len(counts) > 4 * k:
-                counts = _misra_gries(counts, k)
-        counts = _misra_gries(counts, k)
+            pending.append(col)
+            pending_n += len(col)
+            # Count a block of about a million tokens at a time, then fold it in.
+            if pending_n >= 1_000_000:
+                counts = fold(counts)
+                pending, pending_n = [], 0
+        if pending:
+            counts = fold(counts)
         out = pd.DataFrame({"word": counts.index.astype(object), "c": counts.values.astype("int64"), "is_total": False})
         out = pd.concat([out, pd.DataFrame({"word": [None], "c": [total], "is_total": [True]})], ignore_index=True)
         yield out

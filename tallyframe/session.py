@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,36 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/out/{name}-{uuid.uuid4().hex}"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make `tallyframe` importable in the Python workers of every executor.
+
+    Functions that run inside tasks (mappers, reducers, per-partition code,
+    streaming state functions) are pickled by reference to this package, so
+    the workers must be able to import it. The package is zipped once per
+    application and added with `addPyFile`, which Spark distributes to every
+    executor, including ones started later.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tallyframe-pkg-")
+    archive = os.path.join(folder, "tallyframe.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, names in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tallyframe") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
     return (

@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyframe.functions.paths import base_name
 from tallyframe.operators import nodes as N
-from tallyframe.session import new_output_dir
+from tallyframe.session import new_output_dir, ship_package
 from tallyframe.sources.tables import ZNODE_EVENTS, load
 from tallyframe.streaming.common import UpsertLog, read_stream, run_until_done, table_glob
 
@@ -92,6 +92,7 @@ def start_change_feed(
 ) -> StreamingQuery:
     """Append decisions on every event to a Parquet feed table (exactly once,
     through the file sink's commit log)."""
+    ship_package(spark)
     events = read_stream(spark, source, ZNODE_EVENTS, max_files_per_trigger).select(
         "zxid", "path", "op", "data", "event_at"
     )
