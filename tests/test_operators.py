@@ -300,3 +300,24 @@ def test_word_count_command_needs_both_locations():
 
     assert main([]) == 2
     assert main(["only-input"]) == 2
+
+
+def test_python_workers_import_the_package_from_any_folder(tmp):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from tallyframe.session import local_session
+from tallyframe.operators.mapreduce import map_reduce
+from tallyframe.plans.words import word_mapper, sum_reducer
+spark = local_session(cores="2", shuffle_partitions=2)
+lines = spark.createDataFrame([(0, "a b a"), (6, "b")], "line_offset long, line string")
+got = dict((r.key, r.value) for r in map_reduce(lines, word_mapper, sum_reducer, ["line_offset", "line"]).collect())
+assert got == {{"a": 2, "b": 2}}, got
+print("ok")
+"""
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp, capture_output=True, text=True, timeout=300)
+    assert done.stdout.strip().endswith("ok"), done.stderr[-2000:]
