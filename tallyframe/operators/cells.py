@@ -298,6 +298,20 @@ def final_families(families: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.where(keep).select("table_name", "family", limit.cast("int").alias("max_versions"))
 
 
+def deleted_families(changes: DataFrame) -> DataFrame:
+    """(table_name, family) pairs that some change deletes. Their cells are
+    gone even if a later change declares the family again."""
+    return changes.where(F.col("action") == "delete").select("table_name", "family").distinct()
+
+
+def alter_families(cells: DataFrame, families: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply `changes` to the catalog and the cells: cells of deleted
+    families go, then every cell is trimmed to its family's final limit."""
+    new_families = final_families(families, changes)
+    kept = cells.join(broadcast_if_small(deleted_families(changes)), ["table_name", "family"], "left_anti")
+    return enforce_limits(kept, new_families), new_families
+
+
 def enforce_limits(cells: DataFrame, families: DataFrame) -> DataFrame:
     """Drop cells of undeclared families and versions beyond each family's
     limit. Limits only trim: versions trimmed earlier are not in `cells`."""

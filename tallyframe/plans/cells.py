@@ -78,8 +78,8 @@ def cell_alter_family(spark: SparkSession, data_dir: str) -> DataFrame:
     families = _families(spark, data_dir)
     before = _rewrite(spark, families, cell_state(spark, data_dir))
     changes = load(spark, data_dir, "family_changes")
-    new_families = C.final_families(before.read_families(), changes)
-    after = _rewrite(spark, new_families, C.enforce_limits(before.read_cells(), new_families))
+    new_cells, new_families = C.alter_families(before.read_cells(), before.read_families(), changes)
+    after = _rewrite(spark, new_families, new_cells)
     return after.read_cells().select(*VERSION_COLS)
 
 
@@ -436,6 +436,8 @@ fam AS (SELECT coalesce(f.table_name, l.table_name) AS table_name, coalesce(f.fa
 SELECT c.table_name, c.row_key, c.family, c.qualifier, c.ts, c.value
 FROM ({CELL_STATE_SQL}) c JOIN fam ON c.table_name = fam.table_name AND c.family = fam.family
 WHERE fam.max_versions IS NOT NULL AND c.version <= fam.max_versions
+  AND NOT EXISTS (SELECT 1 FROM family_changes d WHERE d.action = 'delete'
+                  AND d.table_name = c.table_name AND d.family = c.family)
 """
 
 CELL_VERSION_DEPTH_SQL = f"""

@@ -173,7 +173,7 @@ def text_file_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = distinct_lines(_lines(spark, data_dir))
     per_file = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.col("line_offset") + F.octet_length("line")).alias("data_end"),
+        F.max_by(F.col("line_offset") + F.octet_length("line"), "line_offset").alias("data_end"),
     )
     listed = (
         load(spark, data_dir, "file_status")
@@ -298,7 +298,7 @@ FROM {_DISTINCT_LINES} GROUP BY file_path
 
 TEXT_FILE_LENGTH_CHECK_SQL = f"""
 WITH l AS (SELECT file_path, count(*)::BIGINT AS n_lines,
-                  max(line_offset + octet_length(encode(line)))::BIGINT AS data_end
+                  arg_max(line_offset + octet_length(encode(line)), line_offset)::BIGINT AS data_end
            FROM {_DISTINCT_LINES} GROUP BY file_path),
      f AS (SELECT path, max(length) AS listed_length FROM file_status WHERE NOT is_dir GROUP BY path)
 SELECT l.file_path, l.n_lines, l.data_end, f.listed_length::BIGINT AS listed_length,

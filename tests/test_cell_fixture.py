@@ -84,6 +84,12 @@ def test_family_changes(spark, cells, families):
     assert C.enforce_limits(cells, new).count() == 8
     lowered = C.final_families(families, spark.createDataFrame([(1, T, "info", "modify", 1, at)], FAMILY_CHANGES))
     assert C.enforce_limits(cells, lowered).count() == 5
+    readded = spark.createDataFrame(
+        [(1, T, "options", "delete", None, at), (2, T, "options", "add", 3, at)], FAMILY_CHANGES
+    )
+    again, fams = C.alter_families(cells, families, readded)
+    assert again.where("family = 'options'").count() == 0
+    assert sorted(r.family for r in fams.collect()) == ["info", "options"]
     dropped_cells, dropped_families = C.drop_family(cells, families, T, "options")
     assert dropped_cells.count() == 6 and dropped_families.count() == 1
 
