@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 
@@ -43,6 +44,7 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -55,9 +57,15 @@ def ship_package(spark: SparkSession) -> None:
     executor, including ones started later.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if sc.applicationId not in _SHIPPED:
+            _ship(sc)
+            _SHIPPED.add(sc.applicationId)
+
+
+def _ship(sc) -> None:
+    # The archive is built on the Spark driver's machine; addPyFile serves it
+    # from there to every executor, so it need not be on shared storage.
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="tallyframe-pkg-")
     archive = os.path.join(folder, "tallyframe.zip")
@@ -69,7 +77,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "tallyframe") -> SparkSession:
