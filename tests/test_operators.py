@@ -321,3 +321,51 @@ print("ok")
 """
     done = subprocess.run([sys.executable, "-c", script], cwd=tmp, capture_output=True, text=True, timeout=300)
     assert done.stdout.strip().endswith("ok"), done.stderr[-2000:]
+
+
+@pytest.mark.parametrize("include_current", [False, True])
+def test_running_scan_matches_windows_with_a_hot_key(spark, include_current):
+    import random
+
+    from pyspark.sql import Window
+
+    from tallyframe.operators.scans import running
+
+    rng = random.Random(1)
+    rows = [
+        ("hot" if rng.random() < 0.4 else f"k{rng.randint(0, 30)}", i, rng.choice([None, rng.randint(0, 1000)]))
+        for i in range(5000)
+    ]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    specs = {
+        "mx": ("max", F.col("v")),
+        "mn": ("min", F.col("v")),
+        "sm": ("sum", F.col("v")),
+        "ls": ("last", F.col("v")),
+    }
+    got = running(df, ["k"], [F.col("t")], specs, include_current=include_current, num_partitions=6)
+    hot_parts = got.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    want = df.select(
+        "k", "t", "v",
+        F.max("v").over(w).alias("mx"), F.min("v").over(w).alias("mn"),
+        F.sum("v").over(w).alias("sm"), F.last("v", True).over(w).alias("ls"),
+    )
+    cols = ["k", "t", "v", "mx", "mn", "sm", "ls"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
+    assert hot_parts > 1
+    glob = running(df, [], [F.col("t")], {"mx": ("max", F.col("v"))}, num_partitions=6)
+    w2 = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    if not include_current:
+        expect = sorted(tuple(r) for r in df.select("t", F.max("v").over(w2).alias("mx")).collect())
+        assert sorted(tuple(r) for r in glob.select("t", "mx").collect()) == expect
+
+
+def test_positions_are_dense_and_ordered(spark):
+    from tallyframe.operators.positions import with_positions
+
+    df = spark.createDataFrame([(i % 7, i) for i in range(3000)], "g long, id long").repartition(5)
+    got = with_positions(df, [F.col("g").desc(), F.col("id").asc()]).collect()
+    by_pos = sorted(got, key=lambda r: r.pos)
+    assert [r.pos for r in by_pos] == list(range(3000))
+    assert [(r.g, r.id) for r in by_pos] == sorted(((r.g, r.id) for r in got), key=lambda x: (-x[0], x[1]))
