@@ -68,7 +68,8 @@ def main(argv: list[str] | None = None) -> int:
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the word count job into a fresh folder and read its file back."""
+    """Word counts written by the batch job as one sorted `word<TAB>cnt` file
+    in a fresh folder, then read back as (word, cnt)."""
     out = new_output_dir(spark, "word_count")
     run_word_count_job(spark, table_path(data_dir, "text_lines"), out)
     back = read_key_values(spark, out, "string", "bigint")
@@ -76,7 +77,8 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(word, cnt) for every distinct token of the distinct lines."""
+    """(word, cnt) for every distinct space-separated token of the distinct
+    lines, the empty token included."""
     return word_counts(distinct_lines(_lines(spark, data_dir)))
 
 
@@ -144,8 +146,8 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct tokens placed by first character: a-i in partition 0, j-q in 1,
-    all else in 2. The result has exactly three partitions and row i lives in
-    the partition its `part` names."""
+    all else in 2. The result has exactly three partitions and each row lives
+    in the partition its `part` names."""
     words = tokens(_lines(spark, data_dir)).select("word").distinct()
     placed = words.withColumn("part", first_letter_bucket("word"))
     return placed.repartitionById(3, F.col("part"))
@@ -198,14 +200,16 @@ def text_file_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every line as text part files into a new folder and read it back."""
+    """Every stored line written as plain-text part files into a new folder
+    (refusing an existing one), then read back as one row per line."""
     out = new_output_dir(spark, "text_sink")
     write_lines(_lines(spark, data_dir), out, "line")
     return read_lines(spark, out)
 
 
 def line_utf16_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(file_path, line_offset, len16) for every stored row."""
+    """Each stored line's length in UTF-16 code units (characters beyond the
+    BMP count 2): (file_path, line_offset, len16)."""
     lines = _lines(spark, data_dir)
     return lines.select("file_path", "line_offset", utf16_length("line").alias("len16"))
 
