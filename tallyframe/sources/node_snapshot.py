@@ -3,10 +3,12 @@
 The snapshot holds one row per existing path: data, created_zxid,
 created_at, create_session, create_mode, last_zxid, n_sets. The log is folded
 in zxid-ordered chunks; each chunk is summarised per path (an aggregate that
-Spark combines map-side) and merged with the stored snapshot by a full outer
-join on path: changed paths are upserted, deleted paths removed. Every merge
-is written as a new version `v=<k>` named by the chunk's upper zxid, and a
-run resumes after the last complete version, so a stop never applies a
+Spark combines map-side) and merged with the stored state by a full outer
+join on path: changed paths are upserted, and deleted paths move out of the
+snapshot (partition exists=true) into a tombstone partition (exists=false),
+which keeps the history a later set needs when it revives the path. Every
+merge is written as a new version `v=<k>` named by the chunk's upper zxid,
+and a run resumes after the last complete version, so a stop never applies a
 chunk twice or skips one. Nodes of ended sessions are removed when the
 snapshot is read, against the current session table.
 """
@@ -50,7 +52,7 @@ def merge_chunk(snapshot: DataFrame | None, chunk: DataFrame) -> DataFrame:
     if snapshot is None:
         empty = summary.sparkSession.createDataFrame(
             [], "path string, data string, created_zxid bigint, created_at timestamp, create_session bigint, "
-                "create_mode string, last_zxid bigint, n_sets bigint"
+                "create_mode string, last_zxid bigint, n_sets bigint, exists boolean"
         )
         snapshot = empty
     joined = snapshot.join(summary, "path", "full")
@@ -74,9 +76,9 @@ def merge_chunk(snapshot: DataFrame | None, chunk: DataFrame) -> DataFrame:
         .otherwise(F.col("n_sets"))
         .cast("long")
         .alias("n_sets"),
-        F.when(touched, F.col("c_last_op") != "delete").otherwise(F.lit(True)).alias("_exists"),
+        F.when(touched, F.col("c_last_op") != "delete").otherwise(F.col("exists")).alias("exists"),
     )
-    return merged.where("_exists").drop("_exists")
+    return merged
 
 
 class NodeSnapshotStore:
@@ -105,8 +107,12 @@ class NodeSnapshotStore:
         return versions[-1] if versions else None
 
     def read(self) -> DataFrame | None:
+        """The stored state of the newest version: snapshot rows and tombstones."""
         top = self.committed_zxid()
-        return None if top is None else self.spark.read.parquet(f"{self.root}/v={top}")
+        if top is None:
+            return None
+        state = self.spark.read.parquet(f"{self.root}/v={top}")
+        return state.select(*SNAPSHOT_COLS, F.col("exists").cast("boolean"))
 
     def apply_log(self, events: DataFrame, n_chunks: int = 4) -> None:
         """Fold the part of `events` beyond the committed zxid into the
@@ -116,7 +122,9 @@ class NodeSnapshotStore:
         top = pending.agg(F.max("zxid")).first()[0]
         if top is None:
             return
-        cuts = sorted(set(int(c) for c in pending.approxQuantile("zxid", [i / n_chunks for i in range(1, n_chunks)], 0.001)))
+        probabilities = [i / n_chunks for i in range(1, n_chunks)]
+        quantiles = pending.approxQuantile("zxid", probabilities, 0.001) if probabilities else []
+        cuts = sorted(set(int(c) for c in quantiles))
         bounds = [c for c in cuts if c < top] + [int(top)]
         low = done
         for high in bounds:
@@ -124,15 +132,16 @@ class NodeSnapshotStore:
             if low is not None:
                 chunk = chunk.where(F.col("zxid") > F.lit(low))
             merged = merge_chunk(self.read(), chunk)
-            merged.write.mode("overwrite").parquet(f"{self.root}/v={high}")
+            merged.write.mode("overwrite").partitionBy("exists").parquet(f"{self.root}/v={high}")
             low = high
 
     def current(self, sessions: DataFrame) -> DataFrame:
         """Existing paths now: nodes of EPHEMERAL creates whose session has
         closed are left out. Adds owner_session."""
-        snap = self.read()
-        if snap is None:
+        state = self.read()
+        if state is None:
             raise ValueError("the snapshot is empty")
+        snap = state.where("exists")
         closes = sessions.select(F.col("session_id").alias("_sid"), F.col("closed_at").alias("_closed_at"))
         joined = snap.join(closes, F.col("create_session") == F.col("_sid"), "left")
         ephemeral = F.col("created_zxid").isNotNull() & N.is_ephemeral("create_mode")
