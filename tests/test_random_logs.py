@@ -98,3 +98,31 @@ def test_cell_store_batches_match_one_pass(spark, log, batch_of, compact_midway)
                 store.compact_log()
     got = bag(store.current_cells(families).collect())
     assert got == bag(C.apply_mutations(mutations, families).collect())
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(event, min_size=1, max_size=20), st.lists(st.integers(0, 50), min_size=20, max_size=20), st.booleans())
+def test_change_feed_stream_matches_batch(spark, log, delays, redeliver):
+    from tallyframe.streaming import nodes as node_stream
+    from tallyframe.streaming.common import run_until_done
+
+    t0 = dt.datetime(2026, 3, 1)
+    rows = []
+    for z, (path, op, mode, sid, data) in enumerate(log):
+        at = t0 + dt.timedelta(minutes=10 * z)
+        rows.append((z + 1, sid, path, op, mode if op == "create" else None, data, at, at + dt.timedelta(minutes=delays[z])))
+    if redeliver:
+        rows.append(rows[0][:7] + (rows[0][7] + dt.timedelta(minutes=5),))
+    arrival = sorted(rows, key=lambda r: (r[7], r[0]))
+    tmp = tempfile.mkdtemp(prefix="tallyframe-feed-")
+    src = os.path.join(tmp, "source")
+    step = max(1, -(-len(arrival) // 3))
+    for i in range(0, len(arrival), step):
+        spark.createDataFrame(arrival[i:i + step], ZNODE_EVENTS).coalesce(1).write.parquet(f"{src}/part-{i:04d}")
+    feed, ck = f"{tmp}/feed", f"{tmp}/ck"
+    run_until_done(
+        lambda: node_stream.start_change_feed(spark, f"{src}/*", feed, ck, lateness="1 hour", max_files_per_trigger=1)
+    )
+    got = bag(node_stream.read_feed(spark, feed).collect())
+    want = bag(N.change_feed(spark.createDataFrame(rows, ZNODE_EVENTS)).collect())
+    assert got == want
