@@ -46,7 +46,7 @@ class CellStore:
         found = []
         for status in self._fs(folder).listStatus(self._path(folder)):
             name = status.getPath().getName()
-            if name.startswith("v=") and self.exists(f"{folder}/{name}/_SUCCESS"):
+            if name.startswith("v=") and name[2:].isdigit() and self.exists(f"{folder}/{name}/_SUCCESS"):
                 found.append(int(name[2:]))
         return sorted(found)
 
@@ -134,6 +134,8 @@ class CellStore:
         if not self.exists(f"{self.root}/_log"):
             return
         last = self.spark.read.parquet(f"{self.root}/_log").agg(F.max("batch")).first()[0]
+        if last is None:
+            return  # only empty batches so far
         log = self.read_log()
         C.compact(log).write.mode("overwrite").parquet(f"{self.root}/_base/v={last}")
 
