@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.session import shared_dir
 
-_LOW_BITS = 33
+# monotonically_increasing_id keeps the partition index above this bit and the
+# row's index within its partition below it.
+ID_PARTITION_SHIFT = 33
 
 
 def with_positions(df: DataFrame, order: list[Column], pos: str = "pos") -> DataFrame:
@@ -28,7 +30,7 @@ def with_positions(df: DataFrame, order: list[Column], pos: str = "pos") -> Data
     shared_dir(df.sparkSession)
     tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
-    part = F.shiftright(F.col("_rid"), _LOW_BITS)
+    part = F.shiftright(F.col("_rid"), ID_PARTITION_SHIFT)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running sum over this small table is cheap.
     offsets = counts.select(
@@ -38,7 +40,7 @@ def with_positions(df: DataFrame, order: list[Column], pos: str = "pos") -> Data
             F.lit(0),
         ).alias("_offset"),
     )
-    local = F.col("_rid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
+    local = F.col("_rid").bitwiseAND(F.lit((1 << ID_PARTITION_SHIFT) - 1))
     return (
         tagged.withColumn("_part", part)
         .join(F.broadcast(offsets), "_part")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.positions import _LOW_BITS
+from tallyframe.operators.positions import ID_PARTITION_SHIFT
 from tallyframe.session import shared_dir
 
 # How a partition's total and the carry from earlier partitions combine.
@@ -46,7 +46,7 @@ def running(
         staged.repartitionByRange(n, *[F.col(k) for k in keys], *order)
         .sortWithinPartitions(*[F.col(k) for k in keys], *order)
         .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_rid", _LOW_BITS))
+        .withColumn("_part", F.shiftright("_rid", ID_PARTITION_SHIFT))
         .checkpoint(eager=True)
     )
     end = 0 if include_current else -1
