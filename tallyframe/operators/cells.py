@@ -13,9 +13,10 @@ Scaling. Exact deletes are anti-joined on (cell, ts), a key that spreads a
 hot cell over many tasks. The version limit is a `dense_rank() <= K` window
 with a literal K, which Spark turns into a partial per-task top-K before the
 shuffle, so a cell with billions of versions ships at most K ranks per task;
-Puts tied on ts are resolved among those survivors. DeleteColumn and DeleteFamily only ever remove a
-cell's oldest versions, so they are applied after that top-K: for sorted
-versions S and threshold t, topK(S with ts > t) = topK(S) with ts > t.
+Puts tied on ts are resolved among those survivors. DeleteColumn and
+DeleteFamily only ever remove a cell's oldest versions, so they are applied
+after that top-K: for sorted versions S and threshold t,
+topK(S with ts > t) = topK(S) with ts > t.
 """
 
 from __future__ import annotations
