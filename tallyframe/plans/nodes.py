@@ -507,6 +507,39 @@ def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def member_flaps(spark: SparkSession, data_dir: str, window_s: int = 300) -> DataFrame:
+    """Per member host (the member name without its 10-digit sequence counter): joins,
+    departures by delete and by session end, and flaps, joins that come within
+    `window_s` seconds after the host's previous membership ended."""
+    history = member_history(spark, data_dir).withColumn(
+        "host", F.regexp_replace(base_name("path"), "[0-9]{10}$", "")
+    )
+    ordered = running(
+        history, ["host"], [F.col("joined_at").asc(), F.col("path").asc()], {"_prev_left": ("last", F.col("left_at"))}
+    )
+    gap_s = (F.unix_micros("joined_at") - F.unix_micros("_prev_left")) / 1_000_000.0
+    flap = F.col("_prev_left").isNotNull() & (gap_s >= 0) & (gap_s <= window_s)
+    return ordered.groupBy("host").agg(
+        F.count(F.lit(1)).cast("long").alias("n_joins"),
+        F.count(F.when(F.col("left_by") == "delete", 1)).cast("long").alias("n_deletes"),
+        F.count(F.when(F.col("left_by") == "session_end", 1)).cast("long").alias("n_session_ends"),
+        F.count(F.when(flap, 1)).cast("long").alias("n_flaps"),
+    )
+
+
+MEMBER_FLAPS_SQL = f"""
+WITH h AS (SELECT *, regexp_replace(regexp_extract(path, '[^/]*$'), '[0-9]{{10}}$', '') AS host
+           FROM ({MEMBER_HISTORY_SQL})),
+p AS (SELECT *, last_value(left_at IGNORE NULLS) OVER (PARTITION BY host ORDER BY joined_at, path
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_left FROM h)
+SELECT host, count(*)::BIGINT AS n_joins,
+       count(*) FILTER (WHERE left_by = 'delete')::BIGINT AS n_deletes,
+       count(*) FILTER (WHERE left_by = 'session_end')::BIGINT AS n_session_ends,
+       count(*) FILTER (WHERE prev_left IS NOT NULL
+                          AND (epoch_us(joined_at) - epoch_us(prev_left)) BETWEEN 0 AND 300000000)::BIGINT AS n_flaps
+FROM p GROUP BY host
+"""
+
 LOCK_WAIT_STATS_SQL = f"""
 SELECT resource, count(*)::BIGINT AS n_waiters, count(acquired_at)::BIGINT AS n_acquired,
        max((epoch_us(acquired_at) - epoch_us(created_at)) / 1000.0)::DOUBLE AS max_wait_ms,

@@ -29,6 +29,7 @@ CASES = [
     (nodes.znode_change_feed_batch, nodes.ZNODE_CHANGE_FEED_SQL),
     (nodes.lock_wait_stats, nodes.LOCK_WAIT_STATS_SQL),
     (nodes.session_activity, nodes.SESSION_ACTIVITY_SQL),
+    (nodes.member_flaps, nodes.MEMBER_FLAPS_SQL),
 ]
 
 
