@@ -37,13 +37,20 @@ def running(
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     inputs = {name: column for name, (_, column) in specs.items()}
     staged = df
     for name, column in inputs.items():
         staged = staged.withColumn(f"_in_{name}", column)
+    range_cols = [*[F.col(k) for k in keys], *order]
+    # Without an explicit count, adaptive execution may merge small ranges;
+    # merged ranges stay contiguous, so partition order is still key order.
+    spread = (
+        staged.repartitionByRange(num_partitions, *range_cols)
+        if num_partitions
+        else staged.repartitionByRange(*range_cols)
+    )
     tagged = (
-        staged.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+        spread
         .sortWithinPartitions(*[F.col(k) for k in keys], *order)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rid", ID_PARTITION_SHIFT))

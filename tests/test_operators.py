@@ -323,8 +323,8 @@ print("ok")
     assert done.stdout.strip().endswith("ok"), done.stderr[-2000:]
 
 
-@pytest.mark.parametrize("include_current", [False, True])
-def test_running_scan_matches_windows_with_a_hot_key(spark, include_current):
+@pytest.mark.parametrize("include_current,parts", [(False, 6), (True, 6), (False, None)])
+def test_running_scan_matches_windows_with_a_hot_key(spark, include_current, parts):
     import random
 
     from pyspark.sql import Window
@@ -343,7 +343,7 @@ def test_running_scan_matches_windows_with_a_hot_key(spark, include_current):
         "sm": ("sum", F.col("v")),
         "ls": ("last", F.col("v")),
     }
-    got = running(df, ["k"], [F.col("t")], specs, include_current=include_current, num_partitions=6)
+    got = running(df, ["k"], [F.col("t")], specs, include_current=include_current, num_partitions=parts)
     hot_parts = got.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
     w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     want = df.select(
@@ -353,8 +353,8 @@ def test_running_scan_matches_windows_with_a_hot_key(spark, include_current):
     )
     cols = ["k", "t", "v", "mx", "mn", "sm", "ls"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
-    assert hot_parts > 1
-    glob = running(df, [], [F.col("t")], {"mx": ("max", F.col("v"))}, num_partitions=6)
+    assert parts is None or hot_parts > 1
+    glob = running(df, [], [F.col("t")], {"mx": ("max", F.col("v"))}, num_partitions=parts)
     w2 = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     if not include_current:
         expect = sorted(tuple(r) for r in df.select("t", F.max("v").over(w2).alias("mx")).collect())
