@@ -4,7 +4,7 @@ Layout under a root folder (on storage every executor can reach):
 
     <root>/families/table_name=<t>/         family, max_versions of table t
     <root>/cells/table_name=<t>/            cell versions of t, sorted by row key
-    <root>/_log/batch=<id>/                 compacted valid mutations of one batch
+    <root>/_log/batch=<id>/                 valid mutations of one batch
     <root>/_base/v=<id>/                    all batches up to <id>, compacted
     <root>/_quarantine/batch=<id>/          rejected mutations of one batch
 
@@ -117,7 +117,7 @@ class CellStore:
         """Append one batch of mutations to the stored table.
 
         Rejected mutations go to the batch's quarantine folder; valid ones are
-        compacted and written as the batch's log folder. Both folders are
+        written as the batch's log folder. Both folders are
         named by the batch id and overwritten if the batch runs again, so a
         batch replayed after a stop is applied exactly once. Cost is
         proportional to the batch, not to the table.
@@ -126,7 +126,9 @@ class CellStore:
             f"{self.root}/_quarantine/batch={batch_id}"
         )
         fresh = C.valid_mutations(mutations, families, dedupe=False).select(*self._LOG_COLUMNS)
-        C.compact(fresh).write.mode("overwrite").parquet(f"{self.root}/_log/batch={batch_id}")
+        # Stored as they come: the visible cells are built with steps that
+        # ignore repeats and order, so compaction can wait for compact_log.
+        fresh.write.mode("overwrite").parquet(f"{self.root}/_log/batch={batch_id}")
 
     def compact_log(self) -> None:
         """Fold the base and all batches into a new base version named by the
