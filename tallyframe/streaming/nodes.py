@@ -89,9 +89,15 @@ def start_change_feed(
     checkpoint: str,
     lateness: str = "1 day",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append decisions on every event to a Parquet feed table (exactly once,
-    through the file sink's commit log)."""
+    through the file sink's commit log).
+
+    `state_partitions` (default: twice the cores) fixes how many state
+    partitions, and so Python tasks, the query uses; it is recorded in the
+    checkpoint at the first start and kept on restarts.
+    """
     ship_package(spark)
     events = read_stream(spark, source, ZNODE_EVENTS, max_files_per_trigger).select(
         "zxid", "path", "op", "data", "event_at"
@@ -101,14 +107,22 @@ def start_change_feed(
         .groupBy("path")
         .applyInPandasWithState(_feed_updates, FEED_SCHEMA, FEED_STATE, "append", GroupStateTimeout.NoTimeout)
     )
-    return (
+    writer = (
         feed.writeStream.format("parquet")
         .option("path", feed_dir)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    # A query copies the session's settings when it starts, so the count is
+    # set only around start() and the caller's session is left as it was.
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or 2 * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
