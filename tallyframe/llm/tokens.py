@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ REMEMBERED = 400_000
 # Visible ASCII characters, and the first bytes of two-byte characters that cannot be white space.
 _VISIBLE = np.array([0x21 <= b <= 0x7E for b in range(256)])
 _TWO_BYTES = np.array([0xC3 <= b <= 0xDF for b in range(256)])
+_ALNUM = np.array([b < 0x80 and chr(b).isalnum() for b in range(256)])
+_STOP = np.array([chr(b) in ".,;:!?" for b in range(256)])
 
 
 def at_blanks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,13 +37,22 @@ def at_blanks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def before_blanks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks for vocabularies whose words start with their blank: cut before a lone blank between visible characters."""
-    cut = data == 0x20
-    cut[:2] = cut[-1:] = False
-    at = np.flatnonzero(cut)
-    before = _VISIBLE[data[at - 1]] | _TWO_BYTES[data[at - 2]] & (data[at - 1] >= 0x80)
-    after = _VISIBLE[data[at + 1]] | _TWO_BYTES[data[at + 1]]
-    edges = np.union1d(at[before & after], offsets)
+    """Chunks for vocabularies whose words start with their blank.
+
+    Cut before a lone blank between visible characters, around a lone line feed between them, and between
+    an ASCII letter or digit and a punctuation mark: words end there in any context.
+    """
+    at = np.flatnonzero((data == 0x20) | (data == 0x0A) | _STOP[data])
+    at = at[(at >= 2) & (at < len(data) - 1)]
+    here, last, following = data[at], data[at - 1], data[at + 1]
+    before = _VISIBLE[last] | _TWO_BYTES[data[at - 2]] & (last >= 0x80)
+    after = _VISIBLE[following] | _TWO_BYTES[following]
+    cuts = np.where(here == 0x20, before & after, np.where(here == 0x0A, before, _ALNUM[last]))
+    edges = np.zeros(len(data) + 1, bool)
+    edges[at[cuts]] = edges[offsets] = True
+    edges[at[(here == 0x0A) & before & after] + 1] = True
+    edges = np.flatnonzero(edges)
+    # An empty text starts where the next one does.
     return data, edges, np.searchsorted(edges, offsets)
 
 
@@ -65,6 +77,13 @@ class ChunkEncoder:
         return coded.indices.to_numpy(zero_copy_only=False), [self.known[w] for w in words], bounds
 
 
+@lru_cache(maxsize=2)
+def encoder(vocabulary: str, chunks: Callable, value: Callable) -> ChunkEncoder:
+    """One encoder for all tasks of a Python worker, so that they share what it remembers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return ChunkEncoder(vocabulary, chunks, value)
+
+
 def vocabulary_text(path: str) -> str:
     """A vocabulary file as text. It is read once, where the job is built, and travels with the tasks."""
     with open(path, encoding="utf-8") as file:
@@ -81,10 +100,9 @@ def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     vocabulary = vocabulary_text(tokenizer_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = ChunkEncoder(vocabulary, at_blanks, len)
+        counter = encoder(vocabulary, at_blanks, len)
         for batch in ta.balanced(batches, max_bytes=BATCH_BYTES):
-            codes, lengths, bounds = encoder.encode(batch.column(1))
+            codes, lengths, bounds = counter.encode(batch.column(1))
             sums = np.concatenate([[0], np.cumsum(np.array(lengths, np.int64)[codes])]) if len(codes) else np.zeros(1, np.int64)
             n_bytes = np.diff(ta.utf8(batch.column(1))[1])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_bytes), pa.array(np.diff(sums[bounds]))], names=["doc_id", "n_bytes", "n_tokens"])

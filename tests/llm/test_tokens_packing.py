@@ -15,6 +15,7 @@ from tallyframe.llm.tokens import token_counts
 TEXTS = [
     None, "", " ", "a", " a b  c\n\n d", "It's the CAT'S  hat, isn't it?", "é è  ê  x  y", "日本 語。 ok　 z",
     "one <|endoftext|> two<|endoftext|>", "é ́x a ́b", "tabs\t and\r\n lines \x0b\x0c x", "ends with blank ", "  starts", "  em  x",
+    "end.\nNext line\n\nA, b;c:d! 3.5\n x\n", "é.è ×. ÷, x×.\u00e9\n", "\nx\n", "a.b <|endoftext|>.c\n<|endoftext|>", "...,x", ".", "\n",
     "word " * 3000, "x" * 2000, "1234 56 7,8.9 -- !!", "a b" * 700, "ends with blank ", "\x00 \x7f \x85 b",
 ]
 WORD, BYTE = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json"))
