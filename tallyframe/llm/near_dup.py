@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import textarrays as ta
 from tallyframe.llm.graphs import components
-from tallyframe.llm.shingles import shingle_table, shingled, with_shingles
+from tallyframe.llm.shingles import shingle_pairs, shingled, texts_of, with_texts
 from tallyframe.session import shared_dir, ship_package
 from tallyframe.sources.tables import table_path
 
@@ -118,12 +118,11 @@ def aligned(a: np.ndarray, b: np.ndarray, limit: float = SIMILARITY) -> float:
 
 
 def _verify(pairs: DataFrame) -> DataFrame:
-    """Add `alike` to pairs with shingles."""
+    """(a, b, alike) for pairs with their texts."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = ([np.frombuffer(x, np.uint64) for x in batch.column(i).to_pylist()] for i in (2, 3))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([aligned(x, y) > 0 for x, y in zip(a, b, strict=True)], pa.bool_())], names=["a", "b", "alike"])
+        for batch, shingles in shingle_pairs(batches):
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([aligned(*x) > 0 for x in shingles], pa.bool_())], names=["a", "b", "alike"])
 
     return pairs.mapInArrow(check, "a bigint, b bigint, alike boolean")
 
@@ -149,13 +148,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     close = lambda a, b: F.least(a, b) >= SIMILARITY * F.greatest(a, b)
     spokes = members.filter(F.col("id") > F.col("centre"))
     pairs = spokes.filter(close(F.col("size"), F.col("centre_size"))).select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    table = shingle_table(documents, members.select("id").distinct()).checkpoint()
-    tested = _verify(with_shingles(pairs, table)).checkpoint()
+    held = texts_of(documents, members.select("id").distinct()).checkpoint()
+    tested = _verify(with_texts(pairs, held)).checkpoint()
     alike = tested.filter("alike").select(F.col("a").alias("centre"), F.col("b").alias("id"))
     odd = spokes.join(alike, ["centre", "id"], "left_anti").select("nth", "sketch", F.col("id").alias("odd"), F.col("size").alias("odd_size"))
     rest = odd.join(spokes, ["nth", "sketch"]).filter((F.col("id") != F.col("odd")) & close(F.col("size"), F.col("odd_size")))
     rest = rest.select(F.least("id", "odd").alias("a"), F.greatest("id", "odd").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
-    links = tested.union(_verify(with_shingles(rest, table))).filter("alike").select("a", "b").checkpoint()
+    links = tested.union(_verify(with_texts(rest, held))).filter("alike").select("a", "b").checkpoint()
     labels = components(links).select(F.col("id").alias("first_id"), "label")
     counts = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count("*").alias("n_links"))
     groups = texts.select("words", "size", F.col("first.id").alias("first_id")).join(labels, "first_id", "left").join(counts, "first_id", "left")

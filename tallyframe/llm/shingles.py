@@ -28,19 +28,20 @@ def shingled(words: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return out, np.concatenate([[0], np.cumsum(counts)])
 
 
-def shingle_table(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, shingles): the shingle hashes, as bytes, of the documents whose doc_id is in `ids` (id)."""
+def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, text) of the documents whose doc_id is in `ids` (id), one row per doc_id."""
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    return rows.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ta.balanced(batches):
-            flat, bound = shingled(*ta.word_hashes(*ta.utf8(batch.column(1))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([flat[a:b].tobytes() for a, b in zip(bound[:-1], bound[1:], strict=True)], pa.binary())], names=["id", "shingles"])
 
-    wanted = documents.join(ids, documents["doc_id"] == ids["id"], "left_semi").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return wanted.dropDuplicates(["doc_id"]).mapInArrow(pack, "id bigint, shingles binary")
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b, a_text, b_text) for pairs of ids."""
+    left, right = (texts.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
+    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text")
 
 
-def with_shingles(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the shingles of both."""
-    left, right = (table.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_shingles", "b_shingles")
+def shingle_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Batches of `with_texts`, each with the shingles of both texts of every pair."""
+    for batch in ta.balanced(batches, "b_text"):
+        sides = [shingled(*ta.word_hashes(*ta.utf8(batch.column(i)))) for i in (2, 3)]
+        yield batch, list(zip(*([flat[x:y] for x, y in zip(bound[:-1], bound[1:], strict=True)] for flat, bound in sides), strict=True))
