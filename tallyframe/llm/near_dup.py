@@ -133,7 +133,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Two texts are linked if an alignment pairs at least 0.8 of their five-word shingles (paired, of all
     different places); a group holds everything that links connect. Texts with equal words are one text and always in
     one group, null, empty and wordless texts included. In each set of candidates all texts are compared with
-    the first; those unlike it are then compared with all others, so no link between candidates is left out.
+    the first and with the one that most others are like; texts still apart are then compared with all members of other groups, so
+    no two groups that a link between candidates would join stay apart.
     `n_links` counts the links that were needed, 0 for a text alone. Rows that share a doc_id are reported once; rows without one have
     no group and are left out. doc_id must be an integer.
     """
@@ -151,9 +152,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     held = texts_of(documents, members.select("id").distinct()).checkpoint()
     tested = _verify(with_texts(pairs, held)).checkpoint()
     alike = tested.filter("alike").select(F.col("a").alias("centre"), F.col("b").alias("id"))
-    odd = spokes.join(alike, ["centre", "id"], "left_anti").select("nth", "sketch", F.col("id").alias("odd"), F.col("size").alias("odd_size"))
-    rest = odd.join(spokes, ["nth", "sketch"]).filter((F.col("id") != F.col("odd")) & close(F.col("size"), F.col("odd_size")))
-    rest = rest.select(F.least("id", "odd").alias("a"), F.greatest("id", "odd").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
+    # Texts unlike the first are tried on the member of the set that most others are like.
+    degrees = alike.select(F.explode(F.array("centre", "id")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+    hubs = members.join(degrees, "id").groupBy("nth", "sketch").agg(F.max(F.struct("degree", (-F.col("id")).alias("minus_id"), "size")).alias("hub"))
+    odd = spokes.join(alike, ["centre", "id"], "left_anti").select("nth", "sketch", "id", "size").checkpoint()
+    second = odd.join(hubs, ["nth", "sketch"]).select("id", "size", (-F.col("hub.minus_id")).alias("hub"), F.col("hub.size").alias("hub_size"))
+    second = second.filter((F.col("id") != F.col("hub")) & close(F.col("size"), F.col("hub_size"))).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    tested = tested.union(_verify(with_texts(second.join(tested, ["a", "b"], "left_anti"), held)).checkpoint())
+    labels = components(tested.filter("alike"))
+    # What is still apart is compared with every other group's members in its sets.
+    grouped = lambda rows: rows.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    sides = grouped(odd).select("nth", "sketch", F.col("id").alias("odd"), F.col("size").alias("odd_size"), F.col("label").alias("odd_label"))
+    mixed = sides.join(grouped(members), ["nth", "sketch"]).filter((F.col("label") != F.col("odd_label")) & close(F.col("size"), F.col("odd_size")))
+    rest = mixed.select(F.least("id", "odd").alias("a"), F.greatest("id", "odd").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
     links = tested.union(_verify(with_texts(rest, held))).filter("alike").select("a", "b").checkpoint()
     labels = components(links).select(F.col("id").alias("first_id"), "label")
     counts = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count("*").alias("n_links"))

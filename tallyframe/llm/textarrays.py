@@ -59,6 +59,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least n powers of an odd base modulo 2^64, and of its inverse, for hashes of substrings from prefix sums."""
+    size = 1 << max(16, n.bit_length())  # few different table sizes
+    return _powers(_BASE, size), _powers(_INVERSE, size)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -72,10 +78,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     bound = np.searchsorted(start, offsets)
     if not len(start):
         return np.zeros(0, np.uint64), bound
-    n = 1 << max(16, int(len(data)).bit_length())  # few distinct table sizes
+    power, inverse = powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n)[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers(_INVERSE, n)[start] + (end - start).astype(np.uint64)), bound
+    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64)), bound
 
 
 def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
