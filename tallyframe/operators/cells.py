@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators.sizing import broadcast_if_small
 
 CELL = ["table_name", "row_key", "family", "qualifier"]
 VERSION = CELL + ["ts"]
@@ -48,9 +47,7 @@ def _reason(declared: Column, no_qualifier: Column, no_value: Column) -> Column:
 
 
 def _declared(families: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        families.select("table_name", "family").distinct().withColumn("_declared", F.lit(True))
-    )
+    return families.select("table_name", "family").distinct().withColumn("_declared", F.lit(True))
 
 
 def with_reject_reason(mutations: DataFrame, families: DataFrame) -> DataFrame:
@@ -94,7 +91,7 @@ def valid_mutations(mutations: DataFrame, families: DataFrame, dedupe: bool = Tr
 def _limits(families: DataFrame) -> tuple[DataFrame, int]:
     limits = families.groupBy("table_name", "family").agg(F.max("max_versions").alias("max_versions"))
     top = limits.agg(F.max("max_versions")).first()[0]
-    return broadcast_if_small(limits), int(top or 0)
+    return limits, int(top or 0)
 
 
 def keep_newest(versions: DataFrame, families: DataFrame, version: str = "version") -> DataFrame:
@@ -280,22 +277,18 @@ def delete_family(cells: DataFrame, table: str, rows: Column, family: str) -> Da
 
 def final_families(families: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalog after applying `changes` in change_id order: 'modify' sets a
-    limit, 'add' declares a family, 'delete' removes it. Only the last change
-    of each family decides its final state; a modify of an undeclared family
-    leaves it undeclared."""
+    limit, 'add' declares a family, 'delete' removes it. The last add or delete
+    decides whether a family is declared, the last change its limit; changing an undeclared
+    family does nothing."""
+    declares = F.col("action").isin("add", "delete")
     last = changes.groupBy("table_name", "family").agg(
-        F.max_by(F.struct("action", "max_versions"), "change_id").alias("_c")
+        F.max_by("max_versions", "change_id").alias("_limit"),
+        F.max_by("action", F.when(declares, F.col("change_id"))).alias("_declares"),
+        F.lit(True).alias("_changed"),
     )
     merged = families.join(last, ["table_name", "family"], "full")
-    action = F.col("_c.action")
-    declared_before = F.col("max_versions").isNotNull()
-    keep = (
-        F.when(action.isNull(), declared_before)
-        .when(action == "delete", F.lit(False))
-        .when(action == "add", F.lit(True))
-        .otherwise(declared_before)
-    )
-    limit = F.when(action.isin("add", "modify"), F.col("_c.max_versions")).otherwise(F.col("max_versions"))
+    keep = F.when(F.col("_declares").isNull(), F.col("max_versions").isNotNull()).otherwise(F.col("_declares") == "add")
+    limit = F.when(F.col("_changed"), F.col("_limit")).otherwise(F.col("max_versions"))
     return merged.where(keep).select("table_name", "family", limit.cast("int").alias("max_versions"))
 
 
@@ -309,14 +302,14 @@ def alter_families(cells: DataFrame, families: DataFrame, changes: DataFrame) ->
     """Apply `changes` to the catalog and the cells: cells of deleted
     families go, then every cell is trimmed to its family's final limit."""
     new_families = final_families(families, changes)
-    kept = cells.join(broadcast_if_small(deleted_families(changes)), ["table_name", "family"], "left_anti")
+    kept = cells.join(deleted_families(changes), ["table_name", "family"], "left_anti")
     return enforce_limits(kept, new_families), new_families
 
 
 def enforce_limits(cells: DataFrame, families: DataFrame) -> DataFrame:
     """Drop cells of undeclared families and versions beyond each family's
     limit. Limits only trim: versions trimmed earlier are not in `cells`."""
-    limits = broadcast_if_small(families.select("table_name", "family", "max_versions"))
+    limits = families.select("table_name", "family", "max_versions")
     kept = cells.join(limits, ["table_name", "family"]).where(F.col("version") <= F.col("max_versions"))
     return kept.drop("max_versions")
 

@@ -4,8 +4,8 @@ The mapper turns one input row into any number of (key, value) pairs; the
 reducer turns a key and an iterable of values into one value. Both are plain
 Python functions and run unchanged inside Arrow-batched Python workers.
 
-With `combine=True` (the reducer must then be associative and commutative, as
-a sum is) the reducer also runs map-side, once per key and task, so the
+A `combiner`, if given, also runs map-side on the pairs of a task, any number of times
+for one key; its results must be values that the reducer can take in place of what it saw, so the
 shuffle carries about one row per key per task. The reduce side walks each
 key-sorted partition as a stream and hands the reducer a lazy iterator over
 the key's values, so no key's values are ever held in memory together.
@@ -39,7 +39,7 @@ def map_reduce(
     inputs: list[str],
     key_type: str = "string",
     value_type: str = "bigint",
-    combine: bool = True,
+    combiner: Reducer | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Apply `mapper(*row[inputs])` to each row, then `reducer(key, values)`
@@ -54,11 +54,11 @@ def map_reduce(
         for batch in batches:
             for row in zip(*[batch[c].tolist() for c in inputs]):
                 for k, v in mapper(*row):
-                    if not combine:
+                    if combiner is None:
                         keys.append(k)
                         values.append(v)
                     elif k in combined:
-                        combined[k] = reducer(k, (combined[k], v))
+                        combined[k] = combiner(k, (combined[k], v))
                     else:
                         combined[k] = v
             if len(keys) >= _BATCH:

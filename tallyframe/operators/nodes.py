@@ -41,27 +41,22 @@ def is_member(path: Column | str) -> Column:
     return path.rlike(MEMBER_PATH)
 
 
-def path_states(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """State of every path at the end of the log, one row per path ever named:
-
-    exists, data (payload of the latest create or set), created_zxid (latest
-    create, NULL if none), created_at, create_session, create_mode, last_zxid
-    (latest create or set), n_sets (sets after the latest create, or all sets
-    if there is none), owner_session (session of an EPHEMERAL latest create).
-    """
+def path_history(events: DataFrame) -> DataFrame:
+    """What the log says of every path it names: data (payload of the latest create or set), created_zxid
+    (latest create, NULL if none) with created_at, create_session and create_mode, last_zxid (latest create or
+    set), n_sets (sets after the latest create, or all sets if there is none) and deleted (the last event is a delete)."""
     # max_by is unaffected by re-delivered copies, so only the set count
     # needs distinct rows, and only of (path, zxid).
-    ev = events
     is_create = F.col("op") == "create"
     is_write = F.col("op").isin("create", "set")
-    per_path = ev.groupBy("path").agg(
+    per_path = events.groupBy("path").agg(
         F.max_by("op", "zxid").alias("last_op"),
         F.max(F.when(is_create, F.col("zxid"))).alias("created_zxid"),
         F.max_by(F.struct("mode", "session_id", "event_at"), F.when(is_create, F.col("zxid"))).alias("_c"),
         F.max_by(F.struct("zxid", "data"), F.when(is_write, F.col("zxid"))).alias("_w"),
     )
     sets_after = (
-        ev.where(F.col("op") == "set")
+        events.where(F.col("op") == "set")
         .select("path", "zxid")
         .distinct()
         .join(per_path.select("path", "created_zxid"), "path")
@@ -69,32 +64,54 @@ def path_states(events: DataFrame, sessions: DataFrame) -> DataFrame:
         .groupBy("path")
         .agg(F.count(F.lit(1)).alias("n_sets"))
     )
-    closes = sessions.select(F.col("session_id").alias("_sid"), F.col("closed_at").alias("_closed_at"))
-    states = (
-        per_path.join(sets_after, "path", "left")
-        .join(closes, F.col("_c.session_id") == F.col("_sid"), "left")
-    )
-    ephemeral = F.col("created_zxid").isNotNull() & is_ephemeral(F.col("_c.mode"))
-    session_ended = ephemeral & F.col("_closed_at").isNotNull()
-    return states.select(
+    return per_path.join(sets_after, "path", "left").select(
         "path",
-        ((F.col("last_op") != "delete") & ~session_ended).alias("exists"),
         F.col("_w.data").alias("data"),
         "created_zxid",
-        F.when(F.col("created_zxid").isNotNull(), F.col("_c.event_at")).alias("created_at"),
-        F.when(F.col("created_zxid").isNotNull(), F.col("_c.session_id")).alias("create_session"),
-        F.when(F.col("created_zxid").isNotNull(), F.col("_c.mode")).alias("create_mode"),
+        F.col("_c.event_at").alias("created_at"),
+        F.col("_c.session_id").alias("create_session"),
+        F.col("_c.mode").alias("create_mode"),
         F.col("_w.zxid").alias("last_zxid"),
         F.coalesce("n_sets", F.lit(0)).cast("long").alias("n_sets"),
-        F.when(ephemeral, F.col("_c.session_id")).alias("owner_session"),
+        (F.col("last_op") == "delete").alias("deleted"),
+    )
+
+
+def after_session_ends(history: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Replace `deleted` of a path history by `exists`, false also for ephemeral nodes whose session has ended, and add
+    owner_session (session of an EPHEMERAL latest create)."""
+    closes = sessions.select(F.col("session_id").alias("_sid"), F.col("closed_at").alias("_closed_at"))
+    joined = history.join(closes, F.col("create_session") == F.col("_sid"), "left")
+    ephemeral = F.col("created_zxid").isNotNull() & is_ephemeral("create_mode")
+    return joined.select(
+        *[c for c in history.columns if c != "deleted"],
+        (~F.col("deleted") & ~(ephemeral & F.col("_closed_at").isNotNull())).alias("exists"),
+        F.when(ephemeral, F.col("create_session")).alias("owner_session"),
     )
 
 
+def path_states(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """State of every path at the end of the log and after all session ends, one row per path ever named."""
+    return after_session_ends(path_history(events), sessions)
+
+
 def existing_paths(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Paths that exist at the end of the log, after every session end."""
     return path_states(events, sessions).where("exists").drop("exists")
 
 
+def older_nodes(events: DataFrame) -> DataFrame:
+    """(path, ended_at) of nodes that a set finds although no event created them: they are older than the log.
+    They end with the first later delete, or not at all (NULL)."""
+    ev = events.select("path", "zxid", "op", "event_at").distinct()
+    ev = running(ev, ["path"], [F.col("zxid").asc()], {"_prev_op": ("last", F.col("op"))})
+    absent = F.coalesce(F.col("_prev_op"), F.lit("delete")) == "delete"
+    found = ev.where((F.col("op") == "delete") | ((F.col("op") == "set") & absent)).drop("_prev_op")
+    delete_mark = F.when(F.col("op") == "delete", F.struct("zxid", "event_at"))
+    ended = running(found, ["path"], [F.col("zxid").desc()], {"_next_delete": ("min", delete_mark)})
+    return ended.where(F.col("op") == "set").select("path", F.col("_next_delete.event_at").alias("ended_at"))
+
+
 def create_lifetimes(events: DataFrame, sessions: DataFrame, paths: Column | None = None) -> DataFrame:
     """One row per create event (optionally of the paths `paths` selects):
     path, zxid, session_id, mode, created_at, deleted_at (event time of the

@@ -423,16 +423,14 @@ WHERE table_name = 'web:page_meta' AND family <> 'raw'
 """
 
 CELL_ALTER_FAMILY_SQL = f"""
-WITH last AS (SELECT table_name, family, arg_max(action, change_id) AS action,
-                     arg_max(max_versions, change_id) AS mv
-              FROM family_changes GROUP BY ALL),
-fam AS (SELECT coalesce(f.table_name, l.table_name) AS table_name, coalesce(f.family, l.family) AS family,
-               CASE WHEN l.action IS NULL THEN f.max_versions
-                    WHEN l.action = 'delete' THEN NULL
-                    WHEN l.action = 'add' THEN l.mv
-                    WHEN f.max_versions IS NOT NULL THEN l.mv END AS max_versions
-        FROM (SELECT table_name, family, max(max_versions) AS max_versions FROM column_families GROUP BY ALL) f
-        FULL JOIN last l USING (table_name, family))
+WITH RECURSIVE steps AS (SELECT *, row_number() OVER (PARTITION BY table_name, family ORDER BY change_id) AS k FROM family_changes),
+walk AS (SELECT table_name, family, 0::BIGINT AS k, max(max_versions) AS mv
+         FROM (SELECT table_name, family, max_versions FROM column_families
+               UNION ALL SELECT table_name, family, NULL FROM family_changes) GROUP BY ALL
+         UNION ALL
+         SELECT w.table_name, w.family, s.k, CASE WHEN s.action = 'add' OR (s.action = 'modify' AND w.mv IS NOT NULL) THEN s.max_versions END
+         FROM walk w JOIN steps s ON w.table_name = s.table_name AND w.family = s.family AND s.k = w.k + 1),
+fam AS (SELECT table_name, family, arg_max_null(mv, k) AS max_versions FROM walk GROUP BY ALL)
 SELECT c.table_name, c.row_key, c.family, c.qualifier, c.ts, c.value
 FROM ({CELL_STATE_SQL}) c JOIN fam ON c.table_name = fam.table_name AND c.family = fam.family
 WHERE fam.max_versions IS NOT NULL AND c.version <= fam.max_versions

@@ -33,7 +33,7 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def znode_tree_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path that exists at the end, with its payload, creating and last
     write transactions, sets since its creation and ephemeral owner: the log
-    is folded chunk by chunk into a stored snapshot, which is then read."""
+    is folded into a stored snapshot, which is then read."""
     store = NodeSnapshotStore(spark, new_output_dir(spark, "node_snapshot"))
     store.apply_log(_events(spark, data_dir))
     return store.current(_sessions(spark, data_dir)).select(
@@ -88,9 +88,11 @@ def lock_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     (it exists and no existing sibling has a smaller n) and when it released it.
     A waiter acquires at the later of its creation and the ends of all smaller
     siblings; never if a smaller sibling never ends or it ends first."""
-    waiters = N.create_lifetimes(
-        _events(spark, data_dir), _sessions(spark, data_dir), F.col("path").rlike(r"^/locks/[^/]+/seq-[0-9]+$")
-    )
+    is_waiter = F.col("path").rlike(r"^/locks/[^/]+/seq-[0-9]+$")
+    events = _events(spark, data_dir).where(is_waiter)
+    waiters = N.create_lifetimes(events, _sessions(spark, data_dir))
+    # Waiters older than the log are not reported, but hold back later ones.
+    waiters = waiters.select("path", "zxid", "created_at", "ended_at").unionByName(N.older_nodes(events), allowMissingColumns=True)
     seq = F.regexp_extract("path", r"seq-([0-9]+)$", 1).cast("decimal(38,0)")
     ranked = waiters.withColumn("resource", parent_path("path")).withColumn("_n", seq)
     # Ends of all smaller siblings: a running scan over the lock's waiters,
@@ -108,7 +110,7 @@ def lock_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     acquired = F.when(
         (F.col("_prev_open") == 0) & (F.col("ended_at").isNull() | (F.col("ended_at") >= candidate)), candidate
     )
-    out = with_prev.withColumn("acquired_at", acquired)
+    out = with_prev.where(F.col("created_at").isNotNull()).withColumn("acquired_at", acquired)
     return out.select(
         "resource",
         "path",
@@ -355,7 +357,11 @@ WITH {_LIFETIMES},
 w AS (SELECT regexp_replace(path, '/[^/]*$', '') AS resource, path, created_at,
              least(del_at, close_at) AS end_at,
              regexp_extract(path, 'seq-([0-9]+)$', 1)::HUGEINT AS n
-      FROM lt WHERE regexp_matches(path, '^/locks/[^/]+/seq-[0-9]+$')),
+      FROM (SELECT path, created_at, del_at, close_at FROM lt
+            UNION ALL  -- nodes older than the log, first seen by a set
+            SELECT e.path, NULL, (SELECT min_by(d.event_at, d.zxid) FROM e d WHERE d.path = e.path AND d.op = 'delete' AND d.zxid > e.zxid), NULL
+            FROM e WHERE op = 'set' AND coalesce((SELECT max_by(p.op, p.zxid) FROM e p WHERE p.path = e.path AND p.zxid < e.zxid), 'delete') = 'delete')
+      WHERE regexp_matches(path, '^/locks/[^/]+/seq-[0-9]+$')),
 a AS (SELECT w.*,
              (SELECT count(*) FROM w b WHERE b.resource = w.resource AND b.n < w.n AND b.end_at IS NULL) AS open_before,
              greatest(w.created_at, coalesce((SELECT max(b.end_at) FROM w b
@@ -363,7 +369,7 @@ a AS (SELECT w.*,
       FROM w),
 h AS (SELECT *, CASE WHEN open_before = 0 AND (end_at IS NULL OR end_at >= cand) THEN cand END AS acquired_at FROM a)
 SELECT resource, path, created_at, acquired_at, CASE WHEN acquired_at IS NOT NULL THEN end_at END AS released_at
-FROM h
+FROM h WHERE created_at IS NOT NULL
 """
 
 SESSION_EPHEMERAL_CLEANUP_SQL = f"""
@@ -510,28 +516,25 @@ def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_flaps(spark: SparkSession, data_dir: str, window_s: int = 300) -> DataFrame:
     """Per member host (the member name without its 10-digit sequence counter): joins,
     departures by delete and by session end, and flaps, joins that come within
-    `window_s` seconds after the host's previous membership ended."""
-    history = member_history(spark, data_dir).withColumn(
-        "host", F.regexp_replace(base_name("path"), "[0-9]{10}$", "")
-    )
-    ordered = running(
-        history, ["host"], [F.col("joined_at").asc(), F.col("path").asc()], {"_prev_left": ("last", F.col("left_at"))}
-    )
-    gap_s = (F.unix_micros("joined_at") - F.unix_micros("_prev_left")) / 1_000_000.0
-    flap = F.col("_prev_left").isNotNull() & (gap_s >= 0) & (gap_s <= window_s)
-    return ordered.groupBy("host").agg(
-        F.count(F.lit(1)).cast("long").alias("n_joins"),
+    `window_s` seconds after the host's latest departure before them."""
+    history = member_history(spark, data_dir).withColumn("host", F.regexp_replace(base_name("path"), "[0-9]{10}$", ""))
+    joins = history.select("host", F.col("joined_at").alias("at"), F.lit(1).alias("is_join"), "path", F.lit(None).cast("string").alias("left_by"))
+    leaves = history.where("left_at is not null").select("host", F.col("left_at").alias("at"), F.lit(0).alias("is_join"), "path", "left_by")
+    last_leave = {"_left": ("max", F.when(F.col("is_join") == 0, F.col("at")))}
+    steps = running(joins.union(leaves), ["host"], [F.col("at").asc(), F.col("is_join").asc(), F.col("path").asc()], last_leave)
+    soon = F.unix_micros("at") - F.unix_micros("_left") <= window_s * 1_000_000
+    return steps.groupBy("host").agg(
+        F.sum("is_join").cast("long").alias("n_joins"),
         F.count(F.when(F.col("left_by") == "delete", 1)).cast("long").alias("n_deletes"),
         F.count(F.when(F.col("left_by") == "session_end", 1)).cast("long").alias("n_session_ends"),
-        F.count(F.when(flap, 1)).cast("long").alias("n_flaps"),
+        F.count(F.when((F.col("is_join") == 1) & soon, 1)).cast("long").alias("n_flaps"),
     )
 
 
 MEMBER_FLAPS_SQL = f"""
 WITH h AS (SELECT *, regexp_replace(regexp_extract(path, '[^/]*$'), '[0-9]{{10}}$', '') AS host
            FROM ({MEMBER_HISTORY_SQL})),
-p AS (SELECT *, last_value(left_at IGNORE NULLS) OVER (PARTITION BY host ORDER BY joined_at, path
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_left FROM h)
+p AS (SELECT *, (SELECT max(b.left_at) FROM h b WHERE b.host = h.host AND b.left_at <= h.joined_at) AS prev_left FROM h)
 SELECT host, count(*)::BIGINT AS n_joins,
        count(*) FILTER (WHERE left_by = 'delete')::BIGINT AS n_deletes,
        count(*) FILTER (WHERE left_by = 'session_end')::BIGINT AS n_session_ends,

@@ -100,7 +100,7 @@ def map_reduce_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count run as the user's mapper and reducer, unchanged, with the
     reducer doubling as a map-side combiner."""
     lines = distinct_lines(_lines(spark, data_dir))
-    pairs = map_reduce(lines, word_mapper, sum_reducer, ["line_offset", "line"])
+    pairs = map_reduce(lines, word_mapper, sum_reducer, ["line_offset", "line"], combiner=sum_reducer)
     return pairs.select(F.col("key").alias("word"), F.col("value").alias("cnt"))
 
 

@@ -5,11 +5,12 @@ Layout under a root folder (on storage every executor can reach):
     <root>/families/table_name=<t>/         family, max_versions of table t
     <root>/cells/table_name=<t>/            cell versions of t, sorted by row key
     <root>/_log/batch=<id>/                 valid mutations of one batch
-    <root>/_base/v=<id>/                    all batches up to <id>, compacted
+    <root>/_base/v=<id>/                    the loaded cells and all batches up to <id>, compacted
+    <root>/_bases/                          the ids of finished bases
     <root>/_quarantine/batch=<id>/          rejected mutations of one batch
 
 Merging a batch writes only that batch (log-structured: cost grows with the
-batch, not the table). The visible cells are derived on read from the base
+batch, not the table). The visible cells are derived on read from the loaded cells or the base
 and the batches after it; `compact_log` folds them into a new base. Parquet
 folders are never rewritten while being read; superseded folders are left
 for the operator to expire.
@@ -21,6 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import cells as C
+from tallyframe.sources.folders import read_if_present
+
+_CELLS = "table_name string, row_key string, family string, qualifier string, ts bigint, value string, version int"
+_LOG = "mutation_id bigint, table_name string, row_key string, family string, qualifier string, ts bigint, kind string, value string"
+_LOG_COLUMNS = ["mutation_id", "table_name", "row_key", "family", "qualifier", "ts", "kind", "value"]
 
 
 class CellStore:
@@ -28,33 +34,8 @@ class CellStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- file-system helpers -------------------------------------------------
-    def _path(self, p: str):
-        jvm = self.spark.sparkContext._jvm
-        return jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self, p: str):
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return self._path(p).getFileSystem(conf)
-
-    def exists(self, p: str) -> bool:
-        return bool(self._fs(p).exists(self._path(p)))
-
-    def _complete_versions(self, folder: str) -> list[int]:
-        if not self.exists(folder):
-            return []
-        found = []
-        for status in self._fs(folder).listStatus(self._path(folder)):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit() and self.exists(f"{folder}/{name}/_SUCCESS"):
-                found.append(int(name[2:]))
-        return sorted(found)
-
     def stored_tables(self) -> set[str]:
-        if not self.exists(f"{self.root}/families"):
-            return set()
-        found = self.spark.read.parquet(f"{self.root}/families").select("table_name").distinct()
-        return {r[0] for r in found.collect()}
+        return {r[0] for r in self.read_families().select("table_name").distinct().collect()}
 
     # -- bulk load -------------------------------------------------------------
     def create_tables(self, families: DataFrame, cells: DataFrame) -> None:
@@ -83,35 +64,24 @@ class CellStore:
         )
 
     def read_families(self) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.root}/families")
-        return df.select("table_name", "family", F.col("max_versions").cast("int"))
+        return read_if_present(self.spark, f"{self.root}/families", "table_name string, family string, max_versions int")
 
     def read_cells(self) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.root}/cells")
-        return df.select("table_name", *[c for c in df.columns if c != "table_name"])
+        return read_if_present(self.spark, f"{self.root}/cells", _CELLS)
 
     # -- incremental merge -------------------------------------------------------
-    _LOG_COLUMNS = ["mutation_id", "table_name", "row_key", "family", "qualifier", "ts", "kind", "value"]
-
-    def read_log(self) -> DataFrame | None:
-        """The stored mutation log: the newest compacted base plus every batch
-        written after it."""
-        parts = []
-        covered = -1
-        bases = self._complete_versions(f"{self.root}/_base")
-        if bases:
-            base = f"{self.root}/_base/v={bases[-1]}"
-            parts.append(self.spark.read.parquet(base).select(*self._LOG_COLUMNS))
-            covered = bases[-1]
-        if self.exists(f"{self.root}/_log"):
-            batches = self.spark.read.parquet(f"{self.root}/_log")
-            parts.append(batches.where(F.col("batch") > covered).select(*self._LOG_COLUMNS))
-        if not parts:
-            return None
-        log = parts[0]
-        for p in parts[1:]:
-            log = log.unionByName(p)
-        return log
+    def read_log(self) -> DataFrame:
+        """Everything the tables were built from: the loaded cells, as Puts older than any mutation, the newest
+        compacted base and every batch written after it."""
+        loaded = self.read_cells().select(
+            F.lit(-1).cast("bigint").alias("mutation_id"), "table_name", "row_key", "family", "qualifier", "ts", F.lit("Put").alias("kind"), "value"
+        )
+        covered = read_if_present(self.spark, f"{self.root}/_bases", "last bigint").agg(F.max("last")).first()[0]
+        batches = read_if_present(self.spark, f"{self.root}/_log", f"{_LOG}, batch bigint")
+        if covered is None:
+            return loaded.unionByName(batches.drop("batch"))
+        base = read_if_present(self.spark, f"{self.root}/_base/v={covered}", _LOG)
+        return base.unionByName(batches.where(F.col("batch") > covered).drop("batch"))
 
     def merge(self, mutations: DataFrame, families: DataFrame, batch_id: int) -> None:
         """Append one batch of mutations to the stored table.
@@ -125,7 +95,7 @@ class CellStore:
         C.rejected_mutations(mutations, families).write.mode("overwrite").parquet(
             f"{self.root}/_quarantine/batch={batch_id}"
         )
-        fresh = C.valid_mutations(mutations, families, dedupe=False).select(*self._LOG_COLUMNS)
+        fresh = C.valid_mutations(mutations, families, dedupe=False).select(*_LOG_COLUMNS)
         # Stored as they come: the visible cells are built with steps that
         # ignore repeats and order, so compaction can wait for compact_log.
         fresh.write.mode("overwrite").parquet(f"{self.root}/_log/batch={batch_id}")
@@ -133,22 +103,15 @@ class CellStore:
     def compact_log(self) -> None:
         """Fold the base and all batches into a new base version named by the
         last batch it covers; later reads skip the covered batch folders."""
-        if not self.exists(f"{self.root}/_log"):
-            return
-        last = self.spark.read.parquet(f"{self.root}/_log").agg(F.max("batch")).first()[0]
+        last = read_if_present(self.spark, f"{self.root}/_log", f"{_LOG}, batch bigint").agg(F.max("batch")).first()[0]
         if last is None:
             return  # only empty batches so far
-        log = self.read_log()
-        C.compact(log).write.mode("overwrite").parquet(f"{self.root}/_base/v={last}")
+        C.compact(self.read_log()).write.mode("overwrite").parquet(f"{self.root}/_base/v={last}")
+        self.spark.createDataFrame([(last,)], "last bigint").coalesce(1).write.mode("append").parquet(f"{self.root}/_bases")
 
     def current_cells(self, families: DataFrame) -> DataFrame:
-        """The visible cell table: the stored log's cells after deletes and limits."""
-        log = self.read_log()
-        if log is None:
-            empty = self.spark.createDataFrame([], "table_name string, row_key string, family string, "
-                                               "qualifier string, ts bigint, value string, version int")
-            return empty
-        return C.cells_from_valid(log, families)
+        """The visible cells: what was loaded and merged, after deletes and limits."""
+        return C.cells_from_valid(self.read_log(), families)
 
     def read_quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/_quarantine")

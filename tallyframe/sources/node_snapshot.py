@@ -1,16 +1,10 @@
-"""A stored snapshot of the node tree, maintained from the change log.
+"""A stored snapshot of the node tree, kept up to date from the change log.
 
-The snapshot holds one row per existing path: data, created_zxid,
-created_at, create_session, create_mode, last_zxid, n_sets. The log is folded
-in zxid-ordered chunks; each chunk is summarised per path (an aggregate that
-Spark combines map-side) and merged with the stored state by a full outer
-join on path: changed paths are upserted, and deleted paths move out of the
-snapshot (partition exists=true) into a tombstone partition (exists=false),
-which keeps the history a later set needs when it revives the path. Every
-merge is written as a new version `v=<k>` named by the chunk's upper zxid,
-and a run resumes after the last complete version, so a stop never applies a
-chunk twice or skips one. Nodes of ended sessions are removed when the
-snapshot is read, against the current session table.
+Every version holds the state of each path ever named, deleted ones too, and the zxids it
+covers. Events may arrive long after later ones, so a run looks for zxids that no version covers,
+whatever their order, and computes the paths they name anew from the log. A version counts once it is
+listed among the finished ones; a run that stops before that is simply repeated. Nodes of ended sessions are removed
+when the snapshot is read, against the current session table.
 """
 
 from __future__ import annotations
@@ -19,66 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import nodes as N
+from tallyframe.sources.folders import read_if_present
 
-SNAPSHOT_COLS = ["path", "data", "created_zxid", "created_at", "create_session", "create_mode", "last_zxid", "n_sets"]
-
-
-def chunk_summary(events: DataFrame) -> DataFrame:
-    """Per path of one chunk: its last op, latest create, latest write, and
-    the sets after the latest create (all of the chunk's sets if none)."""
-    is_create = F.col("op") == "create"
-    is_write = F.col("op").isin("create", "set")
-    per_path = events.groupBy("path").agg(
-        F.max_by("op", "zxid").alias("c_last_op"),
-        F.max(F.when(is_create, F.col("zxid"))).alias("c_created_zxid"),
-        F.max_by(F.struct("mode", "session_id", "event_at"), F.when(is_create, F.col("zxid"))).alias("c_create"),
-        F.max_by(F.struct("zxid", "data"), F.when(is_write, F.col("zxid"))).alias("c_write"),
-    )
-    sets = (
-        events.where(F.col("op") == "set")
-        .select("path", "zxid")
-        .distinct()
-        .join(per_path.select("path", "c_created_zxid"), "path")
-        .where(F.col("c_created_zxid").isNull() | (F.col("zxid") > F.col("c_created_zxid")))
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("c_sets"))
-    )
-    return per_path.join(sets, "path", "left").withColumn("c_sets", F.coalesce("c_sets", F.lit(0)))
-
-
-def merge_chunk(snapshot: DataFrame | None, chunk: DataFrame) -> DataFrame:
-    """The snapshot after a chunk whose zxids all follow the snapshot's."""
-    summary = chunk_summary(chunk)
-    if snapshot is None:
-        empty = summary.sparkSession.createDataFrame(
-            [], "path string, data string, created_zxid bigint, created_at timestamp, create_session bigint, "
-                "create_mode string, last_zxid bigint, n_sets bigint, exists boolean"
-        )
-        snapshot = empty
-    joined = snapshot.join(summary, "path", "full")
-    touched = F.col("c_last_op").isNotNull()
-    new_create = F.col("c_created_zxid").isNotNull()
-    has_write = F.col("c_write.zxid").isNotNull()
-
-    def pick(chunk_value, stored, when=new_create):
-        return F.when(touched & when, chunk_value).when(touched, stored).otherwise(stored)
-
-    merged = joined.select(
-        "path",
-        pick(F.col("c_write.data"), F.col("data"), has_write).alias("data"),
-        pick(F.col("c_created_zxid"), F.col("created_zxid")).alias("created_zxid"),
-        pick(F.col("c_create.event_at"), F.col("created_at")).alias("created_at"),
-        pick(F.col("c_create.session_id"), F.col("create_session")).alias("create_session"),
-        pick(F.col("c_create.mode"), F.col("create_mode")).alias("create_mode"),
-        pick(F.col("c_write.zxid"), F.col("last_zxid"), has_write).alias("last_zxid"),
-        F.when(touched & new_create, F.col("c_sets"))
-        .when(touched, F.coalesce(F.col("n_sets"), F.lit(0)) + F.col("c_sets"))
-        .otherwise(F.col("n_sets"))
-        .cast("long")
-        .alias("n_sets"),
-        F.when(touched, F.col("c_last_op") != "delete").otherwise(F.col("exists")).alias("exists"),
-    )
-    return merged
+STATE = (
+    "path string, data string, created_zxid bigint, created_at timestamp, create_session bigint, "
+    "create_mode string, last_zxid bigint, n_sets bigint, deleted boolean"
+)
 
 
 class NodeSnapshotStore:
@@ -86,64 +26,27 @@ class NodeSnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _jpath(self, p: str):
-        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _versions(self) -> list[int]:
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        base = self._jpath(self.root)
-        fs = base.getFileSystem(conf)
-        if not fs.exists(base):
-            return []
-        found = []
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(self._jpath(f"{self.root}/{name}/_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def committed_zxid(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+    def version(self) -> int:
+        """The newest finished version, 0 before the first."""
+        return read_if_present(self.spark, f"{self.root}/finished", "version int").agg(F.max("version")).first()[0] or 0
 
-    def read(self) -> DataFrame | None:
-        """The stored state of the newest version: snapshot rows and tombstones."""
-        top = self.committed_zxid()
-        if top is None:
-            return None
-        state = self.spark.read.parquet(f"{self.root}/v={top}")
-        return state.select(*SNAPSHOT_COLS, F.col("exists").cast("boolean"))
+    def read(self) -> DataFrame:
+        """The state of every path in the newest version."""
+        return read_if_present(self.spark, f"{self.root}/v={self.version()}/state", STATE)
 
-    def apply_log(self, events: DataFrame, n_chunks: int = 4) -> None:
-        """Fold the part of `events` beyond the committed zxid into the
-        snapshot, in `n_chunks` zxid ranges, committing after each."""
-        done = self.committed_zxid()
-        pending = events if done is None else events.where(F.col("zxid") > F.lit(done))
-        top = pending.agg(F.max("zxid")).first()[0]
-        if top is None:
+    def apply_log(self, events: DataFrame) -> None:
+        """Bring the snapshot up to date with `events`, the whole log as it has arrived."""
+        done = self.version()
+        covered = read_if_present(self.spark, f"{self.root}/v={done}/covered", "zxid bigint")
+        touched = events.join(covered, "zxid", "left_anti").select("path").distinct()
+        if touched.isEmpty():
             return
-        probabilities = [i / n_chunks for i in range(1, n_chunks)]
-        quantiles = pending.approxQuantile("zxid", probabilities, 0.001) if probabilities else []
-        cuts = sorted(set(int(c) for c in quantiles))
-        bounds = [c for c in cuts if c < top] + [int(top)]
-        low = done
-        for high in bounds:
-            chunk = pending.where(F.col("zxid") <= F.lit(high))
-            if low is not None:
-                chunk = chunk.where(F.col("zxid") > F.lit(low))
-            merged = merge_chunk(self.read(), chunk)
-            merged.write.mode("overwrite").partitionBy("exists").parquet(f"{self.root}/v={high}")
-            low = high
+        kept = self.read().join(touched, "path", "left_anti")
+        version = f"{self.root}/v={done + 1}"
+        kept.unionByName(N.path_history(events.join(touched, "path", "left_semi"))).write.mode("overwrite").parquet(f"{version}/state")
+        events.select("zxid").distinct().write.mode("overwrite").parquet(f"{version}/covered")
+        self.spark.createDataFrame([(done + 1,)], "version int").coalesce(1).write.mode("append").parquet(f"{self.root}/finished")
 
     def current(self, sessions: DataFrame) -> DataFrame:
-        """Existing paths now: nodes of EPHEMERAL creates whose session has
-        closed are left out. Adds owner_session."""
-        state = self.read()
-        if state is None:
-            raise ValueError("the snapshot is empty")
-        snap = state.where("exists")
-        closes = sessions.select(F.col("session_id").alias("_sid"), F.col("closed_at").alias("_closed_at"))
-        joined = snap.join(closes, F.col("create_session") == F.col("_sid"), "left")
-        ephemeral = F.col("created_zxid").isNotNull() & N.is_ephemeral("create_mode")
-        live = joined.where(~(ephemeral & F.col("_closed_at").isNotNull()))
-        return live.select(*SNAPSHOT_COLS, F.when(ephemeral, F.col("create_session")).alias("owner_session"))
+        """Existing paths now, with owner_session: nodes of EPHEMERAL creates whose session has closed are left out."""
+        return N.after_session_ends(self.read(), sessions).where("exists").drop("exists")

@@ -73,14 +73,14 @@ def write_sorted_key_values(
 ) -> None:
     """Write `key<TAB>value` lines sorted by key in byte order.
 
-    The sort is a parallel range-partitioned sort; with `n_files` = 1 its
-    ordered partitions are concatenated by one writer into a single file, which
-    is what a single sorted output file requires.
+    A single file is sorted by the task that writes it, after all rows have reached it; more
+    files hold consecutive key ranges.
     """
-    ordered = df.orderBy(F.col(key).asc())
-    lines = ordered.select(key_value_line(key, value).alias("value"))
     if n_files == 1:
-        lines = lines.coalesce(1)
+        ordered = df.repartition(1).sortWithinPartitions(F.col(key).asc())
+    else:
+        ordered = df.repartitionByRange(n_files, F.col(key).asc()).sortWithinPartitions(F.col(key).asc())
+    lines = ordered.select(key_value_line(key, value).alias("value"))
     lines.write.mode(mode).text(path)
 
 

@@ -2,15 +2,9 @@
 
 Events arrive out of zxid order (some hours late) and some are re-delivered.
 
-Change feed. Creates and sets always take effect; a delete takes effect only
-if the path existed just before it in zxid order, so a late event can change
-the decision on a later delete. Each path's recent events are kept in state
-(`applyInPandasWithState`), every decision is recomputed when the path gets
-new events, and a row is appended whenever a decision is new or changes, with
-a per-zxid revision. The feed table therefore reads as "latest revision per
-zxid, where the change is not NULL", and that equals the zxid-ordered batch
-feed. Events older than the event-time watermark are folded into a one-event
-summary, which bounds the state per path.
+Change feed. Whether a delete takes effect depends on the event before it in zxid order, which may
+arrive at any later time. The stream therefore only appends events to a stored table, without state,
+and the feed is decided when it is read; a path with a long history is then split over many tasks.
 
 Live members. The end state of a member path is an order-free aggregate
 (max_by over zxid), so a streaming aggregation in update mode upserts it per
@@ -20,118 +14,33 @@ read, against the current session table.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyframe.functions.paths import base_name
 from tallyframe.operators import nodes as N
-from tallyframe.session import new_output_dir, ship_package
+from tallyframe.session import new_output_dir
 from tallyframe.sources.tables import ZNODE_EVENTS, load
 from tallyframe.streaming.common import UpsertLog, read_stream, run_until_done, table_glob
 
-FEED_SCHEMA = "zxid long, path string, change string, data string, event_at timestamp, revision long"
-FEED_STATE = "events string, final_zxid long, final_op string, revision long"
-_UNSEEN = "?"
-
-
-def _feed_updates(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    path = key[0]
-    if state.exists:
-        raw, final_zxid, final_op, revision = state.get
-        pending = {int(z): v for z, v in json.loads(raw).items()}
-    else:
-        pending, final_zxid, final_op, revision = {}, None, None, 0
-    for batch in batches:
-        for zxid, op, data, at in zip(batch["zxid"], batch["op"], batch["data"], batch["event_at"]):
-            zxid = int(zxid)
-            if (final_zxid is not None and zxid <= final_zxid) or zxid in pending:
-                continue  # a re-delivery, or already folded into the summary
-            at_us = int(pd.Timestamp(at).value // 1000)
-            pending[zxid] = [op, None if pd.isna(data) else data, at_us, _UNSEEN]
-
-    out = []
-    prev = final_op
-    for zxid in sorted(pending):
-        op, data, at_us, said = pending[zxid]
-        if op == "create":
-            change = "created"
-        elif op == "set":
-            change = "changed"
-        else:
-            change = "deleted" if prev in ("create", "set") else None
-        if change != said and not (said == _UNSEEN and change is None):
-            revision += 1
-            payload = data if change in ("created", "changed") else None
-            out.append((zxid, path, change, payload, pd.Timestamp(at_us * 1000), revision))
-        pending[zxid][3] = change
-        prev = op
-
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    for zxid in sorted(pending):
-        if pending[zxid][2] >= watermark_us:
-            break
-        final_zxid, final_op = zxid, pending.pop(zxid)[0]
-
-    state.update((json.dumps({str(z): v for z, v in pending.items()}), final_zxid, final_op, revision))
-    yield pd.DataFrame(out, columns=["zxid", "path", "change", "data", "event_at", "revision"])
+FEED_COLUMNS = ["zxid", "path", "op", "data", "event_at"]
 
 
 def start_change_feed(
-    spark: SparkSession,
-    source: str,
-    feed_dir: str,
-    checkpoint: str,
-    lateness: str = "1 day",
-    max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
+    spark: SparkSession, source: str, feed_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Append decisions on every event to a Parquet feed table (exactly once,
-    through the file sink's commit log).
-
-    `state_partitions` (default: twice the cores) fixes how many state
-    partitions, and so Python tasks, the query uses; it is recorded in the
-    checkpoint at the first start and kept on restarts.
-    """
-    ship_package(spark)
-    events = read_stream(spark, source, ZNODE_EVENTS, max_files_per_trigger).select(
-        "zxid", "path", "op", "data", "event_at"
-    )
-    feed = (
-        events.withWatermark("event_at", lateness)
-        .groupBy("path")
-        .applyInPandasWithState(_feed_updates, FEED_SCHEMA, FEED_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    writer = (
-        feed.writeStream.format("parquet")
-        .option("path", feed_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    # A query copies the session's settings when it starts, so the count is
-    # set only around start() and the caller's session is left as it was.
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or 2 * spark.sparkContext.defaultParallelism))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
+    """Append events to the feed's table exactly once, through the file sink's commit log."""
+    events = read_stream(spark, source, ZNODE_EVENTS, max_files_per_trigger).select(*FEED_COLUMNS)
+    writer = events.writeStream.format("parquet").option("path", feed_dir).option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").trigger(availableNow=True).start()
 
 
 def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The feed as it stands: the latest decision per zxid, effective ones only."""
-    log = spark.read.parquet(feed_dir)
-    latest = log.groupBy("zxid").agg(F.max_by(F.struct("path", "change", "data", "event_at"), "revision").alias("_r"))
-    return latest.where(F.col("_r.change").isNotNull()).select(
-        "zxid", "_r.path", "_r.change", "_r.data", "_r.event_at"
-    )
+    """The effective changes of all events that have arrived, however late."""
+    schema = T.StructType([ZNODE_EVENTS[c] for c in FEED_COLUMNS])
+    return N.change_feed(spark.read.schema(schema).parquet(feed_dir))
 
 
 def znode_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,9 @@ from tallyframe.plans.words import run_word_count_job, sum_reducer, word_mapper
 from tallyframe.sources import text as X
 from tallyframe.sources.files import from_collection, list_files, usage_by_directory
 
-TEXT_TXT = "hello world\nhello hadoop\nhello spark\nhello flink"
+TEXT_TXT = "hello world\nhello garnet\nhello spark\nhello flink"
 WORD_TXT = "hello tom\nandy joy\nhello rose\nhello joy\nmark andy\nhello tom\nandy rose\nhello joy"
-GOLDEN = b"flink\t1\nhadoop\t1\nhello\t4\nspark\t1\nworld\t1\n"
+GOLDEN = b"flink\t1\ngarnet\t1\nhello\t4\nspark\t1\nworld\t1\n"
 
 
 @pytest.fixture
@@ -87,8 +87,10 @@ def test_map_reduce_matches_word_count(spark):
     got = {r.key: r.value for r in map_reduce(lines, word_mapper, sum_reducer, ["line_offset", "line"]).collect()}
     want = {r.word: r.cnt for r in word_counts(lines).collect()}
     assert got == want
-    plain = map_reduce(lines, word_mapper, sum_reducer, ["line_offset", "line"], combine=False)
+    plain = map_reduce(lines, word_mapper, sum_reducer, ["line_offset", "line"], combiner=sum_reducer)
     assert {r.key: r.value for r in plain.collect()} == want
+    count = map_reduce(lines, word_mapper, lambda key, values: sum(1 for _ in values), ["line_offset", "line"])
+    assert {r.key: r.value for r in count.collect()} == want
 
 
 def test_offsets_and_whole_files(spark, tree, tmp):

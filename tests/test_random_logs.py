@@ -7,6 +7,7 @@ import tempfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyframe.operators import cells as C
 from tallyframe.operators import nodes as N
@@ -72,7 +73,8 @@ def test_node_snapshot_chunks_match_one_pass(spark, log, n_chunks):
     want = bag(N.existing_paths(events, sessions).select(*cols).collect())
     store = NodeSnapshotStore(spark, tempfile.mkdtemp(prefix="tallyframe-snap-"))
     if rows:
-        store.apply_log(events, n_chunks=n_chunks)
+        store.apply_log(events.where(F.col("zxid") % (n_chunks + 1) > 0))  # the rest arrives late
+        store.apply_log(events)
         got = bag(store.current(sessions).select(*cols).collect())
     else:
         got = bag([])
@@ -121,7 +123,7 @@ def test_change_feed_stream_matches_batch(spark, log, delays, redeliver):
         spark.createDataFrame(arrival[i:i + step], ZNODE_EVENTS).coalesce(1).write.parquet(f"{src}/part-{i:04d}")
     feed, ck = f"{tmp}/feed", f"{tmp}/ck"
     run_until_done(
-        lambda: node_stream.start_change_feed(spark, f"{src}/*", feed, ck, lateness="1 hour", max_files_per_trigger=1)
+        lambda: node_stream.start_change_feed(spark, f"{src}/*", feed, ck, max_files_per_trigger=1)
     )
     got = bag(node_stream.read_feed(spark, feed).collect())
     want = bag(N.change_feed(spark.createDataFrame(rows, ZNODE_EVENTS)).collect())

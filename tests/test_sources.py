@@ -1,22 +1,20 @@
-"""Source helpers: scan spreading, text round trips, table globs."""
+"""Source helpers: sorted files, text round trips, table globs."""
 
 import os
 import tempfile
 
 from tallyframe.sources import text as X
-from tallyframe.sources.tables import LARGE_TABLES, load, spread
 from tallyframe.streaming.common import table_glob
 
 
-def test_single_split_scan_is_spread(spark, sf_small):
-    raw = spark.read.parquet(f"{sf_small}/cell_mutations.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        assert spread(raw).rdd.getNumPartitions() == cores
-    assert "cell_mutations" in LARGE_TABLES
-    assert load(spark, sf_small, "cell_mutations").count() == raw.count()
-    many = raw.repartition(cores * 2)
-    assert spread(many) is many
+def test_single_file_is_sorted_whatever_the_partitions(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="tallyframe-src-"), "kv")
+    df = spark.range(5000).selectExpr("cast(id * 7919 % 5000 as string) word", "id cnt").repartition(13)
+    X.write_sorted_key_values(df, "word", "cnt", out)
+    (part,) = [f for f in os.listdir(out) if f.startswith("part-")]
+    with open(os.path.join(out, part), encoding="utf-8") as file:
+        words = [line.split("\t")[0] for line in file]
+    assert words == sorted(map(str, range(5000)))
 
 
 def test_keys_with_tabs_and_carriage_returns_round_trip(spark):

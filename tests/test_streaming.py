@@ -144,10 +144,10 @@ def test_node_snapshot_resumes(spark, sf_small, tmp):
     sessions = spark.read.parquet(f"{sf_small}/client_sessions.parquet")
     middle = events.approxQuantile("zxid", [0.6], 0.0)[0]
     store = NodeSnapshotStore(spark, f"{tmp}/snapshot")
-    store.apply_log(events.where(events.zxid <= middle), n_chunks=2)
-    first = store.committed_zxid()
-    store.apply_log(events, n_chunks=3)
-    assert store.committed_zxid() > first
-    store.apply_log(events, n_chunks=3)
+    store.apply_log(events.where(events.zxid <= middle))
+    first = store.version()
+    store.apply_log(events)
+    assert store.version() > first
+    store.apply_log(events)
     got = store.current(sessions).select("path", "data", "created_zxid", "last_zxid", "n_sets", "owner_session")
     assert bag(got.collect()) == bag(nodes.tree_state(spark, sf_small).collect())
