@@ -1,7 +1,7 @@
 """Group documents whose texts are nearly the same, by Order MinHash.
 
-A sketch holds the two smallest hashes of a text's five-word shingles, in text order; a repeated
-shingle counts anew each time it occurs. Texts that share one of sixteen sketches are candidates. Candidates
+A sketch holds the four smallest hashes of a text's five-word shingles, in text order; a repeated
+shingle counts anew each time it occurs. Texts that share one of twenty sketches are candidates. Candidates
 are aligned within a band that is wide enough for every pair above the limit.
 """
 
@@ -21,7 +21,8 @@ from tallyframe.llm.shingles import shingle_pairs, shingled, texts_of, with_text
 from tallyframe.session import shared_dir, ship_package
 from tallyframe.sources.tables import table_path
 
-SKETCHES = 16  # texts of similarity 0.8 share none of them once in ten million
+# Texts of similarity 0.8 share a sketch of four with probability 0.41, and none of twenty once in 40,000 cases.
+SKETCHES, PICKED = 20, 4
 SIMILARITY = 0.8
 _LAST = np.uint64((1 << 64) - 1)
 
@@ -50,15 +51,17 @@ def order_sketches(flat: np.ndarray, bound: np.ndarray) -> np.ndarray:
     for i in range(SKETCHES):
         h = (labelled ^ (labelled >> np.uint64(31))) * np.uint64(2 * int(ta.mix(np.array([i + 1], np.uint64))[0] >> np.uint64(2)) + 1)
         h ^= h >> np.uint64(32)
-        picked = []
-        for _ in range(2):
-            least = np.minimum.reduceat(h, starts)
-            at = np.flatnonzero(h == np.repeat(least, sizes))
-            at = at[np.searchsorted(at, starts)]
-            picked.append((at, least))
-            h[at] = _LAST
-        (p, a), (q, b) = picked
-        out[full, i] = ta.mix(np.where(p < q, a, b) * np.uint64(3) + np.where(p < q, b, a) + np.uint64(i))
+        places, hashes = np.empty((PICKED, len(starts)), np.int64), np.empty((PICKED, len(starts)), np.uint64)
+        for j in range(PICKED):
+            hashes[j] = np.minimum.reduceat(h, starts)
+            at = np.flatnonzero(h == np.repeat(hashes[j], sizes))
+            places[j] = at[np.searchsorted(at, starts)]
+            h[places[j]] = _LAST
+        in_order = np.take_along_axis(hashes, np.argsort(places, axis=0, kind="stable"), axis=0)
+        joined = np.full(len(starts), i + 1, np.uint64)
+        for hashed in in_order:
+            joined = ta.mix(joined * np.uint64(3) + hashed)
+        out[full, i] = joined
     return out
 
 
