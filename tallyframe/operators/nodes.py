@@ -101,12 +101,11 @@ def existing_paths(events: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def older_nodes(events: DataFrame) -> DataFrame:
-    """(path, ended_at) of nodes that a set finds although no event created them: they are older than the log.
+    """(path, ended_at) of nodes that a set finds although no earlier event created them: they are older than the log.
     They end with the first later delete, or not at all (NULL)."""
     ev = events.select("path", "zxid", "op", "event_at").distinct()
-    ev = running(ev, ["path"], [F.col("zxid").asc()], {"_prev_op": ("last", F.col("op"))})
-    absent = F.coalesce(F.col("_prev_op"), F.lit("delete")) == "delete"
-    found = ev.where((F.col("op") == "delete") | ((F.col("op") == "set") & absent)).drop("_prev_op")
+    ev = running(ev, ["path"], [F.col("zxid").asc()], {"_made": ("last", F.when(F.col("op") == "create", F.lit(True)))})
+    found = ev.where((F.col("op") == "delete") | ((F.col("op") == "set") & F.col("_made").isNull())).drop("_made")
     delete_mark = F.when(F.col("op") == "delete", F.struct("zxid", "event_at"))
     ended = running(found, ["path"], [F.col("zxid").desc()], {"_next_delete": ("min", delete_mark)})
     return ended.where(F.col("op") == "set").select("path", F.col("_next_delete.event_at").alias("ended_at"))
@@ -149,17 +148,28 @@ def create_lifetimes(events: DataFrame, sessions: DataFrame, paths: Column | Non
     )
 
 
-def change_feed(events: DataFrame) -> DataFrame:
+def change_feed(events: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
     """The effective changes in zxid order: 'created' for a create, 'changed'
     for a set, 'deleted' for a delete of a path that exists; deletes of absent
-    paths give nothing. Batch form of the streaming feed."""
-    ev = events.select("zxid", "path", "op", "data", "event_at").distinct()
-    ev = running(ev, ["path"], [F.col("zxid").asc()], {"_prev_op": ("last", F.col("op"))})
-    prev_op = F.col("_prev_op")
+    paths give nothing. With `sessions`, an ephemeral node is absent after its session's end, until a later set."""
+    gone_at = F.lit(None).cast("timestamp")
+    ev = events
+    if sessions is not None:
+        ev = events.join(sessions.select("session_id", F.col("closed_at").alias("_closed_at")), "session_id", "left")
+        gone_at = F.when((F.col("op") == "create") & is_ephemeral("mode"), F.col("_closed_at"))
+    ev = ev.select("zxid", "path", "op", "data", "event_at", gone_at.alias("_gone_at")).distinct()
+    # The struct keeps the end of the latest create only, even when that is NULL.
+    latest_create = F.when(F.col("op") == "create", F.struct("_gone_at"))
+    ev = running(ev, ["path"], [F.col("zxid").asc()], {
+        "_prev": ("last", F.struct("op", "event_at")), "_create": ("last", latest_create),
+    })
+    prev_op, ended = F.col("_prev.op"), F.col("_create._gone_at")
+    set_again = (prev_op == "set") & (F.col("_prev.event_at") > ended)
+    vanished = F.coalesce((F.col("event_at") > ended) & ~set_again, F.lit(False))
     change = (
         F.when(F.col("op") == "create", F.lit("created"))
         .when(F.col("op") == "set", F.lit("changed"))
-        .when((F.col("op") == "delete") & prev_op.isNotNull() & (prev_op != "delete"), F.lit("deleted"))
+        .when((F.col("op") == "delete") & prev_op.isNotNull() & (prev_op != "delete") & ~vanished, F.lit("deleted"))
     )
     feed = ev.withColumn("change", change).where(F.col("change").isNotNull())
     return feed.select(

@@ -87,7 +87,7 @@ def lock_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lock waiter /locks/<res>/seq-<n>: when it acquired the lock
     (it exists and no existing sibling has a smaller n) and when it released it.
     A waiter acquires at the later of its creation and the ends of all smaller
-    siblings; never if a smaller sibling never ends or it ends first."""
+    siblings; never if a smaller sibling never ends or it ends by then."""
     is_waiter = F.col("path").rlike(r"^/locks/[^/]+/seq-[0-9]+$")
     events = _events(spark, data_dir).where(is_waiter)
     waiters = N.create_lifetimes(events, _sessions(spark, data_dir))
@@ -108,7 +108,7 @@ def lock_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("_prev_open", F.coalesce("_prev_open", F.lit(0)))
     candidate = F.greatest(F.col("created_at"), F.coalesce(F.col("_prev_end"), F.col("created_at")))
     acquired = F.when(
-        (F.col("_prev_open") == 0) & (F.col("ended_at").isNull() | (F.col("ended_at") >= candidate)), candidate
+        (F.col("_prev_open") == 0) & (F.col("ended_at").isNull() | (F.col("ended_at") > candidate)), candidate
     )
     out = with_prev.where(F.col("created_at").isNotNull()).withColumn("acquired_at", acquired)
     return out.select(
@@ -360,14 +360,14 @@ w AS (SELECT regexp_replace(path, '/[^/]*$', '') AS resource, path, created_at,
       FROM (SELECT path, created_at, del_at, close_at FROM lt
             UNION ALL  -- nodes older than the log, first seen by a set
             SELECT e.path, NULL, (SELECT min_by(d.event_at, d.zxid) FROM e d WHERE d.path = e.path AND d.op = 'delete' AND d.zxid > e.zxid), NULL
-            FROM e WHERE op = 'set' AND coalesce((SELECT max_by(p.op, p.zxid) FROM e p WHERE p.path = e.path AND p.zxid < e.zxid), 'delete') = 'delete')
+            FROM e WHERE op = 'set' AND NOT EXISTS (SELECT 1 FROM e p WHERE p.path = e.path AND p.op = 'create' AND p.zxid < e.zxid))
       WHERE regexp_matches(path, '^/locks/[^/]+/seq-[0-9]+$')),
 a AS (SELECT w.*,
              (SELECT count(*) FROM w b WHERE b.resource = w.resource AND b.n < w.n AND b.end_at IS NULL) AS open_before,
              greatest(w.created_at, coalesce((SELECT max(b.end_at) FROM w b
                                               WHERE b.resource = w.resource AND b.n < w.n), w.created_at)) AS cand
       FROM w),
-h AS (SELECT *, CASE WHEN open_before = 0 AND (end_at IS NULL OR end_at >= cand) THEN cand END AS acquired_at FROM a)
+h AS (SELECT *, CASE WHEN open_before = 0 AND (end_at IS NULL OR end_at > cand) THEN cand END AS acquired_at FROM a)
 SELECT resource, path, created_at, acquired_at, CASE WHEN acquired_at IS NOT NULL THEN end_at END AS released_at
 FROM h WHERE created_at IS NOT NULL
 """

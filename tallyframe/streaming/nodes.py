@@ -25,7 +25,7 @@ from tallyframe.session import new_output_dir
 from tallyframe.sources.tables import ZNODE_EVENTS, load
 from tallyframe.streaming.common import UpsertLog, read_stream, run_until_done, table_glob
 
-FEED_COLUMNS = ["zxid", "path", "op", "data", "event_at"]
+FEED_COLUMNS = ["zxid", "session_id", "path", "op", "mode", "data", "event_at"]
 
 
 def start_change_feed(
@@ -37,10 +37,10 @@ def start_change_feed(
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
-def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, feed_dir: str, sessions: DataFrame | None = None) -> DataFrame:
     """The effective changes of all events that have arrived, however late."""
     schema = T.StructType([ZNODE_EVENTS[c] for c in FEED_COLUMNS])
-    return N.change_feed(spark.read.schema(schema).parquet(feed_dir))
+    return N.change_feed(spark.read.schema(schema).parquet(feed_dir), sessions)
 
 
 def znode_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def znode_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_done(
         lambda: start_change_feed(spark, table_glob(data_dir, "znode_events"), f"{root}/feed", f"{root}/checkpoint")
     )
-    return read_feed(spark, f"{root}/feed")
+    return read_feed(spark, f"{root}/feed", load(spark, data_dir, "client_sessions"))
 
 
 def start_members(

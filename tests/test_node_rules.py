@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tallyframe.operators import cells as C
+from tallyframe.operators import nodes as N
 from tallyframe.plans import nodes
 from tallyframe.sources.cell_store import CellStore
 from tallyframe.sources.node_snapshot import NodeSnapshotStore
@@ -92,3 +93,11 @@ def test_merged_mutations_join_loaded_cells(spark, tmp_path):
     empty = CellStore(spark, str(tmp_path / "empty"))
     empty.create_tables(families, loaded.where("false"))
     assert empty.read_cells().count() == 0
+
+
+def test_feed_ignores_deletes_of_nodes_that_left_with_their_session(spark):
+    made = lambda z, path: event(z, path, "create", 1, "x", "EPHEMERAL")
+    log = [made(1, "/a"), event(2, "/a", "delete", 20), made(3, "/b"), event(4, "/b", "delete", 10), made(5, "/c"), event(6, "/c", "set", 15), event(7, "/c", "delete", 20)]
+    sessions = spark.createDataFrame([(1, "h", T0, at(10), "closed", 1000)], CLIENT_SESSIONS)
+    feed = N.change_feed(spark.createDataFrame(log, ZNODE_EVENTS), sessions)
+    assert sorted(r["zxid"] for r in feed.where("change = 'deleted'").collect()) == [4, 7]
