@@ -130,14 +130,54 @@ def _verify(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(check, "a bigint, b bigint, alike boolean")
 
 
+def leading(text: np.ndarray, hub: np.ndarray) -> np.ndarray:
+    """The first fifth of a text's shingles, in an order that puts those that `hub` lacks first.
+
+    Two texts ordered by one hub that are alike share a shingle among their first ones: if m must be shared, then
+    among the first size - m + 1 of each.
+    """
+    own, other = (_labelled(x, np.zeros(len(x))) for x in (text, hub))
+    return own[np.lexsort((own, np.isin(own, other)))][: int(len(own) * (1 - SIMILARITY) + 1e-9) + 1]
+
+
+def _leading_shingles(pairs: DataFrame) -> DataFrame:
+    """(hub, id, label, apart, size, place, shingle) for pairs of a hub and a text, with the texts."""
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, shingles in shingle_pairs(batches):
+            first = [leading(text, hub) for hub, text in shingles]
+            counts = np.array([len(x) for x in first])
+            row = np.repeat(np.arange(len(first)), counts)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            size = np.array([len(text) for _, text in shingles])[row]
+            kept = [batch.column(c).take(pa.array(row)) for c in (0, 1, 4, 5)]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(size), pa.array(place), pa.array(np.concatenate(first).view(np.int64))], names=["hub", "id", "label", "apart", "size", "place", "shingle"])
+
+    return pairs.mapInArrow(order, "hub bigint, id bigint, label bigint, apart boolean, size bigint, place bigint, shingle bigint")
+
+
+def _possible_links(leads: DataFrame) -> DataFrame:
+    """(a, b): texts of different groups around one hub that share a leading shingle, as all that are alike do.
+
+    One of the two is always outside the hub's own group. Texts that only share what the hub has too do not meet.
+    """
+    x, y = leads.filter("apart").alias("x"), leads.alias("y")
+    both = F.col("x.size") + F.col("y.size")
+    shared = F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+    reach = (F.col("x.place") <= F.col("x.size") - shared) & (F.col("y.place") <= F.col("y.size") - shared)
+    same = (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle"))
+    met = x.join(y, same & (F.col("x.label") != F.col("y.label")) & reach)
+    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id, n_links): every document with the smallest doc_id of its group of near duplicates.
 
     Two texts are linked if an alignment pairs at least 0.8 of their five-word shingles (paired, of all
     different places); a group holds everything that links connect. Texts with equal words are one text and always in
     one group, null, empty and wordless texts included. In each set of candidates all texts are compared with
-    the first and with the one that most others are like; texts still apart are then compared with all members of other groups, so
-    no two groups that a link between candidates would join stay apart.
+    the first and with the one that most others are like; texts of groups still apart are then compared if they share
+    a shingle that every link between them would need, so no two groups that a link between candidates would join stay apart.
     `n_links` counts the links that were needed, 0 for a text alone. Rows that share a doc_id are reported once; rows without one have
     no group and are left out. doc_id must be an integer.
     """
@@ -157,17 +197,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     alike = tested.filter("alike").select(F.col("a").alias("centre"), F.col("b").alias("id"))
     # Texts unlike the first are tried on the member of the set that most others are like.
     degrees = alike.select(F.explode(F.array("centre", "id")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
-    hubs = members.join(degrees, "id").groupBy("nth", "sketch").agg(F.max(F.struct("degree", (-F.col("id")).alias("minus_id"), "size")).alias("hub"))
-    odd = spokes.join(alike, ["centre", "id"], "left_anti").select("nth", "sketch", "id", "size").checkpoint()
-    second = odd.join(hubs, ["nth", "sketch"]).select("id", "size", (-F.col("hub.minus_id")).alias("hub"), F.col("hub.size").alias("hub_size"))
+    best = F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), (-F.col("id")).alias("minus_id"), "size"))
+    hubs = members.join(degrees, "id", "left").groupBy("nth", "sketch").agg(best.alias("hub")).select("nth", "sketch", (-F.col("hub.minus_id")).alias("hub"), F.col("hub.size").alias("hub_size")).checkpoint()
+    second = spokes.join(alike, ["centre", "id"], "left_anti").select("nth", "sketch", "id", "size").join(hubs, ["nth", "sketch"])
     second = second.filter((F.col("id") != F.col("hub")) & close(F.col("size"), F.col("hub_size"))).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     tested = tested.union(_verify(with_texts(second.join(tested, ["a", "b"], "left_anti"), held)).checkpoint())
+    # Sets that still hold several groups are searched for links between them.
     labels = components(tested.filter("alike"))
-    # What is still apart is compared with every other group's members in its sets.
-    grouped = lambda rows: rows.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    sides = grouped(odd).select("nth", "sketch", F.col("id").alias("odd"), F.col("size").alias("odd_size"), F.col("label").alias("odd_label"))
-    mixed = sides.join(grouped(members), ["nth", "sketch"]).filter((F.col("label") != F.col("odd_label")) & close(F.col("size"), F.col("odd_size")))
-    rest = mixed.select(F.least("id", "odd").alias("a"), F.greatest("id", "odd").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
+    grouped = members.join(labels, "id", "left").select("nth", "sketch", "id", F.coalesce("label", "id").alias("label"))
+    mixed = grouped.groupBy("nth", "sketch").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").join(hubs, ["nth", "sketch"])
+    own = labels.select(F.col("id").alias("a"), F.col("label").alias("hub_label"))
+    around = grouped.join(mixed, ["nth", "sketch"]).select(F.col("hub").alias("a"), F.col("id").alias("b"), "label").distinct().join(own, "a", "left")
+    around = around.select("a", "b", "label", (F.col("label") != F.coalesce("hub_label", "a")).alias("apart"))
+    rest = _possible_links(_leading_shingles(with_texts(around, held)).checkpoint()).join(tested, ["a", "b"], "left_anti")
     links = tested.union(_verify(with_texts(rest, held))).filter("alike").select("a", "b").checkpoint()
     labels = components(links).select(F.col("id").alias("first_id"), "label")
     counts = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count("*").alias("n_links"))

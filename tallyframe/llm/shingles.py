@@ -35,9 +35,9 @@ def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(a, b, a_text, b_text) for pairs of ids."""
+    """(a, b, a_text, b_text) for pairs of ids, then the other columns of `pairs`."""
     left, right = (texts.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
-    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text", *(c for c in pairs.columns if c not in ("a", "b")))
 
 
 def shingle_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]]:

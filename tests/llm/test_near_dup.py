@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyframe.llm.graphs import components
-from tallyframe.llm.near_dup import aligned, first_of_each_group, near_duplicates
+from tallyframe.llm.near_dup import aligned, first_of_each_group, leading, near_duplicates
 
 
 def longest_common(a, b):
@@ -35,6 +35,43 @@ def test_components(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_groups_of_varied_copies_equal_those_of_all_pairs(spark):
+    """Copies with one to twelve changed stretches, some of them made from other copies, and texts that only share a passage."""
+    random = np.random.default_rng(5)
+    word = lambda: "".join(random.choice(list("abcdefgh"), 6))
+    base, passage = [word() for _ in range(150)], [word() for _ in range(60)]
+    made = [base]
+    for _ in range(150):
+        text = list(made[random.integers(0, len(made))] if random.random() < 0.3 else base)
+        for at in random.integers(0, len(text), random.integers(1, 12)):
+            text[at : at + random.integers(0, 3)] = [word()]
+        made.append(text)
+    made += [[word() for _ in range(40)] + passage + [word() for _ in range(30)] for _ in range(40)]
+    order = random.permutation(len(made)).tolist()
+    shingles = [np.array([hash(tuple(made[i][j : j + 5])) & 0xFFFFFFFF for j in range(len(made[i]) - 4)], np.uint64) for i in order]
+    group = list(range(len(order)))
+    for i in range(len(order)):
+        for j in range(i):
+            if group[i] != group[j] and aligned(shingles[i], shingles[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame([(i, " ".join(made[k])) for i, k in enumerate(order)], "doc_id long, text string").repartition(5)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(table).collect()}
+    assert len(set(group)) > 45
+    assert got == dict(enumerate(group))
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_texts_that_are_alike_share_a_leading_shingle(seed):
+    random = np.random.default_rng(seed)
+    hub = random.integers(0, 500 if seed % 2 else 20, 80).astype(np.uint64)
+    a = np.insert(np.delete(hub, random.integers(0, 80, seed % 30)), random.integers(0, 40, seed % 20), 1000 + seed)
+    b = np.insert(np.delete(a, random.integers(0, len(a), seed % 8)), random.integers(0, 40, seed % 5), 7)
+    if aligned(a, b):
+        needed = int(np.ceil((len(a) + len(b)) * 0.8 / 1.8 - 1e-9))
+        assert np.isin(leading(a, hub)[: len(a) - needed + 1], leading(b, hub)[: len(b) - needed + 1]).any()
+
+
 def test_groups(spark):
     random = np.random.default_rng(1)
     word = lambda: "".join(random.choice(list("abcdefgh"), 5))
