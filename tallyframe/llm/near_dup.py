@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm import textarrays as ta
@@ -24,6 +24,7 @@ from tallyframe.sources.tables import table_path
 # Texts of similarity 0.8 share a sketch of four with probability 0.41, and none of twenty once in 40,000 cases.
 SKETCHES, PICKED = 20, 4
 SIMILARITY = 0.8
+REFERENCES = 7
 _LAST = np.uint64((1 << 64) - 1)
 
 
@@ -130,22 +131,37 @@ def _verify(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(check, "a bigint, b bigint, alike boolean")
 
 
-def leading(text: np.ndarray, hub: np.ndarray) -> np.ndarray:
-    """The first fifth of a text's shingles, in an order that puts those that `hub` lacks first.
+def leading(text: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """The first fifth of a text's shingles, in an order that puts those that `reference` holds least often first.
 
-    Two texts ordered by one hub that are alike share a shingle among their first ones: if m must be shared, then
-    among the first size - m + 1 of each.
+    Two texts ordered by one reference that are alike share a shingle among their first ones: if m must be shared,
+    then among the first size - m + 1 of each.
     """
-    own, other = (_labelled(x, np.zeros(len(x))) for x in (text, hub))
-    return own[np.lexsort((own, np.isin(own, other)))][: int(len(own) * (1 - SIMILARITY) + 1e-9) + 1]
+    own = _labelled(text, np.zeros(len(text)))
+    values, counts = np.unique(reference, return_counts=True)
+    near = np.minimum(np.searchsorted(values, text), len(values) - 1)
+    held = np.where(values[near] == text, counts[near], 0)
+    return own[np.lexsort((own, held))][: int(len(own) * (1 - SIMILARITY) + 1e-9) + 1]
+
+
+def _references(wanted: DataFrame, labels: DataFrame, alike: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, text) per wanted group: the texts of the few members that most others are like, joined.
+
+    What most of a group's texts share stands in most of these too, even if each has changes of its own.
+    """
+    degrees = alike.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("degree"))
+    ranked = labels.join(wanted, "label", "left_semi").join(degrees, "id")
+    best = ranked.withColumn("nth", F.row_number().over(Window.partitionBy("label").orderBy(F.desc("degree"), "id"))).filter(F.col("nth") <= REFERENCES).select("label", "id")
+    alone = wanted.join(labels, "label", "left_anti").select("label", F.col("label").alias("id"))
+    return best.union(alone).join(texts, "id").groupBy(F.col("label").alias("id")).agg(F.array_join(F.array_sort(F.collect_list("text")), " ").alias("text"))
 
 
 def _leading_shingles(pairs: DataFrame) -> DataFrame:
-    """(hub, id, label, apart, size, place, shingle) for pairs of a hub and a text, with the texts."""
+    """(hub, id, label, apart, size, place, shingle) for pairs of a hub's group and a text, with the group's reference and the text."""
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, shingles in shingle_pairs(batches):
-            first = [leading(text, hub) for hub, text in shingles]
+            first = [leading(text, reference) for reference, text in shingles]
             counts = np.array([len(x) for x in first])
             row = np.repeat(np.arange(len(first)), counts)
             place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -157,9 +173,9 @@ def _leading_shingles(pairs: DataFrame) -> DataFrame:
 
 
 def _possible_links(leads: DataFrame) -> DataFrame:
-    """(a, b): texts of different groups around one hub that share a leading shingle, as all that are alike do.
+    """(a, b): texts of different groups with one reference that share a leading shingle, as all that are alike do.
 
-    One of the two is always outside the hub's own group. Texts that only share what the hub has too do not meet.
+    One of the two is always outside the hub's own group. Texts that only share what most of that group has do not meet.
     """
     x, y = leads.filter("apart").alias("x"), leads.alias("y")
     both = F.col("x.size") + F.col("y.size")
@@ -206,10 +222,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     labels = components(tested.filter("alike"))
     grouped = members.join(labels, "id", "left").select("nth", "sketch", "id", F.coalesce("label", "id").alias("label"))
     mixed = grouped.groupBy("nth", "sketch").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").join(hubs, ["nth", "sketch"])
-    own = labels.select(F.col("id").alias("a"), F.col("label").alias("hub_label"))
-    around = grouped.join(mixed, ["nth", "sketch"]).select(F.col("hub").alias("a"), F.col("id").alias("b"), "label").distinct().join(own, "a", "left")
-    around = around.select("a", "b", "label", (F.col("label") != F.coalesce("hub_label", "a")).alias("apart"))
-    rest = _possible_links(_leading_shingles(with_texts(around, held)).checkpoint()).join(tested, ["a", "b"], "left_anti")
+    hub_labels = labels.select(F.col("id").alias("hub"), F.col("label").alias("hub_label"))
+    mixed = mixed.join(hub_labels, "hub", "left").select("nth", "sketch", F.coalesce("hub_label", "hub").alias("a")).checkpoint()
+    around = grouped.join(mixed, ["nth", "sketch"]).select("a", F.col("id").alias("b"), "label").distinct().withColumn("apart", F.col("label") != F.col("a"))
+    references = _references(mixed.select(F.col("a").alias("label")).distinct(), labels, tested.filter("alike"), held)
+    rest = _possible_links(_leading_shingles(with_texts(around, held, references)).checkpoint()).join(tested, ["a", "b"], "left_anti")
     links = tested.union(_verify(with_texts(rest, held))).filter("alike").select("a", "b").checkpoint()
     labels = components(links).select(F.col("id").alias("first_id"), "label")
     counts = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count("*").alias("n_links"))

@@ -34,9 +34,9 @@ def texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
-def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(a, b, a_text, b_text) for pairs of ids, then the other columns of `pairs`."""
-    left, right = (texts.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
+def with_texts(pairs: DataFrame, texts: DataFrame, a_texts: DataFrame | None = None) -> DataFrame:
+    """(a, b, a_text, b_text) for pairs of ids, then the other columns of `pairs`. `a_texts` holds the texts of a if not `texts`."""
+    left, right = (t.select(F.col("id").alias(x), F.col("text").alias(f"{x}_text")) for x, t in (("a", a_texts or texts), ("b", texts)))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text", *(c for c in pairs.columns if c not in ("a", "b")))
 
 
