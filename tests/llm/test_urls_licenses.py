@@ -50,3 +50,43 @@ def test_licences(spark):
     got = {r["doc_id"]: r["licences"] for r in scan_licences(table).collect()}
     assert got == dict(enumerate(texts.values()))
     assert scan_licences(table.filter("false")).count() == 0
+
+
+def test_usual_licence_files_and_headers(spark):
+    mit = """MIT License
+
+Copyright (c) 2020 A. Writer
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    no_endorsement = "3. Neither the name of A. Writer nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.\n"
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    cases = [
+        (mit, ["MIT"]), (bsd, ["BSD-2-Clause"]), (bsd + no_endorsement, ["BSD-3-Clause"]), (header.format("", 3), ["GPL-3.0"]), (header.format("", 2), ["GPL-2.0"]),
+        (header.format("Lesser ", "2.1"), ["LGPL-2.1"]), (header.format("Affero ", 3), ["AGPL-3.0"]),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n", ["GPL-2.0"]),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]), ("Text. Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("This work is licensed under CC0 1.0 Universal", ["CC0-1.0"]), ("It is not licensed under the MIT License.", []), ("Licensed under the MIT License or another.", []),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id int, text string")
+    assert {r["doc_id"]: r["licences"] for r in scan_licences(table).collect()} == {i: want for i, (_, want) in enumerate(cases)}
