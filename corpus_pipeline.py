@@ -20,15 +20,19 @@ from tallyframe.session import new_output_dir
 from tallyframe.sources.tables import table_path
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """The documents with `n_chars`, if they have it, as long as their text is now."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return passing_documents(docs)
+    """Documents that pass the quality rules, without the lines that their source repeats everywhere."""
+    return _measured(passing_documents(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without the lines that earlier ones hold; those left without text go."""
-    kept = without_repeated_lines(docs).filter("text is null or text != ''")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
+    return _measured(without_repeated_lines(docs).filter("text is null or text != ''"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Quality rules for documents: word statistics of each text, and lines that a source repeats everywhere.
 
 All of it is DataFrame expressions. A line that stands in too many different texts of its source is
-boilerplate; a document that is mostly boilerplate is rejected. Copies of one text count once, so a
+boilerplate and is removed; a document that is mostly boilerplate is rejected. Copies of one text count once, so a
 page is not taken for boilerplate because it was crawled often.
 """
 
@@ -15,7 +15,8 @@ from tallyframe.sources.tables import table_path
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MAX_LINE_SHARE = 0.05  # of a source's different texts
+# Of a source's different texts. What one page in twenty repeats word for word belongs to the site, not to what a page is about.
+MAX_LINE_SHARE = 0.05
 MIN_LINE_TEXTS = 20
 MAX_BOILERPLATE_SHARE = 0.5  # of a document's characters
 
@@ -58,16 +59,34 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_characters(documents: DataFrame) -> DataFrame:
-    """(doc_id, lost, total): characters in boilerplate lines and in all lines, for documents that have boilerplate."""
-    host = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("host")  # no source is a source of its own
+def _host() -> Column:
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))  # no source is a source of its own
+
+
+def _boilerplate_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, host, copy, total, line, size): every line of a document that stands in too many texts of its source."""
+    host = _host().alias("host")
     parts = documents.select("doc_id", host, F.xxhash64("text").alias("copy"), F.length("text").alias("total"), F.explode(lines(F.col("text"))).alias("line"))
     parts = parts.select("doc_id", "host", "copy", "total", line_key(F.col("line")).alias("key")).filter("key != ''")
     parts = parts.select("doc_id", "host", "copy", "total", F.xxhash64("key").alias("line"), F.length("key").alias("size"))
     texts = documents.select(host, F.xxhash64("text").alias("copy")).groupBy("host").agg(F.count_distinct("copy").alias("n_texts"))
     spread = parts.groupBy("host", "line").agg(F.count_distinct("copy").alias("n")).filter(F.col("n") >= MIN_LINE_TEXTS)
     frequent = spread.join(texts, "host").filter(F.col("n") > MAX_LINE_SHARE * F.col("n_texts")).select("host", "line")
-    return parts.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.sum("size").alias("lost"), F.max("total").alias("total"))
+    return parts.join(frequent, ["host", "line"])
+
+
+def boilerplate_characters(documents: DataFrame) -> DataFrame:
+    """(doc_id, lost, total): characters in boilerplate lines and in all lines, for documents that have boilerplate."""
+    return _boilerplate_lines(documents).groupBy("doc_id").agg(F.sum("size").alias("lost"), F.max("total").alias("total"))
+
+
+def without_boilerplate(documents: DataFrame) -> DataFrame:
+    """The documents with their boilerplate lines taken out of `text`; all rows and other columns stay."""
+    found = _boilerplate_lines(documents).groupBy(F.col("host").alias("_host"), F.col("copy").alias("_copy")).agg(F.collect_set("line").alias("_lines"))
+    joined = documents.join(found, (_host() == F.col("_host")) & (F.xxhash64(documents["text"]) == F.col("_copy")), "left")
+    rest = F.array_join(F.filter(lines(F.col("text")), lambda line: (line_key(line) == "") | ~F.array_contains("_lines", F.xxhash64(line_key(line)))), "\n")
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(rest).alias("text")
+    return joined.select(*(text if c == "text" else F.col(c) for c in documents.columns))
 
 
 def judge(documents: DataFrame) -> DataFrame:
@@ -84,9 +103,10 @@ def judge(documents: DataFrame) -> DataFrame:
 
 
 def passing_documents(documents: DataFrame) -> DataFrame:
-    """The documents that pass all rules, unchanged."""
+    """The documents that pass all rules, without their boilerplate lines."""
     failed = judge(documents).filter(~F.col("kept")).select(F.col("doc_id").alias("failed_id"))
-    return documents.join(failed, documents["doc_id"].eqNullSafe(failed["failed_id"]), "left_anti")
+    rest = without_boilerplate(documents)
+    return rest.join(failed, rest["doc_id"].eqNullSafe(failed["failed_id"]), "left_anti")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,12 @@ def test_documents_of_boilerplate_are_rejected_and_copies_are_not(spark):
     assert {r["doc_id"] for r in passing_documents(table).collect()} == kept
     assert judge(table.filter("false")).count() == 0
     assert judge(table.withColumn("source", F.lit(None).cast("string"))).filter("kept").count() == 300
+
+
+def test_boilerplate_lines_are_taken_out_of_kept_documents(spark):
+    body = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    texts = [f"Menu\n\n{body(i)}\n menu " for i in range(25)] + [f"{body(i)}\nown {i}" for i in range(100, 120)]
+    table = documents(spark, texts)
+    out = passing_documents(table)
+    assert out.columns == table.columns
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {i: f"\n{body(i)}" if i < 25 else t for i, t in enumerate(texts)}
