@@ -19,6 +19,11 @@ NON_SPACE_BYTES = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(2
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, joined, and the n + 1 offsets that separate them. Null is empty."""
     texts = pc.fill_null(column.cast(pa.large_string()), "")
