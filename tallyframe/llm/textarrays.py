@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,6 +17,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 WORD_BYTES = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 # Everything but space, tab, line feed, vertical tab, form feed and carriage return.
 NON_SPACE_BYTES = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
+_LONG = 64
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
@@ -77,16 +79,33 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word (letters, digits, non-ASCII; A-Z lower-cased), and the n + 1 word offsets of the texts."""
-    start, end = runs(data, offsets, WORD_BYTES)
-    bound = np.searchsorted(start, offsets)
-    if not len(start):
-        return np.zeros(0, np.uint64), bound
-    power, inverse = powers(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64)), bound
+def slice_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice. Short slices are hashed together, one byte of each at a time."""
+    length = end - start
+    order = np.argsort(np.minimum(length, _LONG + 1).astype(np.int16), kind="stable")
+    sizes, first = length[order], start[order]
+    cuts = np.searchsorted(sizes, np.arange(_LONG + 1), "right")
+    h = sizes.astype(np.uint64)
+    for i in range(_LONG):
+        rest = slice(cuts[i], cuts[_LONG])
+        if rest.start == rest.stop:
+            break
+        h[rest] = h[rest] * np.uint64(_BASE) + data[first[rest] + i]
+    memory = memoryview(np.ascontiguousarray(data))
+    for i in range(cuts[_LONG], len(h)):
+        h[i] = int.from_bytes(hashlib.blake2b(memory[first[i] : first[i] + sizes[i]], digest_size=8).digest(), "little")
+    out = np.empty(len(h), np.uint64)
+    out[order] = mix(h)
+    return out
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, member: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word (letters, digits, non-ASCII; A-Z lower-cased), and the n + 1 word offsets of the texts.
+
+    `member` tells for every byte whether it belongs to words.
+    """
+    start, end = runs(data, offsets, member)
+    return slice_hashes(_LOWER[data], start, end), np.searchsorted(start, offsets)
 
 
 def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
