@@ -18,10 +18,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Encoding
 
 from tallyframe.llm import textarrays as ta
-from tallyframe.llm.tokens import BATCH_BYTES, before_blanks, encoder, vocabulary_text
+from tallyframe.llm.tokens import BATCH_BYTES, before_blanks, encoder, gathered, vocabulary_text
 from tallyframe.session import shared_dir, ship_package
 from tallyframe.sources.tables import table_path
 
@@ -91,10 +90,6 @@ def best_fit_decreasing(histogram: dict[int, int], size: int) -> list[tuple[int,
     return places
 
 
-def _ids(encoding: Encoding) -> np.ndarray:
-    return np.array(encoding.ids, np.uint32)
-
-
 def token_pieces(documents: DataFrame, tokenizer_file: str, size: int, end_id: int) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, part, nth): documents cut into pieces of at most `size` ids.
 
@@ -104,15 +99,13 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, size: int, end_id: i
     vocabulary = vocabulary_text(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(vocabulary, before_blanks, _ids)
+        ids_of = encoder(vocabulary, before_blanks)
         part, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in ta.balanced(batches, max_bytes=BATCH_BYTES):
-            codes, values, bounds = ids_of.encode(batch.column(1))
-            sizes = np.array([len(v) for v in values], np.int64)
-            flat = np.concatenate([*values, np.zeros(0, np.uint32)])
-            lengths = sizes[codes]
+            codes, bounds = ids_of.encode(batch.column(1))
+            lengths = ids_of.sizes[codes]
             ends = np.concatenate([[0], np.cumsum(lengths)])
-            ids = flat[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], lengths) + np.arange(ends[-1])]
+            ids = gathered(ids_of.ids, ids_of.starts[codes], lengths)
             ids = np.insert(ids, ends[bounds[1:]], end_id).astype("<u4")
             begin = ends[bounds] + np.arange(len(bounds))  # every earlier document has its end id
             total = np.diff(begin)

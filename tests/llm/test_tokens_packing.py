@@ -5,11 +5,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallyframe.llm.packing import TightestFit, best_fit_decreasing, pack
-from tallyframe.llm.tokens import token_counts
+from tallyframe.llm import tokens
+from tallyframe.llm.tokens import at_blanks, before_blanks, gathered, token_counts
 
 # Made up for these tests: blanks of all kinds, special strings, accents and other scripts.
 TEXTS = [
@@ -17,6 +19,7 @@ TEXTS = [
     "one <|endoftext|> two<|endoftext|>", "é ́x a ́b", "tabs\t and\r\n lines \x0b\x0c x", "ends with blank ", "  starts", "  em  x",
     "end.\nNext line\n\nA, b;c:d! 3.5\n x\n", "é.è ×. ÷, x×.\u00e9\n", "\nx\n", "a.b <|endoftext|>.c\n<|endoftext|>", "...,x", ".", "\n",
     "word " * 3000, "x" * 2000, "1234 56 7,8.9 -- !!", "a b" * 700, "ends with blank ", "\x00 \x7f \x85 b",
+    "\n".join("これはペンです。名前、ガ゛。か\u3099、国。。「本」、x。" * 3 for _ in range(40)), "漢字　あ\u2003い 、う 。え\u3000\nお\u2028\nか\n", "ไทย ภาษา\nไทย 😀 😀\n😀", "𠮷。野、家" * 30,
 ]
 WORD, BYTE = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json"))
 
@@ -55,6 +58,23 @@ def test_pieces_cover_documents_and_fill_sequences_without_gaps(documents):
         assert [r["ids_crc32"] for r in own] == [zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes()) for r in own]
 
 
+@pytest.mark.parametrize("chunks", [at_blanks, before_blanks])
+def test_text_without_blanks_is_cut_into_short_chunks(chunks):
+    data = np.frombuffer("日本語の文です。次の文、続き。\n".encode() * 1000, np.uint8)
+    _, edges, bounds = chunks(data, np.array([0, len(data)]))
+    assert np.diff(edges).max() < 40
+    assert edges[bounds[-1]] == edges[-1]
+
+
+def test_encoder_forgets_and_still_counts(documents, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 500)
+    tokenizer, counter = Tokenizer.from_file(BYTE), tokens.ChunkEncoder(open(BYTE, encoding="utf-8").read(), before_blanks, False)
+    for text in [t for t in TEXTS if t] * 2:
+        codes, _ = counter.encode(pa.array([text]))
+        assert gathered(counter.ids, counter.starts[codes], counter.sizes[codes]).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(counter.chunks) <= 500 + len(text)
+
+
 def test_empty_table_packs_to_nothing(spark):
     empty = spark.createDataFrame([], "doc_id int, text string")
     assert pack(empty, BYTE).count() == token_counts(empty, WORD).count() == 0
