@@ -125,9 +125,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark window, unchanged."""
-    hit = contamination(documents, benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("hit_id"))
-    return documents.join(hit, documents["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
+    """The documents that hold no benchmark window, with all their columns.
+
+    Only the text decides, so rows without a doc_id, or with a shared one, stay or go on their own. Null and empty texts stay. An
+    empty benchmark removes nothing.
+    """
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    hit = contamination(texts, benchmark).filter("n_hit > 0").select("doc_id")
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("doc_id")).join(hit, "doc_id", "left_anti")
+    return rows.select(*(F.col("row").getField(c).alias(c) for c in documents.columns))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

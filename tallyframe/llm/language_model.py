@@ -23,8 +23,6 @@ from tallyframe.llm import textarrays as ta
 from tallyframe.session import new_output_dir, ship_package
 from tallyframe.sources.tables import table_path
 
-#: Bytes of text scored together, and bytes whose words and pairs one task counts.
-BATCH_BYTES, RANGE_BYTES = 16 << 20, 32 << 20
 #: Counts above this one are not discounted.
 RELIABLE = 5
 #: Added to every single-word count.
@@ -175,17 +173,18 @@ def held_out_tenth(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 10 == 0, F.lit(True))
 
 
-def scores(documents: DataFrame, held_out: Column | None = None) -> DataFrame:
+def scores(documents: DataFrame, held_out: Column | None = None, batch_bytes: int = 8 << 20, range_bytes: int = 16 << 20) -> DataFrame:
     """Log10 probability of every document, under a model trained on those not held out.
 
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score). Tokens are words between white space, A-Z in lower
     case, and one end for each document, so null and empty texts have one token. `base_score` uses single words only. Repeated rows
-    count each. If no document is trained on, all probabilities are equal. An empty table gives no rows. Other columns are ignored.
+    count each. `batch_bytes` of text are scored together, and the words and pairs of `range_bytes` are counted together; a task
+    needs about 30 times as much memory. If no document is trained on, all probabilities are equal. An empty table gives no rows. Other columns are ignored.
     """
     spark = documents.sparkSession
     ship_package(spark)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches, ranges = size // BATCH_BYTES + 1, size // RANGE_BYTES + 1
+    batches, ranges = size // batch_bytes + 1, size // range_bytes + 1
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int")
     dealt = documents.select(batch.alias("batch"), "doc_id", (held_out_tenth(F.col("doc_id")) if held_out is None else held_out).alias("held_out"), "text")
     asked = dealt.groupBy("batch").applyInArrow(_ask(ranges), "owner int, batch int, keys binary, counts binary")

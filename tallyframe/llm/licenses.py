@@ -32,6 +32,12 @@ NAMES = {
     "cc-by-sa-notice": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "cc0-notice": ("CC0 1.0", "CC0 1.0 Universal"),
 }
+# Identifiers that source files state after "SPDX-License-Identifier:".
+IDENTIFIERS = {
+    "mit-notice": ("MIT",), "apache-notice": ("Apache-2.0",), "bsd2-notice": ("BSD-2-Clause",), "bsd3-notice": ("BSD-3-Clause",), "isc-notice": ("ISC",), "mpl2-notice": ("MPL-2.0",),
+    **{f"{key}{number.removesuffix('.0').replace('.', '')}-notice": tuple(f"{key.upper()}-{number}{x}" for x in ("", "-only", "-or-later", "+")) for key, number in (("gpl", "2.0"), ("gpl", "3.0"), ("lgpl", "2.1"), ("lgpl", "3.0"), ("agpl", "3.0"))},
+    "unlicense": ("Unlicense",), "cc0-notice": ("CC0-1.0",), "cc-by-notice": ("CC-BY-4.0",), "cc-by-sa-notice": ("CC-BY-SA-4.0",), "cc-by-nc-notice": ("CC-BY-NC-4.0",),
+}
 _GNU = "General Public License as published by the Free Software Foundation"
 # Sentences of the licence texts and of the headers they recommend, found anywhere.
 SENTENCES = {
@@ -78,7 +84,7 @@ RULES = (
     ("CC-BY-NC-4.0", "noncommercial", ("cc-by-nc-(?:notice|title)",)),
 )
 # Each known sentence holds one of these; texts without any are not searched.
-_HINT = "(?i)licen[sc]e|permission|redistribution|public domain|(?:released|distributed) +under|may be used to endorse|legal code"
+_HINT = "(?i)" + "licen[sc]e|permission|redistribution|public domain|(?:released|distributed|terms of|licensed) (?:under|the)|may be used to endorse|legal code".replace(" ", "[^a-zA-Z0-9]+")
 
 
 def _words(sentence: str) -> str:
@@ -94,6 +100,8 @@ def licence_sentences(documents: DataFrame) -> DataFrame:
     """(doc_id, known): the identifiers of each document's known licence sentences in text order."""
     notices = {_words(f"{opening} {name}"): key for key, names in NAMES.items() for name in names for opening in OPENINGS}
     passages = {_words(form): key for key, forms in SENTENCES.items() for form in forms}
+    passages |= {_words(f"under the terms of {name}"): key for key, names in NAMES.items() for name in names if name.startswith("the ")}
+    passages |= {_words(f"SPDX-License-Identifier: {name}"): key for key, names in IDENTIFIERS.items() for name in names}
     # "|" ends a sentence and "/" a line; everything else between words is a blank.
     text = F.regexp_replace(F.translate(F.lower("text"), "|/\n", "  /"), r"[.!?:;](?=[\s/]|$)", "|")
     text = F.regexp_replace(text, "[^a-z0-9|/]+", " ")

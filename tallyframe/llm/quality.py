@@ -28,15 +28,15 @@ def _pairs(items: str) -> Column:
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
-    """(doc_id, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed) per row."""
+    """(doc_id, source, copy, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed) per row; copy is the text's hash."""
     text = F.coalesce(F.col("text"), F.lit(""))
     bare = trimmed(text)
-    rows = documents.select("doc_id", "source", text.alias("text"), F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACE_RUN)).alias("words"))
+    rows = documents.select("doc_id", "source", F.xxhash64("text").alias("copy"), text.alias("text"), F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACE_RUN)).alias("words"))
     filled = F.filter(lines(F.col("text")), lambda line: trimmed(line) != "")
     n = F.greatest(F.size("words") - 2, F.lit(0))
     triples = F.arrays_zip(*(F.slice("words", F.lit(i), n).alias(f"w{i}") for i in (1, 2, 3)))
     rows = rows.select(
-        "doc_id", "source",
+        "doc_id", "source", "copy",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
@@ -54,39 +54,34 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     rows = rows.select("*", F.when(F.size("places") > 0, covered + 3).otherwise(0).cast("long").alias("n_repeat_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return rows.select(
-        "doc_id", "source", "n_words", "word_chars", "n_symbols",
+        "doc_id", "source", "copy", "n_words", "word_chars", "n_symbols",
         (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long").alias("n_dup_lines"), "n_repeat_words", failed.alias("base_failed"),
     )
 
 
-def _host() -> Column:
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))  # no source is a source of its own
+def _host(source: str) -> Column:
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))  # no source is a source of its own
 
 
 def _boilerplate_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, host, copy, total, line, size): every line of a document that stands in too many texts of its source."""
-    host = _host().alias("host")
-    parts = documents.select("doc_id", host, F.xxhash64("text").alias("copy"), F.length("text").alias("total"), F.explode(lines(F.col("text"))).alias("line"))
-    parts = parts.select("doc_id", "host", "copy", "total", line_key(F.col("line")).alias("key")).filter("key != ''")
-    parts = parts.select("doc_id", "host", "copy", "total", F.xxhash64("key").alias("line"), F.length("key").alias("size"))
+    """(host, copy, total, line, size): every line of a text that stands in too many texts of its source, once per place."""
+    host = _host("source").alias("host")
+    parts = documents.select(host, F.xxhash64("text").alias("copy"), F.length("text").alias("total"), F.posexplode(lines(F.col("text"))).alias("place", "line"))
+    parts = parts.select("host", "copy", "total", "place", line_key(F.col("line")).alias("key")).filter("key != ''")
+    parts = parts.select("host", "copy", "total", "place", F.xxhash64("key").alias("line"), F.length("key").alias("size"))
     texts = documents.select(host, F.xxhash64("text").alias("copy")).groupBy("host").agg(F.count_distinct("copy").alias("n_texts"))
     spread = parts.groupBy("host", "line").agg(F.count_distinct("copy").alias("n")).filter(F.col("n") >= MIN_LINE_TEXTS)
     frequent = spread.join(texts, "host").filter(F.col("n") > MAX_LINE_SHARE * F.col("n_texts")).select("host", "line")
-    return parts.join(frequent, ["host", "line"])
+    return parts.join(frequent, ["host", "line"]).dropDuplicates(["host", "copy", "place"])
 
 
-def boilerplate_characters(documents: DataFrame) -> DataFrame:
-    """(doc_id, lost, total): characters in boilerplate lines and in all lines, for documents that have boilerplate."""
-    return _boilerplate_lines(documents).groupBy("doc_id").agg(F.sum("size").alias("lost"), F.max("total").alias("total"))
+def boilerplate(documents: DataFrame) -> DataFrame:
+    """(host, copy, lost, total, lines) of each different text that has boilerplate: its characters there and in all, and the lines' hashes."""
+    return _boilerplate_lines(documents).groupBy("host", "copy").agg(F.sum("size").alias("lost"), F.max("total").alias("total"), F.collect_set("line").alias("lines"))
 
 
-def without_boilerplate(documents: DataFrame) -> DataFrame:
-    """The documents with their boilerplate lines taken out of `text`; all rows and other columns stay."""
-    found = _boilerplate_lines(documents).groupBy(F.col("host").alias("_host"), F.col("copy").alias("_copy")).agg(F.collect_set("line").alias("_lines"))
-    joined = documents.join(found, (_host() == F.col("_host")) & (F.xxhash64(documents["text"]) == F.col("_copy")), "left")
-    rest = F.array_join(F.filter(lines(F.col("text")), lambda line: (line_key(line) == "") | ~F.array_contains("_lines", F.xxhash64(line_key(line)))), "\n")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(rest).alias("text")
-    return joined.select(*(text if c == "text" else F.col(c) for c in documents.columns))
+def _depleted() -> Column:
+    return F.coalesce(F.col("lost") > MAX_BOILERPLATE_SHARE * F.col("total"), F.lit(False))
 
 
 def judge(documents: DataFrame) -> DataFrame:
@@ -94,19 +89,25 @@ def judge(documents: DataFrame) -> DataFrame:
 
     A document fails with fewer than 50 words, with more than half its words in repeated three-word windows, or if
     lines that stand in over 5% of its source's different texts make up more than half of it. Null and empty
-    texts fail. Rows that share a doc_id are judged alike on boilerplate. Other columns are ignored.
+    texts fail. The verdict depends on text and source only, so repeated rows, and rows without a doc_id or with a shared one,
+    are each judged on their own. An empty table gives no rows. Other columns are ignored.
     """
-    lost = boilerplate_characters(documents).select(F.col("doc_id").alias("id"), (F.col("lost") > MAX_BOILERPLATE_SHARE * F.col("total")).alias("depleted"))
-    rows = text_statistics(documents)
-    joined = rows.join(lost, rows["doc_id"].eqNullSafe(lost["id"]), "left").drop("id")
-    return joined.withColumn("kept", ~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False))).drop("depleted")
+    rows = text_statistics(documents).withColumn("host", _host("source"))
+    joined = rows.join(boilerplate(documents).drop("lines"), ["host", "copy"], "left")
+    return joined.withColumn("kept", ~F.col("base_failed") & ~_depleted()).drop("host", "copy", "lost", "total")
 
 
 def passing_documents(documents: DataFrame) -> DataFrame:
-    """The documents that pass all rules, without their boilerplate lines."""
-    failed = judge(documents).filter(~F.col("kept")).select(F.col("doc_id").alias("failed_id"))
-    rest = without_boilerplate(documents)
-    return rest.join(failed, rest["doc_id"].eqNullSafe(failed["failed_id"]), "left_anti")
+    """The documents that pass all rules, as `judge` has them, without their boilerplate lines.
+
+    All columns stay, whatever their names. Repeated rows stay or go together; an empty table gives no rows.
+    """
+    whole = documents.select(F.struct("*").alias("doc_id"), "source", "text")  # the row takes the place of its id
+    rows = text_statistics(whole).filter("not base_failed").select(F.col("doc_id").alias("row"), _host("source").alias("host"), "copy")
+    rows = rows.join(boilerplate(documents), ["host", "copy"], "left").filter(~_depleted())
+    rest = F.array_join(F.filter(lines(F.col("row.text")), lambda line: (line_key(line) == "") | ~F.array_contains("lines", F.xxhash64(line_key(line)))), "\n")
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(rest)
+    return rows.select(*((text if c == "text" else F.col("row").getField(c)).alias(c) for c in documents.columns))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

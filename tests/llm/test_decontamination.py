@@ -68,3 +68,13 @@ def test_digest_of_items(spark, tmp_path):
     row = benchmark_overlap(spark, str(tmp_path)).first()
     assert (row["n_hit"], row["n_items"], row["contaminated"]) == (3, 2, True)
     assert row["items_sha256"] == hashlib.sha256(b"10,9").hexdigest()
+
+
+def test_clean_rows_without_id_stay(spark):
+    item = " ".join(f"item{i}" for i in range(12))
+    rows = [(None, f"x {item}"), (None, "clean"), (None, None), (3, item), (3, "clean too"), (4, "")]
+    table = spark.createDataFrame([(*r, 1) for r in rows], "doc_id int, text string, row int")
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert sorted(str(tuple(r)) for r in clean_documents(table, items).collect()) == sorted(str((*r, 1)) for r in rows if r[1] is None or "item" not in r[1])
+    assert clean_documents(table, items.filter("false")).count() == len(rows)
+    assert clean_documents(table.filter("false"), items).count() == 0

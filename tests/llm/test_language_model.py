@@ -50,9 +50,7 @@ ROWS += [(None, None), (None, "b1 b2"), (400, ""), (401, " \n\t "), (402, "b1\x0
 
 
 @pytest.mark.parametrize("batch_bytes", [1 << 24, 1500])
-def test_scores_equal_plain_model(spark, monkeypatch, batch_bytes):
-    monkeypatch.setattr(language_model, "BATCH_BYTES", batch_bytes)
-    monkeypatch.setattr(language_model, "RANGE_BYTES", 2 * batch_bytes)
+def test_scores_equal_plain_model(spark, batch_bytes):
     held_out = [i is None or zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in ROWS]
     model = Plain([t for (_, t), h in zip(ROWS, held_out, strict=True) if not h])
     want = []
@@ -61,7 +59,7 @@ def test_scores_equal_plain_model(spark, monkeypatch, batch_bytes):
         score = sum(math.log10(model.pair(a, b)) for a, b in zip(["begin", *found], found, strict=False))
         want.append((str(i), held, len(found), sum(t in model.words for t in found), model.words.total(), round(sum(math.log10(model.single(t)) for t in found), 6), round(score, 6)))
     docs = spark.createDataFrame([(*r, 1, "x") for r in ROWS], "doc_id long, text string, batch int, kind string").repartition(3)
-    got = [(str(r[0]), *r[1:5], round(r[5], 6), round(r[6], 6)) for r in language_model.scores(docs).collect()]
+    got = [(str(r[0]), *r[1:5], round(r[5], 6), round(r[6], 6)) for r in language_model.scores(docs, batch_bytes=batch_bytes, range_bytes=2 * batch_bytes).collect()]
     assert Counter(got) == Counter(want)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.llm.line_dedup import PerfectHash, dedup_lines, line_deduplication, without_repeated_lines
-from tallyframe.llm.quality import judge, passing_documents, text_statistics
+from tallyframe.llm.quality import boilerplate, judge, passing_documents, text_statistics
 
 SPACE = " \t\n\x0b\x0c\r"
 TEXTS = [
@@ -81,7 +81,7 @@ def expected_statistics(text):
 def test_text_statistics(spark):
     random = np.random.default_rng(5)
     texts = TEXTS + [" ".join(random.choice(list("abcd"), random.integers(0, 80))) for _ in range(60)]
-    got = {r["doc_id"]: tuple(r)[2:] for r in text_statistics(documents(spark, texts)).collect()}
+    got = {r["doc_id"]: tuple(r)[3:] for r in text_statistics(documents(spark, texts)).collect()}
     assert got == {i: expected_statistics(t) for i, t in enumerate(texts)}
 
 
@@ -104,3 +104,30 @@ def test_boilerplate_lines_are_taken_out_of_kept_documents(spark):
     out = passing_documents(table)
     assert out.columns == table.columns
     assert {r["doc_id"]: r["text"] for r in out.collect()} == {i: f"\n{body(i)}" if i < 25 else t for i, t in enumerate(texts)}
+
+
+def test_rows_without_id_and_repeated_rows_are_judged_by_their_text(spark):
+    body = lambda i, n=60: " ".join(f"w{i}x{j}" for j in range(n))
+    menu = " ".join(f"menu{j}" for j in range(50))
+    rows = [(None, "too short"), (None, body(0)), (7, body(1)), (7, "short"), (None, None)]
+    rows += [(i, f"{menu}\n{body(i)}") for i in range(100, 130)] + [(100, f"{menu}\n{body(100)}")] * 3
+    # Column names that the rules use themselves.
+    table = spark.createDataFrame([(*r, "s", 1, 2, 3) for r in rows], "doc_id int, text string, source string, host int, lines int, copy int")
+    out = passing_documents(table).collect()
+    assert out[0].asDict().keys() == dict.fromkeys(table.columns).keys()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in out) == sorted([("None", body(0)), ("7", body(1)), *[(str(i), body(i)) for i in range(100, 130)], *[("100", body(100))] * 3])
+    assert passing_documents(table.filter("false")).count() == 0
+
+
+def test_boilerplate_equals_plain_counts(spark):
+    random = np.random.default_rng(8)
+    texts = ["\n".join(f"Line {int(x)} " * int(x % 3 + 1) for x in random.zipf(1.5, random.integers(1, 9)) % 90) for _ in range(400)]
+    table = documents(spark, texts)
+    holders = {}
+    for text in set(texts):
+        for line in text.split("\n"):
+            holders.setdefault(line.strip().lower(), set()).add(text)
+    frequent = {line for line, held in holders.items() if line and len(held) >= 20 and len(held) > 0.05 * len(set(texts))}
+    lost = lambda text: sum(len(x.strip()) for x in text.split("\n") if x.strip().lower() in frequent)
+    assert frequent
+    assert sorted((r["lost"], r["total"]) for r in boilerplate(table).collect()) == sorted((lost(t), len(t)) for t in set(texts) if lost(t))

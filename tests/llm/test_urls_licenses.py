@@ -1,5 +1,6 @@
 """URL verdicts and licence scans on small rows made up for the tests."""
 
+from tallyframe.llm import licenses
 from tallyframe.llm.licenses import scan_licences
 from tallyframe.llm.urls import host_reputation, judge_urls, page_outcomes
 
@@ -90,3 +91,20 @@ modification, are permitted provided that the following conditions are met:
     ]
     table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id int, text string")
     assert {r["doc_id"]: r["licences"] for r in scan_licences(table).collect()} == {i: want for i, (_, want) in enumerate(cases)}
+
+
+def test_notices_in_odd_forms(spark):
+    texts = {
+        "Released\nunder MIT.": ["MIT"], "Distributed -- under\n# the ISC License": ["ISC"], "// SPDX-License-Identifier: MIT\ncode": ["MIT"],
+        "# spdx-license-identifier: GPL-3.0-or-later": ["GPL-3.0"], "You can redistribute it under the terms of the MIT license.": ["MIT"],
+        "SPDX-License-Identifier: other": [],
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r["doc_id"]: r["licences"] for r in scan_licences(table).collect()} == dict(enumerate(texts.values()))
+
+
+def test_every_known_sentence_passes_the_first_filter(spark):
+    sentences = [s for forms in [*licenses.SENTENCES.values()] for s in forms]
+    sentences += [f"{opening}\n* {name}" for names in licenses.NAMES.values() for name in names for opening in licenses.OPENINGS]
+    table = spark.createDataFrame([(i, s.replace(" ", " \n", 1)) for i, s in enumerate(sentences)], "doc_id int, text string")
+    assert licenses.licence_sentences(table).count() == len(sentences)
