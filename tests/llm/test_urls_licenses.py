@@ -1,6 +1,8 @@
 """URL verdicts and licence scans on small rows made up for the tests."""
 
-from tallyframe.llm import licenses
+import numpy as np
+
+from tallyframe.llm import licenses, urls
 from tallyframe.llm.licenses import scan_licences
 from tallyframe.llm.urls import host_reputation, judge_urls, page_outcomes
 
@@ -28,7 +30,7 @@ def test_hosts_with_many_bad_pages_are_blocked_and_small_ones_follow_their_domai
     rows += [("bad.fine.org", 1)] * 40 + [("new.fine.org", 1), ("unseen.fine.org", None)]
     got = {r["host"]: r for r in host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
     assert len(got) == 33
-    assert got["bad.fine.org"]["lowest"] > 0.5 > 0.3 > got["new.fine.org"]["lowest"]
+    assert got["bad.fine.org"]["certainty"] > 0.99 > 0.95 > got["new.fine.org"]["certainty"]
     assert got["h0.fine.org"]["mean"] < 0.2
     assert got["unseen.fine.org"]["mean"] < got["new.fine.org"]["mean"]
 
@@ -108,3 +110,18 @@ def test_every_known_sentence_passes_the_first_filter(spark):
     sentences += [f"{opening}\n* {name}" for names in licenses.NAMES.values() for name in names for opening in licenses.OPENINGS]
     table = spark.createDataFrame([(i, s.replace(" ", " \n", 1)) for i, s in enumerate(sentences)], "doc_id int, text string")
     assert licenses.licence_sentences(table).count() == len(sentences)
+
+
+def test_good_host_among_bad_ones_under_a_two_part_suffix_is_allowed(spark):
+    outcomes = spark.createDataFrame([(f"spam{i}.co.uk", 1) for i in range(40) for _ in range(30)] + [("www.bbc.co.uk", 0)], "host string, bad int")
+    pages = spark.createDataFrame([(1, "http://www.bbc.co.uk/a"), (2, "http://spam3.co.uk/a"), (3, "http://new.spam3.co.uk/")], "page_id int, url string")
+    assert {r["page_id"]: r["verdict"] for r in judge_urls(pages, outcomes).collect()} == {1: "allow", 2: "block", 3: "allow"}
+
+
+def test_beta_probability_equals_numeric_integral():
+    x = (np.arange(2_000_000) + 0.5) / 2_000_000
+    for a, b in [(1, 1), (2.5, 7), (40, 3), (0.9, 12), (300, 800)]:
+        log = (a - 1) * np.log(x) + (b - 1) * np.log1p(-x)
+        density = np.exp(log - log.max())
+        for limit in (0.1, 0.3, 0.8):
+            assert abs(urls.beta_above(limit, np.array([a]), np.array([b]))[0] - density[x > limit].sum() / density.sum()) < 1e-4
