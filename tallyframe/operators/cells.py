@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators.scans import running
 
 CELL = ["table_name", "row_key", "family", "qualifier"]
 VERSION = CELL + ["ts"]
@@ -135,8 +136,7 @@ def apply_mutations(mutations: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def cells_from_valid(valid: DataFrame, families: DataFrame) -> DataFrame:
-    """Cell state from validated mutations (re-sent copies may remain), or
-    from a compacted log holding the same kinds of rows."""
+    """Cell state from validated mutations (re-sent copies may remain)."""
     exact = valid.where(F.col("kind") == "Delete").select(*VERSION).distinct()
     alive = _puts(valid).join(exact, VERSION, "left_anti")
     top = keep_newest(alive, families)
@@ -160,27 +160,40 @@ def cells_from_valid(valid: DataFrame, families: DataFrame) -> DataFrame:
     return survived.select(*VERSION, "value", F.col("version").cast("int"))
 
 
-def compact(valid: DataFrame) -> DataFrame:
-    """Reduce validated mutations to the smallest log with the same effect:
-    one Put per (cell, ts) (largest mutation_id), one Delete per (cell, ts),
-    one DeleteColumn per cell and one DeleteFamily per (table, row, family),
-    each with the largest ts. Compacting is idempotent and order-free, so a
-    stored compacted log can absorb any batch, and any batch twice."""
-    point = F.col("kind").isin("Put", "Delete")
-    key_ts = F.when(point, F.col("ts"))
-    grouped = valid.groupBy(*CELL, "kind", key_ts.alias("_key_ts")).agg(
-        F.max_by(F.struct("ts", "value", "mutation_id"), F.struct("ts", "mutation_id")).alias("_m")
-    )
-    return grouped.select(
-        F.col("_m.mutation_id").alias("mutation_id"),
-        "table_name",
-        "row_key",
-        "family",
-        "qualifier",
-        F.col("_m.ts").alias("ts"),
-        "kind",
-        F.col("_m.value").alias("value"),
-    )
+def value_periods(mutations: DataFrame, families: DataFrame) -> DataFrame:
+    """(table_name, row_key, family, qualifier, value, valid_from, valid_to): each value a cell ever had, and from when until
+    when (excluded) it was current; valid_to is NULL for current ones. Version limits do not apply.
+
+    A value ends with the cell's next one, or with the first DeleteColumn or DeleteFamily at or after its own time. Both are found by
+    running scans from new to old, which split a hot row or cell over many tasks."""
+    valid = valid_mutations(mutations, families, dedupe=False)
+    exact = valid.where(F.col("kind") == "Delete").select(*VERSION).distinct()
+    written = _puts(valid).groupBy(*VERSION).agg(F.max_by("value", "mutation_id").alias("value")).join(exact, VERSION, "left_anti")
+    versions = written.withColumn("put", F.lit(1))
+
+    def with_deletes(rows: DataFrame, kind: str, keys: list[str]) -> DataFrame:
+        deletes = valid.where(F.col("kind") == kind).select(*keys, "ts").distinct().withColumn("put", F.lit(0))
+        return rows.unionByName(deletes, allowMissingColumns=True)
+
+    # A delete comes before a value of the same time, which it ends at once.
+    newest_first = [F.col("ts").desc(), F.col("put").asc()]
+    cells = running(with_deletes(versions, "DeleteColumn", CELL), CELL, newest_first, {"cell_end": ("last", F.col("ts"))})
+    row = ["table_name", "row_key", "family"]
+    order = [*newest_first, F.col("qualifier").asc()]
+    ended = running(with_deletes(cells.where("put = 1"), "DeleteFamily", row), row, order, {"row_end": ("last", F.when(F.col("put") == 0, F.col("ts")))})
+    periods = ended.where("put = 1").select(*CELL, "value", F.col("ts").alias("valid_from"), F.least("cell_end", "row_end").alias("valid_to"))
+    return periods.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+
+
+def changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The cells whose newest version differs in ts or value: 'added', 'removed' or 'changed', with both versions.
+
+    Both sides have one row per cell."""
+    sides = [side.select(*CELL, F.col("ts").alias(f"{name}_ts"), F.col("value").alias(f"{name}_value")) for side, name in ((before, "old"), (after, "new"))]
+    joined = sides[0].join(sides[1], CELL, "full")
+    change = F.when(F.col("old_ts").isNull(), "added").when(F.col("new_ts").isNull(), "removed").otherwise("changed")
+    same = F.col("old_ts").eqNullSafe(F.col("new_ts")) & F.col("old_value").eqNullSafe(F.col("new_value"))
+    return joined.where(~same).select(*CELL, change.alias("change"), "old_ts", "old_value", "new_ts", "new_value")
 
 
 def table_cells(cells: DataFrame, table: str) -> DataFrame:

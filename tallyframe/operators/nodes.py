@@ -148,10 +148,11 @@ def create_lifetimes(events: DataFrame, sessions: DataFrame, paths: Column | Non
     )
 
 
-def change_feed(events: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
-    """The effective changes in zxid order: 'created' for a create, 'changed'
-    for a set, 'deleted' for a delete of a path that exists; deletes of absent
-    paths give nothing. With `sessions`, an ephemeral node is absent after its session's end, until a later set."""
+def decided_changes(events: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+    """Every event with its `change`: 'created' for a create, 'changed' for a set, 'deleted' for a delete of a path that
+    exists, and NULL for a delete of an absent path.
+
+    With `sessions`, an ephemeral node is absent after its session's end, unless a set since its create happened later than that."""
     gone_at = F.lit(None).cast("timestamp")
     ev = events
     if sessions is not None:
@@ -159,23 +160,25 @@ def change_feed(events: DataFrame, sessions: DataFrame | None = None) -> DataFra
         gone_at = F.when((F.col("op") == "create") & is_ephemeral("mode"), F.col("_closed_at"))
     ev = ev.select("zxid", "path", "op", "data", "event_at", gone_at.alias("_gone_at")).distinct()
     # The struct keeps the end of the latest create only, even when that is NULL.
-    latest_create = F.when(F.col("op") == "create", F.struct("_gone_at"))
-    ev = running(ev, ["path"], [F.col("zxid").asc()], {
-        "_prev": ("last", F.struct("op", "event_at")), "_create": ("last", latest_create),
-    })
-    prev_op, ended = F.col("_prev.op"), F.col("_create._gone_at")
-    set_again = (prev_op == "set") & (F.col("_prev.event_at") > ended)
-    vanished = F.coalesce((F.col("event_at") > ended) & ~set_again, F.lit(False))
+    latest_create = F.when(F.col("op") == "create", F.struct("zxid", "_gone_at"))
+    ev = running(ev, ["path"], [F.col("zxid").asc()], {"_prev_op": ("last", F.col("op")), "_create": ("last", latest_create)})
+    if sessions is not None:
+        # The latest set since the create; sets after earlier creates compare lower.
+        set_since = F.when(F.col("op") == "set", F.struct(F.col("_create.zxid").alias("made"), "event_at"))
+        ev = running(ev, ["path"], [F.col("zxid").asc()], {"_set": ("max", set_since)})
+        set_again = (F.col("_set.made") == F.col("_create.zxid")) & (F.col("_set.event_at") > F.col("_create._gone_at"))
+        vanished = F.coalesce((F.col("event_at") > F.col("_create._gone_at")) & ~F.coalesce(set_again, F.lit(False)), F.lit(False))
+    else:
+        vanished = F.lit(False)
+    exists = F.col("_prev_op").isNotNull() & (F.col("_prev_op") != "delete") & ~vanished
     change = (
         F.when(F.col("op") == "create", F.lit("created"))
         .when(F.col("op") == "set", F.lit("changed"))
-        .when((F.col("op") == "delete") & prev_op.isNotNull() & (prev_op != "delete") & ~vanished, F.lit("deleted"))
-    )
-    feed = ev.withColumn("change", change).where(F.col("change").isNotNull())
-    return feed.select(
-        "zxid",
-        "path",
-        "change",
-        F.when(F.col("change") != "deleted", F.col("data")).alias("data"),
-        "event_at",
+        .when((F.col("op") == "delete") & exists, F.lit("deleted"))
     )
+    return ev.select("zxid", "path", change.alias("change"), F.when(F.col("op") != "delete", F.col("data")).alias("data"), "event_at")
+
+
+def change_feed(events: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+    """The changes that take effect, in zxid order, as `decided_changes` finds them."""
+    return decided_changes(events, sessions).where("change is not null")

@@ -73,8 +73,8 @@ def running(
     summary = tagged.groupBy("_part", *keys).agg(*totals)
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
-        "_part",
-        *keys,
+        F.col("_part").alias("_own_part"),
+        *[F.col(k).alias(f"_own_{k}") for k in keys],
         *[
             (
                 F.last(f"_tot_{name}", ignorenulls=True).over(before)
@@ -84,7 +84,10 @@ def running(
             for name, (kind, _) in specs.items()
         ],
     )
-    joined = tagged.join(carried, ["_part", *keys], "left")
+    same = F.col("_part") == F.col("_own_part")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_own_{k}"))
+    joined = tagged.join(carried, same, "left")
     for name, (kind, _) in specs.items():
         loc, car = F.col(f"_loc_{name}"), F.col(f"_car_{name}")
         if kind == "max":
@@ -98,5 +101,5 @@ def running(
         else:
             out = F.coalesce(loc, car)
         joined = joined.withColumn(name, out)
-    drop = ["_rid", "_part"] + [f"_{p}_{name}" for name in specs for p in ("in", "loc", "car")]
+    drop = ["_rid", "_part", "_own_part"] + [f"_own_{k}" for k in keys] + [f"_{p}_{name}" for name in specs for p in ("in", "loc", "car")]
     return joined.drop(*drop)

@@ -17,7 +17,7 @@ from tallyframe.operators.aggregate import count_by_key, distinct_rows, group_va
 from tallyframe.operators.combine import join_right
 from tallyframe.operators.ordering import sample_fraction, with_slices
 from tallyframe.operators.positions import with_positions
-from tallyframe.session import new_output_dir
+from tallyframe.session import new_output_dir, shared_dir
 from tallyframe.sources.cell_store import CellStore
 from tallyframe.sources.tables import load
 
@@ -40,23 +40,28 @@ def cell_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- writing tables ------------------------------------------------------------
 
+def _new_store(spark: SparkSession, data_dir: str) -> CellStore:
+    """New, empty tables with the declared families."""
+    store = CellStore(spark, new_output_dir(spark, "cell_store"))
+    shared_dir(spark)
+    store.create_tables(_families(spark, data_dir))
+    return store
+
+
 def cell_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the valid Puts into new tables with the declared families and
     limits (refusing existing tables), then read the stored cells back."""
-    families = _families(spark, data_dir)
-    store = CellStore(spark, new_output_dir(spark, "cell_store"))
-    store.create_tables(families, C.load_puts(_mutations(spark, data_dir), families))
-    return store.read_cells().select(*VERSION_COLS)
+    store = _new_store(spark, data_dir)
+    store.load(C.load_puts(_mutations(spark, data_dir), _families(spark, data_dir)))
+    return store.read_mutations().select(*VERSION_COLS)
 
 
 def cell_mutation_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole log into a stored table: rejects are quarantined, valid
-    mutations compacted into the stored log (a rerun applies nothing twice),
-    and the visible cells read back."""
-    families = _families(spark, data_dir)
-    store = CellStore(spark, new_output_dir(spark, "cell_store"))
-    store.merge(_mutations(spark, data_dir), families, batch_id=0)
-    return store.current_cells(families).select(*VERSION_COLS)
+    """Merge the whole log into stored tables: rejects are quarantined, valid
+    mutations stored (a rerun applies nothing twice), and the visible cells read back."""
+    store = _new_store(spark, data_dir)
+    store.merge(_mutations(spark, data_dir), 0)
+    return store.current_cells().select(*VERSION_COLS)
 
 
 def cell_mutation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,37 +69,41 @@ def cell_mutation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.rejected_mutations(_mutations(spark, data_dir), _families(spark, data_dir))
 
 
-def _rewrite(spark: SparkSession, families: DataFrame, cells: DataFrame) -> CellStore:
-    """Store a table snapshot in a new folder (Parquet folders are not
-    rewritten while they are being read)."""
-    store = CellStore(spark, new_output_dir(spark, "cell_store"))
-    store.create_tables(families, cells)
-    return store
+def cell_table_incremental_load(spark: SparkSession, data_dir: str, split_ts: int = 1773619200000) -> DataFrame:
+    """Load the mutations before `split_ts` (16 March 2026) into new tables, merge the others, and report
+    each cell whose current value changed: what a nightly load did to the tables."""
+    store, log = _new_store(spark, data_dir), _mutations(spark, data_dir)
+    store.merge(log.where(F.col("ts") < split_ts), 0)
+    before = C.newest(store.current_cells()).checkpoint()  # as it was; a later read would see the merge
+    store.merge(log.where(F.col("ts") >= split_ts), 1)
+    return C.changed_cells(before, C.newest(store.current_cells()))
 
 
 def cell_alter_family(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the family changes to the stored catalog, then enforce the new
-    limits on the stored cells; raised limits bring nothing back."""
-    families = _families(spark, data_dir)
-    before = _rewrite(spark, families, cell_state(spark, data_dir))
-    changes = load(spark, data_dir, "family_changes")
-    new_cells, new_families = C.alter_families(before.read_cells(), before.read_families(), changes)
-    after = _rewrite(spark, new_families, new_cells)
-    return after.read_cells().select(*VERSION_COLS)
+    """Apply the family changes to the stored tables and their cells; raised
+    limits bring nothing back."""
+    store = _new_store(spark, data_dir)
+    store.merge(_mutations(spark, data_dir), 0)
+    store.alter_families(load(spark, data_dir, "family_changes"))
+    return store.current_cells().select(*VERSION_COLS)
 
 
 def cell_drop_family(spark: SparkSession, data_dir: str, table: str = "web:page_meta", family: str = "raw") -> DataFrame:
     """Drop a family's declaration and all its cells; the other families of
     the table are unchanged."""
-    families = _families(spark, data_dir)
-    before = _rewrite(spark, families, cell_state(spark, data_dir))
-    cells, new_families = C.drop_family(before.read_cells(), before.read_families(), table, family)
-    after = _rewrite(spark, new_families, cells)
-    return C.table_cells(after.read_cells(), table).select(*TABLE_COLS)
+    store = _new_store(spark, data_dir)
+    store.merge(_mutations(spark, data_dir), 0)
+    store.drop_family(table, family)
+    return C.table_cells(store.current_cells(), table).select(*TABLE_COLS)
 
 
 # --- reads ---------------------------------------------------------------------
 
+def cell_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value each cell ever had, with the period in which it was current."""
+    return C.value_periods(_mutations(spark, data_dir), _families(spark, data_dir))
+
+
 def cell_get(spark: SparkSession, data_dir: str) -> DataFrame:
     """All retained versions of info:name and options:disabled for row
     u0000000042 and every row key ending in '1', numbered 1 = newest."""
@@ -345,6 +354,35 @@ CELL_MUTATION_APPLY_SQL = f"""
 SELECT table_name, row_key, family, qualifier, ts, value FROM ({CELL_STATE_SQL})
 """
 
+def _newest_before(end: str) -> str:
+    """The newest version of each cell after the mutations with ts before `end`."""
+    state = CELL_STATE_SQL.replace("FROM cell_mutations)", f"FROM cell_mutations WHERE ts < {end})")
+    return f"SELECT * FROM ({state}) WHERE version = 1"
+
+
+CELL_TABLE_INCREMENTAL_LOAD_SQL = f"""
+SELECT coalesce(b.table_name, a.table_name) AS table_name, coalesce(b.row_key, a.row_key) AS row_key,
+       coalesce(b.family, a.family) AS family, coalesce(b.qualifier, a.qualifier) AS qualifier,
+       CASE WHEN b.ts IS NULL THEN 'added' WHEN a.ts IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.ts AS old_ts, b.value AS old_value, a.ts AS new_ts, a.value AS new_value
+FROM ({_newest_before("1773619200000")}) b FULL JOIN ({_newest_before("9223372036854775807")}) a
+  ON a.table_name = b.table_name AND a.row_key = b.row_key AND a.family = b.family AND a.qualifier = b.qualifier
+WHERE a.ts IS DISTINCT FROM b.ts OR a.value IS DISTINCT FROM b.value
+"""
+
+CELL_VALUE_HISTORY_SQL = f"""
+WITH {_VALID},
+p AS (SELECT table_name, row_key, family, qualifier, ts, arg_max(value, mutation_id) AS value FROM v WHERE kind = 'Put' GROUP BY ALL),
+s AS (SELECT * FROM p ANTI JOIN (SELECT * FROM v WHERE kind = 'Delete') USING (table_name, row_key, family, qualifier, ts)),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY ts) AS next_ts FROM s),
+c AS (SELECT n.*, d.ts AS col_ts FROM n ASOF LEFT JOIN (SELECT * FROM v WHERE kind = 'DeleteColumn') d
+      ON n.table_name = d.table_name AND n.row_key = d.row_key AND n.family = d.family AND n.qualifier = d.qualifier AND n.ts <= d.ts),
+e AS (SELECT c.*, d.ts AS fam_ts FROM c ASOF LEFT JOIN (SELECT * FROM v WHERE kind = 'DeleteFamily') d
+      ON c.table_name = d.table_name AND c.row_key = d.row_key AND c.family = d.family AND c.ts <= d.ts)
+SELECT table_name, row_key, family, qualifier, value, ts AS valid_from, least(next_ts, col_ts, fam_ts) AS valid_to
+FROM e WHERE least(next_ts, col_ts, fam_ts) IS NULL OR least(next_ts, col_ts, fam_ts) > ts
+"""
+
 CELL_TABLE_LOAD_SQL = f"""
 WITH {_VALID},
 p AS (SELECT table_name, row_key, family, qualifier, ts,

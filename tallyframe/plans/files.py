@@ -15,6 +15,7 @@ from tallyframe.functions.paths import ancestor_dirs, base_name, parent_path
 from tallyframe.operators.aggregate import combine_by_key, fold_sum, reduce_all, reduce_by_key
 from tallyframe.operators.positions import with_positions
 from tallyframe.operators.rows import map_values
+from tallyframe.operators.scans import running
 from tallyframe.session import new_output_dir
 from tallyframe.sources.tables import FILE_STATUS, load
 
@@ -32,6 +33,27 @@ def files(spark: SparkSession, data_dir: str, columns: list[str] | None = None)
     return listing(spark, data_dir, columns).where(~F.col("is_dir"))
 
 
+def small_file_merge_plan(spark: SparkSession, data_dir: str, block_size: int = 128 << 20) -> DataFrame:
+    """Which small files of each folder to merge into one: path, folder, length and merge_group."""
+    hidden = F.col("path").rlike(r"(^|/)[._]")
+    small = files(spark, data_dir, ["length"]).where((F.col("length") > 0) & (F.col("length") < block_size) & ~hidden)
+    return merge_groups(small.select("path", parent_path("path").alias("folder"), "length"), block_size)
+
+
+def merge_groups(small: DataFrame, block_size: int) -> DataFrame:
+    """Add `merge_group`: groups of at most `block_size` bytes in each folder, at most 1 + floor(bytes / half a block) of them.
+
+    Files over half a block are groups of their own. The others are laid end to end; those that begin in the same
+    half block form a group, which is less than a block long. Both need only running sums, so one huge folder
+    is planned by many tasks."""
+    half = block_size // 2
+    large = F.col("length") > half
+    order = [F.when(large, 0).otherwise(1).asc(), F.col("path").asc()]
+    placed = running(small, ["folder"], order, {"n_large": ("sum", large.cast("long")), "start": ("sum", F.when(large, 0).otherwise(F.col("length")))})
+    group = F.coalesce("n_large", F.lit(0)) + F.when(large, 0).otherwise(F.floor(F.coalesce("start", F.lit(0)) / half))
+    return placed.select("path", "folder", "length", group.cast("long").alias("merge_group"))
+
+
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file, recursively: path, parent, name, length, modified, and
     hidden (name starts with '.' or '_')."""

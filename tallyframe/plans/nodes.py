@@ -83,6 +83,36 @@ def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def service_capacity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hour, how many members were up: fewest, most and on average, and how many joined and left."""
+    return capacity_by_hour(member_history(spark, data_dir))
+
+
+def capacity_by_hour(history: DataFrame) -> DataFrame:
+    """(hour, min_up, max_up, mean_up, n_joined, n_left) from the first join to the last change, quiet hours included.
+
+    `history` has joined_at and left_at (NULL while up). Changes at one instant count together. Only the instants are sorted,
+    over many tasks, so neither a busy hour nor a long history ends up in one."""
+    up = F.col("left_at").isNull() | (F.col("left_at") > F.col("joined_at"))
+    joins = history.select(F.col("joined_at").alias("at"), up.cast("long").alias("delta"), F.lit(1).alias("joined"), F.lit(0).alias("left"))
+    leaves = history.where("left_at is not null").select(F.col("left_at").alias("at"), (-up.cast("long")).alias("delta"), F.lit(0).alias("joined"), F.lit(1).alias("left"))
+    changes = joins.union(leaves).groupBy("at").agg(*[F.sum(c).alias(c) for c in ("delta", "joined", "left")])
+    ends = history.agg(F.date_trunc("hour", F.min("joined_at")).alias("first"), F.date_trunc("hour", F.greatest(F.max("joined_at"), F.max("left_at"))).alias("last"))
+    hours = ends.where("first is not null").select(F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("at"))
+    marks = hours.select("at", *[F.lit(0).cast("long").alias(c) for c in ("delta", "joined", "left")], F.lit(True).alias("start"))
+    instants = changes.withColumn("start", F.lit(False)).union(marks).groupBy("at").agg(*[F.sum(c).alias(c) for c in ("delta", "joined", "left")], F.max("start").alias("start"))
+    levels = running(instants, [], [F.col("at").asc()], {"level": ("sum", F.col("delta"))}, include_current=True)
+    hour = F.date_trunc("hour", "at")
+    # A level holds until the hour's end; each later change adds its part of the hour.
+    rest = 3_600_000_000 - (F.unix_micros("at") - F.unix_micros(hour))
+    area = F.sum(F.when(F.col("start"), F.col("level") * 3_600_000_000).otherwise(F.col("delta") * rest))
+    by_hour = levels.groupBy(hour.alias("hour")).agg(
+        F.min("level").alias("min_up"), F.max("level").alias("max_up"), (area / 3_600_000_000).alias("mean_up"),
+        F.sum("joined").alias("n_joined"), F.sum("left").alias("n_left"), F.max("start").alias("_in_range"),
+    )
+    return by_hour.where("_in_range").drop("_in_range")
+
+
 def lock_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lock waiter /locks/<res>/seq-<n>: when it acquired the lock
     (it exists and no existing sibling has a smaller n) and when it released it.
@@ -95,17 +125,11 @@ def lock_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     waiters = waiters.select("path", "zxid", "created_at", "ended_at").unionByName(N.older_nodes(events), allowMissingColumns=True)
     seq = F.regexp_extract("path", r"seq-([0-9]+)$", 1).cast("decimal(38,0)")
     ranked = waiters.withColumn("resource", parent_path("path")).withColumn("_n", seq)
-    # Ends of all smaller siblings: a running scan over the lock's waiters,
-    # split over many tasks even for a lock with a huge queue.
-    with_prev = running(
-        ranked,
-        ["resource"],
-        [F.col("_n").asc(), F.col("zxid").asc()],
-        {
-            "_prev_end": ("max", F.col("ended_at")),
-            "_prev_open": ("sum", F.when(F.col("ended_at").isNull(), 1).otherwise(0)),
-        },
-    ).withColumn("_prev_open", F.coalesce("_prev_open", F.lit(0)))
+    # Ends of all siblings with a smaller n: a running scan over the lock's
+    # distinct numbers, split over many tasks even for a lock with a huge queue.
+    numbers = ranked.groupBy("resource", "_n").agg(F.max("ended_at").alias("_end"), F.count_if(F.col("ended_at").isNull()).alias("_open"))
+    before = running(numbers, ["resource"], [F.col("_n").asc()], {"_prev_end": ("max", F.col("_end")), "_prev_open": ("sum", F.col("_open"))})
+    with_prev = ranked.join(before.drop("_end", "_open"), ["resource", "_n"]).withColumn("_prev_open", F.coalesce("_prev_open", F.lit(0)))
     candidate = F.greatest(F.col("created_at"), F.coalesce(F.col("_prev_end"), F.col("created_at")))
     acquired = F.when(
         (F.col("_prev_open") == 0) & (F.col("ended_at").isNull() | (F.col("ended_at") > candidate)), candidate
@@ -352,6 +376,20 @@ SELECT path, session_id, created_at AS joined_at, least(del_at, close_at) AS lef
 FROM lt WHERE regexp_matches(path, '^/servers/[^/]+$')
 """
 
+SERVICE_CAPACITY_HOURLY_SQL = f"""
+WITH m AS ({MEMBER_HISTORY_SQL}),
+h AS (SELECT unnest(generate_series(date_trunc('hour', min(joined_at)), date_trunc('hour', greatest(max(joined_at), max(left_at))), INTERVAL 1 HOUR)) AS hour FROM m),
+t AS (SELECT hour, hour AS t0 FROM h
+      UNION SELECT date_trunc('hour', joined_at), joined_at FROM m
+      UNION SELECT date_trunc('hour', left_at), left_at FROM m WHERE left_at >= (SELECT min(hour) FROM h)),
+n AS (SELECT hour, t0, (SELECT count(*) FROM m WHERE joined_at <= t.t0 AND (left_at IS NULL OR t.t0 < left_at)) AS up,
+             coalesce(lead(t0) OVER (PARTITION BY hour ORDER BY t0), hour + INTERVAL 1 HOUR) AS t1 FROM t)
+SELECT hour, min(up) AS min_up, max(up) AS max_up, sum(up * (epoch_us(t1) - epoch_us(t0))) / 3.6e9 AS mean_up,
+       (SELECT count(*) FROM m WHERE date_trunc('hour', joined_at) = n.hour) AS n_joined,
+       (SELECT count(*) FROM m WHERE date_trunc('hour', left_at) = n.hour) AS n_left
+FROM n GROUP BY hour
+"""
+
 LOCK_HOLDERS_SQL = f"""
 WITH {_LIFETIMES},
 w AS (SELECT regexp_replace(path, '/[^/]*$', '') AS resource, path, created_at,

@@ -19,6 +19,7 @@ from tallyframe.operators.aggregate import aggregate_by_key
 from tallyframe.operators.combine import union_all
 from tallyframe.operators.mapreduce import map_reduce
 from tallyframe.operators.ordering import take_sample_with_replacement
+from tallyframe.operators.search import read_search_index, search_index, write_search_index
 from tallyframe.operators.words import (
     distinct_lines,
     first_letter_bucket,
@@ -110,6 +111,13 @@ def tokens_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens_with_position(lines, keep=["file_path", "line_offset"])
 
 
+def text_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word the files and lines that hold it, weighted by how telling the word is; stored for fast lookups."""
+    path = new_output_dir(spark, "search_index")
+    write_search_index(search_index(_lines(spark, data_dir)), path)
+    return read_search_index(spark, path)
+
+
 def top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The n most frequent non-empty words; ties by word in byte order; rank 1..n."""
     counts = word_count(spark, data_dir).where(F.col("word") != "")
@@ -273,6 +281,14 @@ SELECT file_path, line_offset, (generate_subscripts(t, 1) - 1)::INT AS pos, unne
 FROM (SELECT file_path, line_offset, {_TOKENS} AS t FROM {_DISTINCT_LINES})
 """
 
+TEXT_SEARCH_INDEX_SQL = f"""
+WITH t AS (SELECT word, file_path, line_offset FROM (
+  SELECT file_path, line_offset, unnest({_TOKENS}) AS word FROM {_DISTINCT_LINES}) WHERE word <> ''),
+g AS (SELECT word, file_path, count(*) AS cnt, list_sort(list(DISTINCT line_offset)) AS line_offsets FROM t GROUP BY ALL)
+SELECT *, count(*) OVER (PARTITION BY word) AS n_files,
+       cnt * ln((SELECT count(DISTINCT file_path) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS tf_idf FROM g
+"""
+
 TOP_WORDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY cnt DESC, word)::INT AS rank, word, cnt
 FROM ({WORD_COUNT_SQL}) WHERE word <> ''

@@ -3,10 +3,15 @@ key<TAB>value files."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.session import ship_package
 
 def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """One row per line of the text files under `path`: column `line`.
@@ -20,25 +25,45 @@ def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None
     return df
 
 
+def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to the rows of each split (file, block, line, n_bytes) the bytes of the split's lines before them."""
+    split, done = None, 0
+    for batch in batches:
+        path, block, size = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_numpy(), batch.column(3).to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]) | (path[1:] != path[:-1])])) if len(block) else []
+        before = np.cumsum(size) - size
+        for start, end in zip(starts, [*starts[1:], len(block)], strict=True):
+            if (path[start], block[start]) != split:
+                split, done = (path[start], block[start]), 0
+            before[start:end] += done - before[start]
+            done = int(before[end - 1] + size[end - 1])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(before)], names=["file_path", "block", "raw", "before"])
+
+
 def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """(file_path, line_offset, line) for every line of the text files under `path`.
+    """(file_path, byte_offset, line) for every line of the UTF-8 text files under `path`.
 
-    The offset counts UTF-8 bytes from the start of the file, terminators
-    included, so 'é y\\r\\nz\\n' gives (0, 'é y') and (6, 'z'). A line ends at LF;
-    the CR of a CRLF pair is dropped from the line but counted in the offsets.
-    Each file is read whole by one task, so a file must fit in a task's memory.
+    The offset counts bytes from the start of the file, terminators included. A line ends at LF, CR LF or a lone
+    CR; a terminator at the end of the file starts no further line. 'é y\\r\\nz\\n' gives (0, 'é y') and (6, 'z').
+
+    A large file is read in many splits, wherever they fall. Splits are cut into lines at LF; each counts its bytes, a table with
+    one row per split adds up those of the splits before, and lines are then cut at lone CRs. A file
+    without any LF is read by one task.
     """
-    files = read_whole_files(spark, path)
-    body = F.regexp_replace("content", "\n\\z", "")
-    pieces = files.select(
-        "file_path", F.posexplode(F.split(body, "\n")).alias("idx", "raw")
-    ).withColumn("_bytes", F.octet_length("raw") + 1)
-    before = Window.partitionBy("file_path").orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
-    return pieces.select(
-        "file_path",
-        F.coalesce(F.sum("_bytes").over(before), F.lit(0)).cast("long").alias("line_offset"),
-        F.regexp_replace("raw", "\r\\z", "").alias("line"),
-    )
+    ship_package(spark)
+    rows = spark.read.option("lineSep", "\n").text(path)
+    place = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block")]
+    size = (F.octet_length("value") + 1).cast("long").alias("n_bytes")
+    splits = rows.select(*place, size).groupBy("file_path", "block").agg(F.sum("n_bytes").alias("n_bytes"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_path", "block", F.coalesce(F.sum("n_bytes").over(earlier), F.lit(0)).alias("first"))
+    lines = rows.select(*place, F.col("value"), size).mapInArrow(_with_offsets, "file_path string, block bigint, raw string, before bigint")
+    lines = lines.join(splits, ["file_path", "block"]).withColumn("start", F.col("first") + F.col("before"))
+    # The CR of a CR LF, or at the end of the file, goes with the line; others end lines of their own.
+    parts = F.split(F.regexp_replace("raw", "\r\\z", ""), "\r", -1)
+    parts = lines.select("file_path", "start", F.posexplode(parts).alias("nth", "line"), parts.alias("parts"))
+    skipped = F.when(F.col("nth") > 0, F.octet_length(F.array_join(F.slice("parts", F.lit(1), F.col("nth")), "\r")) + 1).otherwise(0)
+    return parts.select("file_path", (F.col("start") + skipped).alias("byte_offset"), "line")
 
 
 def read_whole_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:

@@ -1,7 +1,7 @@
 """Apply the cell mutation log to a stored cell table as a stream.
 
 Each micro-batch is merged into a `CellStore` under its batch id; merging is
-keyed by that id and compaction is order-free, so a replayed batch changes
+keyed by that id and order-free, so a replayed batch changes
 nothing, late mutations are merged by their ts and not by arrival, and the
 final table equals the batch merge of the whole log.
 """
@@ -26,18 +26,11 @@ def start(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     store = CellStore(spark, store_root)
+    store.create_tables(families, exist_ok=True)
     stream = read_stream(spark, source, CELL_MUTATIONS, max_files_per_trigger)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # The merge writes twice (rejects and log); read the batch once.
-        batch.persist()
-        try:
-            store.merge(batch, families, batch_id)
-        finally:
-            batch.unpersist()
-
     return (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(store.merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -51,5 +44,5 @@ def cell_mutation_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     run_until_done(
         lambda: start(spark, table_glob(data_dir, "cell_mutations"), families, f"{root}/store", f"{root}/checkpoint")
     )
-    cells = CellStore(spark, f"{root}/store").current_cells(families)
+    cells = CellStore(spark, f"{root}/store").current_cells()
     return cells.select("table_name", "row_key", "family", "qualifier", "ts", "value")

@@ -2,9 +2,9 @@
 
 Events arrive out of zxid order (some hours late) and some are re-delivered.
 
-Change feed. Whether a delete takes effect depends on the event before it in zxid order, which may
-arrive at any later time. The stream therefore only appends events to a stored table, without state,
-and the feed is decided when it is read; a path with a long history is then split over many tasks.
+Change feed. Whether a delete takes effect depends on the events before it in zxid order, which may
+arrive at any later time. Each micro-batch is stored, and the feed gets its changes and the deletes of
+the paths it names, decided anew; the latest decision counts. So the stored feed is right after every batch.
 
 Live members. The end state of a member path is an order-free aggregate
 (max_by over zxid), so a streaming aggregation in update mode upserts it per
@@ -29,27 +29,46 @@ FEED_COLUMNS = ["zxid", "session_id", "path", "op", "mode", "data", "event_at"]
 
 
 def start_change_feed(
-    spark: SparkSession, source: str, feed_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, feed_dir: str, checkpoint: str, max_files_per_trigger: int | None = None, sessions: DataFrame | None = None
 ) -> StreamingQuery:
-    """Append events to the feed's table exactly once, through the file sink's commit log."""
+    """Keep the change feed in `feed_dir` up to date with the events that arrive.
+
+    A batch that runs again after a stop replaces what it wrote before."""
+    schema = T.StructType([ZNODE_EVENTS[c] for c in FEED_COLUMNS])
+    feed = _feed(feed_dir)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        own = f"{feed_dir}/events/batch={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(own)
+        arrived = batch.sparkSession.read.schema(schema).parquet(own)
+        stored = batch.sparkSession.read.schema(schema).parquet(f"{feed_dir}/events")
+        history = stored.join(arrived.select("path").distinct(), "path", "left_semi")
+        decided = N.decided_changes(history, sessions)
+        new = arrived.select("zxid").distinct().withColumn("_new", F.lit(True))
+        fresh = decided.join(new, "zxid", "left").where(F.col("_new") | F.coalesce(F.col("change") == "deleted", F.lit(True))).drop("_new")
+        feed.write_batch(fresh, batch_id)
+
     events = read_stream(spark, source, ZNODE_EVENTS, max_files_per_trigger).select(*FEED_COLUMNS)
-    writer = events.writeStream.format("parquet").option("path", feed_dir).option("checkpointLocation", checkpoint)
-    return writer.outputMode("append").trigger(availableNow=True).start()
+    return events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def read_feed(spark: SparkSession, feed_dir: str, sessions: DataFrame | None = None) -> DataFrame:
+def _feed(feed_dir: str) -> UpsertLog:
+    return UpsertLog(f"{feed_dir}/feed", ["zxid"])
+
+
+def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The effective changes of all events that have arrived, however late."""
-    schema = T.StructType([ZNODE_EVENTS[c] for c in FEED_COLUMNS])
-    return N.change_feed(spark.read.schema(schema).parquet(feed_dir), sessions)
+    return _feed(feed_dir).current(spark).where("change is not null").select("zxid", "path", "change", "data", "event_at")
 
 
 def znode_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the node log into a change-feed table and read the feed."""
     root = new_output_dir(spark, "change_feed")
+    sessions = load(spark, data_dir, "client_sessions")
     run_until_done(
-        lambda: start_change_feed(spark, table_glob(data_dir, "znode_events"), f"{root}/feed", f"{root}/checkpoint")
+        lambda: start_change_feed(spark, table_glob(data_dir, "znode_events"), f"{root}/feed", f"{root}/checkpoint", sessions=sessions)
     )
-    return read_feed(spark, f"{root}/feed", load(spark, data_dir, "client_sessions"))
+    return read_feed(spark, f"{root}/feed")
 
 
 def start_members(

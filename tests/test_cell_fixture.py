@@ -121,16 +121,18 @@ def test_deletes_in_the_log(spark, families):
     rejects = {r.mutation_id: r.reason for r in C.rejected_mutations(log, families).collect()}
     assert rejects == {11: "undeclared_family", 12: "missing_qualifier", 13: "missing_value", 14: "unknown_kind"}
     store = CellStore(spark, tempfile.mkdtemp(prefix="tallyframe-cells-"))
-    store.merge(log.where("mutation_id <= 7"), families, 0)
-    store.merge(log.where("mutation_id > 7"), families, 1)
-    store.merge(log.where("mutation_id > 7"), families, 1)
-    assert sorted(tuple(r) for r in store.current_cells(families).collect()) == sorted(tuple(r) for r in state.collect())
+    store.create_tables(families)
+    store.merge(log.where("mutation_id <= 7"), 0)
+    store.merge(log.where("mutation_id > 7"), 1)
+    store.merge(log.where("mutation_id > 7"), 1)
+    assert sorted(tuple(r) for r in store.current_cells().collect()) == sorted(tuple(r) for r in state.collect())
     assert store.read_quarantine().count() == 4
 
 
 def test_store_refuses_existing_table(spark, cells, families):
     store = CellStore(spark, tempfile.mkdtemp(prefix="tallyframe-cells-"))
-    store.create_tables(families, cells)
-    assert store.read_cells().count() == 8
+    store.create_tables(families)
+    store.load(cells)
+    assert store.read_mutations().count() == 8
     with pytest.raises(FileExistsError):
-        store.create_tables(families, cells)
+        store.create_tables(families)

@@ -9,6 +9,8 @@ CASES = [
     (cells.cell_state, cells.CELL_STATE_SQL),
     (cells.cell_mutation_apply, cells.CELL_MUTATION_APPLY_SQL),
     (cells.cell_table_load, cells.CELL_TABLE_LOAD_SQL),
+    (cells.cell_table_incremental_load, cells.CELL_TABLE_INCREMENTAL_LOAD_SQL),
+    (cells.cell_value_history, cells.CELL_VALUE_HISTORY_SQL),
     (cells.cell_mutation_rejects, cells.CELL_MUTATION_REJECTS_SQL),
     (cells.cell_get, cells.CELL_GET_SQL),
     (cells.cell_range_scan, cells.CELL_RANGE_SCAN_SQL),

@@ -82,17 +82,18 @@ def test_merged_mutations_join_loaded_cells(spark, tmp_path):
     store = CellStore(spark, str(tmp_path / "store"))
     put = lambda i, row, ts, value, kind="Put": (i, "t", row, "f", "q", ts, kind, value)
     loaded = C.apply_mutations(spark.createDataFrame([put(1, "r1", 1, "a"), put(2, "r3", 1, "c")], CELL_MUTATIONS), families)
-    store.create_tables(families, loaded)
+    store.create_tables(families)
+    store.load(loaded)
     batch = spark.createDataFrame([put(3, "r2", 1, "b"), put(4, "r1", 2, "new"), put(5, "r3", 9, None, "DeleteColumn")], CELL_MUTATIONS)
     for _ in range(2):
-        store.merge(batch, families, 0)
+        store.merge(batch, 0)
     want = [("r1", 1, "a"), ("r1", 2, "new"), ("r2", 1, "b")]
-    assert sorted((r["row_key"], r["ts"], r["value"]) for r in store.current_cells(families).collect()) == want
-    store.compact_log()
-    assert sorted((r["row_key"], r["ts"], r["value"]) for r in store.current_cells(families).collect()) == want
+    assert sorted((r["row_key"], r["ts"], r["value"]) for r in store.current_cells().collect()) == want
     empty = CellStore(spark, str(tmp_path / "empty"))
-    empty.create_tables(families, loaded.where("false"))
-    assert empty.read_cells().count() == 0
+    assert empty.current_cells().count() == 0
+    empty.create_tables(families)
+    empty.load(loaded.where("false"))
+    assert empty.current_cells().count() == 0
 
 
 def test_feed_ignores_deletes_of_nodes_that_left_with_their_session(spark):

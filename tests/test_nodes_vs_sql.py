@@ -11,6 +11,7 @@ CASES = [
     (nodes.znode_children, nodes.ZNODE_CHILDREN_SQL),
     (nodes.live_members, nodes.LIVE_MEMBERS_SQL),
     (nodes.member_history, nodes.MEMBER_HISTORY_SQL),
+    (nodes.service_capacity_hourly, nodes.SERVICE_CAPACITY_HOURLY_SQL),
     (nodes.lock_holders, nodes.LOCK_HOLDERS_SQL),
     (nodes.session_ephemeral_cleanup, nodes.SESSION_EPHEMERAL_CLEANUP_SQL),
     (nodes.znode_event_dedupe, nodes.ZNODE_EVENT_DEDUPE_SQL),

@@ -82,23 +82,22 @@ def test_node_snapshot_chunks_match_one_pass(spark, log, n_chunks):
 
 
 @SETTINGS
-@given(st.lists(mutation, max_size=25), st.lists(st.integers(0, 2), min_size=25, max_size=25), st.booleans())
-def test_cell_store_batches_match_one_pass(spark, log, batch_of, compact_midway):
+@given(st.lists(mutation, max_size=25), st.lists(st.integers(0, 2), min_size=25, max_size=25))
+def test_cell_store_batches_match_one_pass(spark, log, batch_of):
     from tallyframe.sources.cell_store import CellStore
 
     rows = [(i, T, row, fam, qual, ts, kind, value) for i, (row, fam, qual, ts, kind, value, _) in enumerate(log)]
     mutations = spark.createDataFrame(rows, CELL_MUTATIONS)
     families = spark.createDataFrame([(T, "f", 2), (T, "g", 1)], COLUMN_FAMILIES)
     store = CellStore(spark, tempfile.mkdtemp(prefix="tallyframe-store-"))
+    store.create_tables(families)
     for b in range(3):
         part = [r for r in rows if batch_of[r[0]] == b]
         batch = spark.createDataFrame(part, CELL_MUTATIONS)
-        store.merge(batch, families, b)
+        store.merge(batch, b)
         if b == 1:
-            store.merge(batch, families, b)
-            if compact_midway:
-                store.compact_log()
-    got = bag(store.current_cells(families).collect())
+            store.merge(batch, b)
+    got = bag(store.current_cells().collect())
     assert got == bag(C.apply_mutations(mutations, families).collect())
 
 

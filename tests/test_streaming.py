@@ -69,7 +69,7 @@ def test_cell_stream_restart_matches_batch(spark, sf_small, tmp):
     run_until_done(lambda: cell_stream.start(spark, src, families, store, ck, max_files_per_trigger=1))
     _release(src, held)
     run_until_done(lambda: cell_stream.start(spark, src, families, store, ck, max_files_per_trigger=1))
-    got = CellStore(spark, store).current_cells(families).select(*cells.VERSION_COLS)
+    got = CellStore(spark, store).current_cells().select(*cells.VERSION_COLS)
     want = cells.cell_state(spark, sf_small).select(*cells.VERSION_COLS)
     assert bag(got.collect()) == bag(want.collect())
 
@@ -78,13 +78,13 @@ def test_cell_merge_replay_is_idempotent(spark, sf_small, tmp):
     families = spark.read.parquet(f"{sf_small}/column_families.parquet")
     mutations = spark.read.parquet(f"{sf_small}/cell_mutations.parquet")
     store = CellStore(spark, f"{tmp}/store")
+    store.create_tables(families)
     first, second = mutations.randomSplit([0.5, 0.5], seed=7)
-    store.merge(second, families, 0)
-    store.merge(first, families, 1)
-    store.merge(first, families, 1)
-    store.compact_log()
-    store.merge(second, families, 2)
-    got = store.current_cells(families).select(*cells.VERSION_COLS)
+    store.merge(second, 0)
+    store.merge(first, 1)
+    store.merge(first, 1)
+    store.merge(second, 2)
+    got = store.current_cells().select(*cells.VERSION_COLS)
     want = cells.cell_state(spark, sf_small).select(*cells.VERSION_COLS)
     assert bag(got.collect()) == bag(want.collect())
 
