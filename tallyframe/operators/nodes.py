@@ -125,7 +125,9 @@ def create_lifetimes(events: DataFrame, sessions: DataFrame, paths: Column | Non
     # descending zxid order, so a path with a huge history is still split
     # over many tasks.
     delete_mark = F.when(F.col("op") == "delete", F.struct("zxid", "event_at"))
-    scanned = running(ev, ["path"], [F.col("zxid").desc()], {"_next_delete": ("min", delete_mark)})
+    scanned = running(ev, ["path"], [F.col("zxid").desc()], {
+        "_next_delete": ("min", delete_mark), "recreated_at": ("min", F.when(F.col("op") == "create", F.col("event_at"))),
+    })
     creates = scanned.where(F.col("op") == "create")
     closes = sessions.select("session_id", F.col("closed_at").alias("_closed_at"))
     joined = creates.join(closes, "session_id", "left")
@@ -142,6 +144,7 @@ def create_lifetimes(events: DataFrame, sessions: DataFrame, paths: Column | Non
         "mode",
         F.col("event_at").alias("created_at"),
         deleted_at.alias("deleted_at"),
+        "recreated_at",
         closed_at.alias("closed_at"),
         F.least(deleted_at, closed_at).alias("ended_at"),
         ended_by.alias("ended_by"),

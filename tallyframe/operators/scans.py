@@ -38,7 +38,8 @@ def running(
     spark = df.sparkSession
     shared_dir(spark)
     inputs = {name: column for name, (_, column) in specs.items()}
-    staged = df
+    # As a struct, keys with NULLs equal each other, in joins too.
+    staged = df.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
     for name, column in inputs.items():
         staged = staged.withColumn(f"_in_{name}", column)
     range_cols = [*[F.col(k) for k in keys], *order]
@@ -57,7 +58,7 @@ def running(
         .checkpoint(eager=True)
     )
     end = 0 if include_current else -1
-    local = Window.partitionBy("_part", *keys).orderBy("_rid").rowsBetween(Window.unboundedPreceding, end)
+    local = Window.partitionBy("_part", "_key").orderBy("_rid").rowsBetween(Window.unboundedPreceding, end)
     totals = []
     for name, (kind, _) in specs.items():
         value = F.col(f"_in_{name}")
@@ -70,11 +71,11 @@ def running(
             agg = {"max": F.max, "min": F.min, "sum": F.sum}[kind]
             tagged = tagged.withColumn(f"_loc_{name}", agg(value).over(local))
             totals.append(agg(value).alias(f"_tot_{name}"))
-    summary = tagged.groupBy("_part", *keys).agg(*totals)
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    summary = tagged.groupBy("_part", "_key").agg(*totals)
+    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
-        F.col("_part").alias("_own_part"),
-        *[F.col(k).alias(f"_own_{k}") for k in keys],
+        "_part",
+        "_key",
         *[
             (
                 F.last(f"_tot_{name}", ignorenulls=True).over(before)
@@ -84,10 +85,7 @@ def running(
             for name, (kind, _) in specs.items()
         ],
     )
-    same = F.col("_part") == F.col("_own_part")
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_own_{k}"))
-    joined = tagged.join(carried, same, "left")
+    joined = tagged.join(carried, ["_part", "_key"], "left")
     for name, (kind, _) in specs.items():
         loc, car = F.col(f"_loc_{name}"), F.col(f"_car_{name}")
         if kind == "max":
@@ -101,5 +99,5 @@ def running(
         else:
             out = F.coalesce(loc, car)
         joined = joined.withColumn(name, out)
-    drop = ["_rid", "_part", "_own_part"] + [f"_own_{k}" for k in keys] + [f"_{p}_{name}" for name in specs for p in ("in", "loc", "car")]
+    drop = ["_rid", "_part", "_key"] + [f"_{p}_{name}" for name in specs for p in ("in", "loc", "car")]
     return joined.drop(*drop)

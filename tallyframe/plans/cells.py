@@ -7,6 +7,7 @@ Most queries start from the cell state the whole log defines
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -292,15 +293,13 @@ def foreach_partition_callback(spark: SparkSession, data_dir: str) -> DataFrame:
         import pyarrow.parquet as pq
         from pyspark import TaskContext
 
-        batch = [tuple(r) for r in rows]
-        if not batch:
-            return
-        table = pa.table({c: [r[i] for r in batch] for i, c in enumerate(columns)},
-                         schema=pa.schema([("mutation_id", pa.int64()), ("table_name", pa.string()),
-                                           ("row_key", pa.string()), ("kind", pa.string())]))
+        schema = pa.schema([("mutation_id", pa.int64()), ("table_name", pa.string()), ("row_key", pa.string()), ("kind", pa.string())])
         fs, base = pafs.FileSystem.from_uri(target)
         fs.create_dir(base, recursive=True)
-        pq.write_table(table, f"{base}/part-{TaskContext.get().partitionId():05d}.parquet", filesystem=fs)
+        # Written in batches, so a partition need not fit in memory.
+        with pq.ParquetWriter(f"{base}/part-{TaskContext.get().partitionId():05d}.parquet", schema, filesystem=fs) as writer:
+            while batch := list(itertools.islice(rows, 10_000)):
+                writer.write_batch(pa.record_batch([pa.array(values, f.type) for values, f in zip(zip(*batch, strict=True), schema, strict=True)], schema=schema))
 
     foreach_partition(_mutations(spark, data_dir).select(*columns), write_partition)
     return spark.read.parquet(target)

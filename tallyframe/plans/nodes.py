@@ -148,8 +148,10 @@ def session_ephemeral_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed sessions that still owned ephemeral nodes just before closing,
     with how many nodes the close removed."""
     sessions = _sessions(spark, data_dir)
-    lives = N.create_lifetimes(_events(spark, data_dir), sessions).where(N.is_ephemeral("mode"))
-    alive_at_close = lives.where(
+    lives = N.create_lifetimes(_events(spark, data_dir), sessions)
+    # A later create before the close, by whichever session, takes the node over.
+    latest = F.col("recreated_at").isNull() | (F.col("recreated_at") >= F.col("closed_at"))
+    alive_at_close = lives.where(N.is_ephemeral("mode") & latest).where(
         F.col("closed_at").isNotNull()
         & (F.col("created_at") < F.col("closed_at"))
         & (F.col("deleted_at").isNull() | (F.col("deleted_at") >= F.col("closed_at")))
@@ -415,6 +417,7 @@ WITH {_LIFETIMES},
 k AS (SELECT session_id, count(DISTINCT path) AS n FROM lt
       WHERE starts_with(mode, 'EPHEMERAL') AND close_at IS NOT NULL AND created_at < close_at
         AND (del_at IS NULL OR del_at >= close_at)
+        AND NOT EXISTS (SELECT 1 FROM e n WHERE n.op = 'create' AND n.path = lt.path AND n.zxid > lt.zxid AND n.event_at < close_at)
       GROUP BY session_id)
 SELECT s.session_id, s.client_host, s.closed_at, s.close_reason, k.n::BIGINT AS n_removed
 FROM client_sessions s JOIN k USING (session_id)

@@ -102,3 +102,47 @@ def test_feed_ignores_deletes_of_nodes_that_left_with_their_session(spark):
     sessions = spark.createDataFrame([(1, "h", T0, at(10), "closed", 1000)], CLIENT_SESSIONS)
     feed = N.change_feed(spark.createDataFrame(log, ZNODE_EVENTS), sessions)
     assert sorted(r["zxid"] for r in feed.where("change = 'deleted'").collect()) == [4, 7]
+
+
+def test_late_set_keeps_an_ephemeral_node_in_the_feed(spark):
+    log = [event(1, "/a", "create", 1, "x", "EPHEMERAL"), event(2, "/a", "set", 12), event(3, "/a", "set", 9), event(4, "/a", "delete", 14)]
+    sessions = spark.createDataFrame([(1, "h", T0, at(10), "closed", 1000)], CLIENT_SESSIONS)
+    feed = N.change_feed(spark.createDataFrame(log, ZNODE_EVENTS), sessions)
+    assert sorted(r["zxid"] for r in feed.collect()) == [1, 2, 3, 4]
+
+
+def test_waiters_with_equal_numbers_do_not_block_each_other(spark, tmp_path):
+    log = [event(1, "/locks/a/seq-1", "create", 1), event(2, "/locks/a/seq-1", "create", 2), event(3, "/locks/a/seq-2", "create", 3)]
+    spark.createDataFrame(log, ZNODE_EVENTS).write.parquet(f"{tmp_path}/znode_events.parquet")
+    spark.createDataFrame([], CLIENT_SESSIONS).write.parquet(f"{tmp_path}/client_sessions.parquet")
+    assert sorted((r["path"][-1], r["acquired_at"]) for r in nodes.lock_holders(spark, str(tmp_path)).collect() if r["acquired_at"]) == [("1", at(1)), ("1", at(2))]
+
+
+def test_node_taken_over_by_a_persistent_create_is_not_removed_by_the_session(spark, tmp_path):
+    log = [event(1, "/a", "create", 1, "x", "EPHEMERAL"), event(2, "/a", "create", 5, "x", "PERSISTENT"), event(3, "/b", "create", 1, "x", "EPHEMERAL")]
+    spark.createDataFrame(log, ZNODE_EVENTS).write.parquet(f"{tmp_path}/znode_events.parquet")
+    spark.createDataFrame([(1, "h", T0, at(10), "closed", 1000)], CLIENT_SESSIONS).write.parquet(f"{tmp_path}/client_sessions.parquet")
+    assert [r["n_removed"] for r in nodes.session_ephemeral_cleanup(spark, str(tmp_path)).collect()] == [1]
+
+
+def test_value_periods_of_a_cell(spark):
+    families = spark.createDataFrame([("t", "f", 1)], "table_name string, family string, max_versions int")
+    row = lambda i, ts, kind, value=None, qualifier="q": (i, "t", "r", "f", qualifier, ts, kind, value)
+    log = [
+        row(1, 10, "Put", "a"), row(2, 20, "Put", "b"), row(3, 20, "Delete"), row(4, 30, "Put", "c"), row(5, 35, "DeleteColumn"),
+        row(6, 40, "Put", "d"), row(7, 40, "DeleteFamily", None, None), row(8, 50, "Put", "e"), row(9, 50, "Put", "f"), row(9, 50, "Put", "f"),
+    ]
+    periods = C.value_periods(spark.createDataFrame(log, CELL_MUTATIONS), families).collect()
+    assert sorted((r["value"], r["valid_from"], r["valid_to"]) for r in periods) == [("a", 10, 30), ("c", 30, 35), ("f", 50, None)]
+
+
+def test_altered_families_rewrite_only_their_own_cells(spark, tmp_path):
+    store = CellStore(spark, str(tmp_path / "store"))
+    store.create_tables(spark.createDataFrame([("n:t", "f", 3), ("n:t", "g", 2), ("n:t", "h", 1)], "table_name string, family string, max_versions int"))
+    rows = [(i, "n:t", "r", family, "q", ts, "Put", f"{family}{ts}") for i, (family, ts) in enumerate((f, ts) for f in "fgh" for ts in (1, 2, 3))]
+    store.merge(spark.createDataFrame(rows, CELL_MUTATIONS), 0)
+    changes = [(1, "n:t", "f", "modify", 1, T0), (2, "n:t", "f", "modify", 2, T0), (3, "n:t", "h", "delete", None, T0), (4, "n:t", "h", "add", 5, T0)]
+    store.alter_families(spark.createDataFrame(changes, FAMILY_CHANGES))
+    assert sorted(r["value"] for r in store.current_cells().collect()) == ["f2", "f3", "g2", "g3"]
+    assert {r["family"]: r["max_versions"] for r in store.read_families().collect()} == {"f": 2, "g": 2, "h": 5}
+    assert {(r["family"], r["batch"]) for r in store.read_mutations().collect()} == {("f", 1), ("g", 0)}

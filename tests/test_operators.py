@@ -18,9 +18,9 @@ from tallyframe.plans.words import run_word_count_job, sum_reducer, word_mapper
 from tallyframe.sources import text as X
 from tallyframe.sources.files import from_collection, list_files, usage_by_directory
 
-TEXT_TXT = "hello world\nhello garnet\nhello spark\nhello flink"
-WORD_TXT = "hello tom\nandy joy\nhello rose\nhello joy\nmark andy\nhello tom\nandy rose\nhello joy"
-GOLDEN = b"flink\t1\ngarnet\t1\nhello\t4\nspark\t1\nworld\t1\n"
+TEXT_TXT = "the barge left at dawn\nno barge came back\nthe river rose"
+WORD_TXT = "moss fern\nfern\nreed moss fern willow\n4 willow trees, 1 fern"
+GOLDEN = b"at\t1\nback\t1\nbarge\t2\ncame\t1\ndawn\t1\nleft\t1\nno\t1\nriver\t1\nrose\t1\nthe\t2\n"
 
 
 @pytest.fixture
@@ -77,7 +77,7 @@ def test_word_count_job_writes_golden_bytes(spark, tmp):
 def test_word_counts_of_word_txt(spark):
     lines = spark.createDataFrame([(l,) for l in WORD_TXT.split("\n")], "line string")
     got = {r.word: r.cnt for r in word_counts(lines).collect()}
-    assert got == {"hello": 5, "andy": 3, "joy": 3, "rose": 2, "tom": 2, "mark": 1}
+    assert got == {"fern": 4, "moss": 2, "willow": 2, "reed": 1, "4": 1, "trees,": 1, "1": 1}
 
 
 def test_map_reduce_matches_word_count(spark):
@@ -94,13 +94,13 @@ def test_map_reduce_matches_word_count(spark):
 
 
 def test_offsets_and_whole_files(spark, tree, tmp):
-    got = X.read_lines_with_offsets(spark, f"{tree}/a.txt").orderBy("line_offset").collect()
-    assert [r.line_offset for r in got] == [0, 12, 25, 37]
+    got = X.read_lines_with_offsets(spark, f"{tree}/a.txt").orderBy("byte_offset").collect()
+    assert [r.byte_offset for r in got] == [0, 23, 42]
     odd = os.path.join(tmp, "odd.txt")
     with open(odd, "wb") as f:
         f.write("é y\r\nz\n".encode("utf-8"))
-    got = X.read_lines_with_offsets(spark, odd).orderBy("line_offset").collect()
-    assert [(r.line_offset, r.line) for r in got] == [(0, "é y"), (6, "z")]
+    got = X.read_lines_with_offsets(spark, odd).orderBy("byte_offset").collect()
+    assert [(r.byte_offset, r.line) for r in got] == [(0, "é y"), (6, "z")]
     whole = X.read_whole_files(spark, tree).collect()
     assert len(whole) == 1 and whole[0].content == TEXT_TXT
 
@@ -108,12 +108,12 @@ def test_offsets_and_whole_files(spark, tree, tmp):
 def test_file_listing_and_usage(spark, tree):
     files = list_files(spark, tree)
     sizes = {r.name: r.length for r in files.collect()}
-    assert sizes == {"a.txt": 48, "b.txt": 79}
+    assert sizes == {"a.txt": 56, "b.txt": 59}
     usage = {r.dir: (r.n_files, r.bytes) for r in usage_by_directory(files, tree).collect()}
     top = list_files(spark, tree).first().path.rsplit("/", 1)[0]
-    assert usage[top.rsplit("/sub", 1)[0]] == (2, 127) or usage[top] == (2, 127)
+    assert usage[top.rsplit("/sub", 1)[0]] == (2, 115) or usage[top] == (2, 115)
     sub = [d for d in usage if d.endswith("/root/sub")][0]
-    assert usage[sub] == (1, 79)
+    assert usage[sub] == (1, 59)
 
 
 def test_copy_then_append(spark, tree, tmp):
@@ -121,9 +121,9 @@ def test_copy_then_append(spark, tree, tmp):
 
     target = f"{tmp}/copy"
     copy_dataset(X.read_lines(spark, f"{tree}/a.txt"), target, fmt="parquet")
-    assert spark.read.parquet(target).count() == 4
+    assert spark.read.parquet(target).count() == 3
     copy_dataset(X.read_lines(spark, f"{tree}/sub/b.txt"), target, mode="append", fmt="parquet")
-    assert spark.read.parquet(target).count() == 12
+    assert spark.read.parquet(target).count() == 7
 
 
 def test_text_sink_does_not_quote(spark, tmp):
@@ -167,7 +167,7 @@ def test_row_operators(spark):
         for b in batches:
             yield b.assign(value=b["value"] + 1)
 
-    kv = spark.createDataFrame([(k, 1) for k in ["any", "jack", "hello", "lucy", "tom", "su"]], "key string, value long")
+    kv = spark.createDataFrame([(k, 1) for k in ["ash", "kelp", "ivy", "larch", "thyme", "sorrel"]], "key string, value long")
     assert set(col_values(R.map_partitions(kv.repartition(3), plus_one, "key string, value long"))) == {2}
 
 
@@ -256,14 +256,14 @@ def test_slices_and_glom(spark):
 
 
 def test_partition_by_rule(spark):
-    words = spark.createDataFrame([(w,) for w in ["andy", "jack", "hello", "lucy", "tom", "su", "Zed", "", None]], "w string")
+    words = spark.createDataFrame([(w,) for w in ["ash", "kelp", "ivy", "larch", "thyme", "sorrel", "Zed", "", None]], "w string")
     placed = O.partition_by_rule(words.withColumn("part", first_letter_bucket("w")), F.col("part"), 3)
     rows = placed.withColumn("pid", F.spark_partition_id()).collect()
     assert all(r.pid == r.part for r in rows)
     by_part = {}
     for r in rows:
         by_part.setdefault(r.part, set()).add(r.w)
-    assert by_part == {0: {"andy", "hello"}, 1: {"jack", "lucy"}, 2: {"tom", "su", "Zed", "", None}}
+    assert by_part == {0: {"ash", "ivy"}, 1: {"kelp", "larch"}, 2: {"thyme", "sorrel", "Zed", "", None}}
 
 
 def test_sampling(spark):
@@ -335,7 +335,7 @@ def test_running_scan_matches_windows_with_a_hot_key(spark, include_current, par
 
     rng = random.Random(1)
     rows = [
-        ("hot" if rng.random() < 0.4 else f"k{rng.randint(0, 30)}", i, rng.choice([None, rng.randint(0, 1000)]))
+        ("hot" if rng.random() < 0.4 else None if i % 5 == 0 else f"k{rng.randint(0, 30)}", i, rng.choice([None, rng.randint(0, 1000)]))
         for i in range(5000)
     ]
     df = spark.createDataFrame(rows, "k string, t long, v long")
@@ -354,7 +354,7 @@ def test_running_scan_matches_windows_with_a_hot_key(spark, include_current, par
         F.sum("v").over(w).alias("sm"), F.last("v", True).over(w).alias("ls"),
     )
     cols = ["k", "t", "v", "mx", "mn", "sm", "ls"]
-    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
+    assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.collect()))
     assert parts is None or hot_parts > 1
     glob = running(df, [], [F.col("t")], {"mx": ("max", F.col("v"))}, num_partitions=parts)
     w2 = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
