@@ -102,9 +102,11 @@ def passing_documents(documents: DataFrame) -> DataFrame:
 
     All columns stay, whatever their names. Repeated rows stay or go together; an empty table gives no rows.
     """
-    whole = documents.select(F.struct("*").alias("doc_id"), "source", "text")  # the row takes the place of its id
-    rows = text_statistics(whole).filter("not base_failed").select(F.col("doc_id").alias("row"), _host("source").alias("host"), "copy")
-    rows = rows.join(boilerplate(documents), ["host", "copy"], "left").filter(~_depleted())
+    found = boilerplate(documents)
+    judged = text_statistics(documents).withColumn("host", _host("source")).join(found, ["host", "copy"], "left")
+    failed = judged.filter(F.col("base_failed") | _depleted()).select("host", "copy").distinct()
+    rows = documents.select(F.struct("*").alias("row"), _host("source").alias("host"), F.xxhash64("text").alias("copy"))
+    rows = rows.join(failed, ["host", "copy"], "left_anti").join(found, ["host", "copy"], "left")
     rest = F.array_join(F.filter(lines(F.col("row.text")), lambda line: (line_key(line) == "") | ~F.array_contains("lines", F.xxhash64(line_key(line)))), "\n")
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(rest)
     return rows.select(*((text if c == "text" else F.col("row").getField(c)).alias(c) for c in documents.columns))
