@@ -173,7 +173,7 @@ def held_out_tenth(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 10 == 0, F.lit(True))
 
 
-def scores(documents: DataFrame, held_out: Column | None = None, batch_bytes: int = 8 << 20, range_bytes: int = 16 << 20) -> DataFrame:
+def scores(documents: DataFrame, held_out: Column | None = None, batch_bytes: int = 6 << 20, range_bytes: int = 12 << 20) -> DataFrame:
     """Log10 probability of every document, under a model trained on those not held out.
 
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score). Tokens are words between white space, A-Z in lower
