@@ -1,8 +1,8 @@
 """Group documents whose texts are nearly the same, by Order MinHash.
 
 A sketch holds the four smallest hashes of a text's five-word shingles, in text order; a repeated
-shingle counts anew each time it occurs. Texts that share one of twenty sketches are candidates. Candidates
-are aligned within a band that is wide enough for every pair above the limit.
+shingle counts anew each time it occurs. Texts that share one of twenty sketches are candidates, and so are short ones
+of which one is the other with a shingle left out. Candidates are aligned within a band that is wide enough for every pair above the limit.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tallyframe.sources.tables import table_path
 # Texts of similarity 0.8 share a sketch of four with probability 0.41, and none of twenty once in 40,000 cases.
 SKETCHES, PICKED = 20, 4
 SIMILARITY = 0.8
+# Of up to nine shingles, two texts above the limit may leave one unpaired. Such texts would miss all sketches in up to one of 90 cases.
+SHORT = 9
 REFERENCES = 7
 _LAST = np.uint64((1 << 64) - 1)
 
@@ -66,8 +68,22 @@ def order_sketches(flat: np.ndarray, bound: np.ndarray) -> np.ndarray:
     return out
 
 
+def short_edits(flat: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of every text of up to SHORT shingles, as it is and with each shingle left out: one hash for equal sequences."""
+    sizes, found = np.diff(bound), []
+    for n in range(1, SHORT + 1):
+        texts = np.flatnonzero(sizes == n)
+        own = flat[bound[texts][:, None] + np.arange(n)]
+        for kept in (own, *(np.delete(own, i, axis=1) for i in range(n if n > 1 else 0))):
+            h = np.zeros(len(texts), np.uint64)
+            for column in kept.T:
+                h = ta.mix(h * np.uint64(3) + column)
+            found.append(np.stack([texts.astype(np.uint64), h]))
+    return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """(id, words, size, sketches): a hash of all words, the number of shingles and the sketches of each document."""
+    """(id, words, size, sketches): a hash of all words, the number of shingles and the sketches of each document, a short one's edits behind them."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.balanced(batches):
@@ -77,10 +93,11 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(ta.mix(words + ta.mix(place.astype(np.uint64))))])
             whole = (sums[bound[1:]] - sums[bound[:-1]]).view(np.int64)
             sketches = order_sketches(flat, edges)
-            flat_sketches = pa.array(sketches.ravel().view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(whole), pa.array(np.diff(edges)), ta.lists(flat_sketches, np.arange(len(sketches) + 1) * SKETCHES)], names=["id", "words", "size", "sketches"]
-            )
+            text, edits = short_edits(flat, edges)
+            ends = np.searchsorted(text, np.arange(len(sketches) + 1))
+            values = np.insert(sketches.ravel(), (text.astype(np.int64) + 1) * SKETCHES, edits)
+            lists = ta.lists(pa.array(values.view(np.int64)), np.arange(len(sketches) + 1) * SKETCHES + ends)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole), pa.array(np.diff(edges)), lists], names=["id", "words", "size", "sketches"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(sketch, "id bigint, words bigint, size bigint, sketches array<bigint>")
@@ -202,7 +219,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     documents = documents.filter("doc_id is not null")
     sketched = sketch_documents(documents).checkpoint()
     texts = sketched.groupBy("words", "size").agg(F.min(F.struct("id", "sketches")).alias("first"))
-    members = texts.filter("size > 0").select("first.id", "size", F.posexplode("first.sketches").alias("nth", "sketch"))
+    members = texts.filter("size > 0").select("first.id", "size", F.posexplode("first.sketches").alias("nth", "sketch")).withColumn("nth", F.least("nth", F.lit(SKETCHES)))
     sets = members.groupBy("nth", "sketch").agg(F.min(F.struct("id", "size")).alias("centre"), F.count("*").alias("n")).filter("n > 1")
     members = members.join(sets, ["nth", "sketch"]).select("nth", "sketch", "id", "size", F.col("centre.id").alias("centre"), F.col("centre.size").alias("centre_size")).checkpoint()
     close = lambda a, b: F.least(a, b) >= SIMILARITY * F.greatest(a, b)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyframe.llm.graphs import components
-from tallyframe.llm.near_dup import aligned, first_of_each_group, leading, near_duplicates
+from tallyframe.llm.near_dup import aligned, first_of_each_group, leading, near_duplicates, short_edits
 
 
 def longest_common(a, b):
@@ -28,6 +28,28 @@ def test_banded_alignment_equals_the_full_one(seed):
     assert aligned(a, b) == pytest.approx(want if want >= 0.8 else 0)
 
 
+@pytest.mark.parametrize("size", range(1, 10))
+def test_short_texts_above_the_limit_always_meet(size):
+    random = np.random.default_rng(size)
+    for _ in range(50):
+        a = random.integers(0, 6, size).astype(np.uint64)
+        b = np.delete(a, random.integers(0, size)) if random.random() < 0.7 else random.integers(0, 6, size).astype(np.uint64)
+        text, edits = short_edits(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+        if aligned(a, b) and len(b):
+            assert set(edits[text == 0].tolist()) & set(edits[text == 1].tolist())
+
+
+def test_short_near_duplicates_are_grouped(spark):
+    """Texts of eight words, each once more with a ninth: four of five shingles are shared."""
+    random = np.random.default_rng(8)
+    rows = []
+    for i in range(2000):
+        text = ["".join(random.choice(list("abcdefgh"), 6)) for _ in range(9)]
+        rows += [(2 * i, " ".join(text[:8])), (2 * i + 1, " ".join(text))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.filter("class_id = doc_id - doc_id % 2").count() == 4000
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(20)] + [(40, 30), (30, 41), (50, 51)]
     got = {r["id"]: r["label"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
