@@ -22,9 +22,9 @@ from tallyframe.llm import textarrays as ta
 from tallyframe.session import ship_package
 from tallyframe.sources.tables import table_path
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 #: What an encoder remembers between batches, about 40 bytes for each chunk. Longer chunks are encoded each time.
-REMEMBERED_BYTES, LONGEST_REMEMBERED = 24 << 20, 256
+REMEMBERED_BYTES, LONGEST_REMEMBERED = 12 << 20, 256
 
 _ALNUM = np.array([b < 0x80 and chr(b).isalnum() for b in range(256)])
 _STOP = np.array([chr(b) in ".,;:!?" for b in range(256)])
@@ -115,6 +115,7 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(codes, bounds): the numbers of all texts' chunks in `sizes` and `starts`, until the next call, and where each text's codes begin."""
         self._forget()
+        pa.default_memory_pool().release_unused()  # tasks share an executor with much else
         data, edges, bounds = self.cut(*ta.utf8(texts))
         chunks = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
         coded = chunks.dictionary_encode()
