@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.session import ship_package
+from tallyframe.session import shared_dir, ship_package
 
 def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """One row per line of the text files under `path`: column `line`.
@@ -82,6 +82,16 @@ def write_lines(df: DataFrame, path: str, column: str | Column = "line", mode: s
     df.select(col.cast(T.StringType()).alias("value")).write.mode(mode).text(path)
 
 
+def in_one_partition(ordered: DataFrame) -> DataFrame:
+    """A sorted table in a single partition, for a writer that makes one file.
+
+    Many tasks sort and save the rows; the one that writes them only reads the saved ranges one after another, so its memory
+    does not grow with the table.
+    """
+    shared_dir(ordered.sparkSession)
+    return ordered.checkpoint().coalesce(1)
+
+
 def key_value_line(key: Column | str, value: Column | str) -> Column:
     """'key<TAB>value' with no quoting or escaping; NULL renders as empty text."""
     key = F.col(key) if isinstance(key, str) else key
@@ -98,14 +108,13 @@ def write_sorted_key_values(
 ) -> None:
     """Write `key<TAB>value` lines sorted by key in byte order.
 
-    A single file is sorted by the task that writes it, after all rows have reached it; more
-    files hold consecutive key ranges.
+    The rows of a single file are sorted by many tasks and written by one; more files hold consecutive key ranges.
     """
+    line = key_value_line(key, value).alias("value")
     if n_files == 1:
-        ordered = df.repartition(1).sortWithinPartitions(F.col(key).asc())
+        lines = in_one_partition(df.orderBy(F.col(key).asc()).select(line))
     else:
-        ordered = df.repartitionByRange(n_files, F.col(key).asc()).sortWithinPartitions(F.col(key).asc())
-    lines = ordered.select(key_value_line(key, value).alias("value"))
+        lines = df.repartitionByRange(n_files, F.col(key).asc()).sortWithinPartitions(F.col(key).asc()).select(line)
     lines.write.mode(mode).text(path)
 
 

@@ -17,6 +17,13 @@ def test_single_file_is_sorted_whatever_the_partitions(spark):
     assert words == sorted(map(str, range(5000)))
 
 
+def test_the_task_that_writes_a_single_file_sorts_nothing(spark):
+    rows = X.in_one_partition(spark.range(5000).repartition(7).orderBy("id"))
+    assert rows.rdd.getNumPartitions() == 1
+    assert [r.id for r in rows.collect()] == list(range(5000))
+    assert "Sort" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_keys_with_tabs_and_carriage_returns_round_trip(spark):
     # Made-up words: one holds a tab, one ends in a carriage return.
     out = os.path.join(tempfile.mkdtemp(prefix="tallyframe-src-"), "kv")
