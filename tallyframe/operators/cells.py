@@ -48,7 +48,8 @@ def _reason(declared: Column, no_qualifier: Column, no_value: Column) -> Column:
 
 
 def _declared(families: DataFrame) -> DataFrame:
-    return families.select("table_name", "family").distinct().withColumn("_declared", F.lit(True))
+    """The catalog has a few rows per table. It goes to every task, since mutations dealt by family would meet in very few."""
+    return F.broadcast(families.select("table_name", "family").distinct().withColumn("_declared", F.lit(True)))
 
 
 def with_reject_reason(mutations: DataFrame, families: DataFrame) -> DataFrame:

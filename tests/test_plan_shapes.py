@@ -6,7 +6,9 @@ import io
 
 import pytest
 
+from tallyframe.operators import cells as C
 from tallyframe.plans import cells, files, nodes, words
+from tallyframe.sources.tables import CELL_MUTATIONS
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -58,3 +60,12 @@ def test_projection_is_pruned(spark, sf_small):
 def test_no_python_in_jvm_plans(spark, sf_small, query):
     text = plan(query(spark, sf_small))
     assert not any(node in text for node in PYTHON_NODES)
+
+
+FAMILIES = "table_name string, family string, max_versions int"
+
+
+def test_checking_mutations_does_not_deal_them_by_family(spark):
+    rows = spark.createDataFrame([(1, "t", "r", "f", "q", 1, "Put", "v")], CELL_MUTATIONS)
+    text = plan(C.with_reject_reason(rows, spark.createDataFrame([("t", "f", 1)], FAMILIES)))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
