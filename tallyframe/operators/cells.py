@@ -93,7 +93,7 @@ def valid_mutations(mutations: DataFrame, families: DataFrame, dedupe: bool = Tr
 def _limits(families: DataFrame) -> tuple[DataFrame, int]:
     limits = families.groupBy("table_name", "family").agg(F.max("max_versions").alias("max_versions"))
     top = limits.agg(F.max("max_versions")).first()[0]
-    return limits, int(top or 0)
+    return F.broadcast(limits), int(top or 0)
 
 
 def keep_newest(versions: DataFrame, families: DataFrame, version: str = "version") -> DataFrame:
