@@ -323,7 +323,7 @@ def alter_families(cells: DataFrame, families: DataFrame, changes: DataFrame) ->
 def enforce_limits(cells: DataFrame, families: DataFrame) -> DataFrame:
     """Drop cells of undeclared families and versions beyond each family's
     limit. Limits only trim: versions trimmed earlier are not in `cells`."""
-    limits = families.select("table_name", "family", "max_versions")
+    limits = F.broadcast(families.select("table_name", "family", "max_versions"))
     kept = cells.join(limits, ["table_name", "family"]).where(F.col("version") <= F.col("max_versions"))
     return kept.drop("max_versions")
 

@@ -75,3 +75,9 @@ def test_reading_stored_cells_does_not_deal_them_by_family(spark):
     rows = spark.createDataFrame([(1, "t", "r", "f", "q", 1, "v")], "mutation_id long, table_name string, row_key string, family string, qualifier string, ts long, value string")
     text = plan(C.keep_newest(rows, spark.createDataFrame([("t", "f", 1)], FAMILIES)))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_new_limits_do_not_deal_cells_by_family(spark):
+    rows = spark.createDataFrame([("t", "r", "f", 1)], "table_name string, row_key string, family string, version int")
+    text = plan(C.enforce_limits(rows, spark.createDataFrame([("t", "f", 1)], FAMILIES)))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
