@@ -90,7 +90,8 @@ class CellStore:
     def _write(self, table: str, rows: DataFrame, batch: int) -> None:
         order = ["family", "batch", "row_key", "qualifier", "ts"]
         placed = rows.withColumn("batch", F.lit(batch).cast("long")).select(_COLUMNS)
-        placed.repartitionByRange("family", "row_key").sortWithinPartitions(*order).write.insertInto(self._catalog_name(table), overwrite=True)
+        # By all of the order, so that a row with very many mutations is written by several tasks.
+        placed.repartitionByRange("family", "row_key", "qualifier", "ts").sortWithinPartitions(*order).write.insertInto(self._catalog_name(table), overwrite=True)
 
     def load(self, cells: DataFrame) -> None:
         """Fill new tables with cell versions, which count as Puts older than any mutation."""

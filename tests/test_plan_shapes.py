@@ -8,6 +8,7 @@ import pytest
 
 from tallyframe.operators import cells as C
 from tallyframe.plans import cells, files, nodes, words
+from tallyframe.sources.cell_store import CellStore
 from tallyframe.sources.tables import CELL_MUTATIONS
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -81,3 +82,17 @@ def test_new_limits_do_not_deal_cells_by_family(spark):
     rows = spark.createDataFrame([("t", "r", "f", 1)], "table_name string, row_key string, family string, version int")
     text = plan(C.enforce_limits(rows, spark.createDataFrame([("t", "f", 1)], FAMILIES)))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_a_row_with_very_many_mutations_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id mutation_id", "'t' table_name", "'hot' row_key", "'f' family", "'q' qualifier", "id ts", "'Put' kind", "'v' value")
+    store = CellStore(spark, str(tmp_path / "store"))
+    store.create_tables(spark.createDataFrame([("t", "f", 1)], FAMILIES))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        store.merge(rows, 0)
+    finally:
+        spark.conf.unset(merging)
+    assert len(store.read_mutations().inputFiles()) > 4
+    assert [r["ts"] for r in store.current_cells().collect()] == [3999]
