@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import split_words
-from tallyframe.operators.words import distinct_lines
+from tallyframe.operators.words import dealt_lines
 from tallyframe.session import shared_dir
 
 
@@ -19,7 +19,7 @@ def word_pairs(lines: DataFrame) -> DataFrame:
     splits the pairs of a very frequent word in the joins.
     """
     shared_dir(lines.sparkSession)
-    words = distinct_lines(lines).select("file_path", F.array_remove(split_words("line"), "").alias("words"))
+    words = dealt_lines(lines).select("file_path", F.array_remove(split_words("line"), "").alias("words"))
     pairs = F.greatest(F.size("words") - 1, F.lit(0))
     neighbours = F.arrays_zip(F.slice("words", 1, pairs).alias("first_word"), F.slice("words", 2, pairs).alias("second_word"))
     by_file = words.select("file_path", F.inline(neighbours).alias("first_word", "second_word")).groupBy("file_path", "first_word", "second_word").agg(F.count("*").alias("n"))

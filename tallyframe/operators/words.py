@@ -19,6 +19,14 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def dealt_lines(lines: DataFrame) -> DataFrame:
+    """The distinct lines, dealt over eight tasks for each one that reads `lines`.
+
+    For steps that count what they take from each line, file by file: they hold many times the size of a line in memory.
+    """
+    return lines.repartition(8 * lines.rdd.getNumPartitions(), *lines.columns).distinct()
+
+
 def tokens(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
     """One row per space-separated token, column `word`, plus any `keep` columns."""
     keep = keep or []

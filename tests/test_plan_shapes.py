@@ -7,6 +7,7 @@ import io
 import pytest
 
 from tallyframe.operators import cells as C
+from tallyframe.operators.words import dealt_lines
 from tallyframe.plans import cells, files, nodes, words
 from tallyframe.sources.cell_store import CellStore
 from tallyframe.sources.tables import CELL_MUTATIONS
@@ -84,6 +85,13 @@ def test_new_limits_do_not_deal_cells_by_family(spark):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_lines_that_grow_in_memory_are_dealt_over_more_tasks(spark):
+    lines = spark.createDataFrame([("/a", i % 500, f"x {i % 500}") for i in range(1000)], "file_path string, line_offset long, line string").repartition(3)
+    dealt = dealt_lines(lines)
+    assert dealt.rdd.getNumPartitions() == 24
+    assert dealt.count() == 500
+
+
 def test_a_row_with_very_many_mutations_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(4000).selectExpr("id mutation_id", "'t' table_name", "'hot' row_key", "'f' family", "'q' qualifier", "id ts", "'Put' kind", "'v' value")
     store = CellStore(spark, str(tmp_path / "store"))
