@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.words import distinct_lines, tokens_with_position
+from tallyframe.operators.words import dealt_lines, tokens_with_position
 
 SHELVES = 64
 
@@ -24,7 +24,7 @@ def search_index(lines: DataFrame) -> DataFrame:
     `lines` has file_path, line_offset and line; rows that repeat a line count once. tf_idf is cnt times the natural logarithm of
     all files over those with the word. Occurrences are counted for each line before they are collected, so a file's
     frequent word sends one row per line."""
-    found = tokens_with_position(distinct_lines(lines), keep=["file_path", "line_offset"]).where("token != ''")
+    found = tokens_with_position(dealt_lines(lines), keep=["file_path", "line_offset"]).where("token != ''")
     by_line = found.groupBy(F.col("token").alias("word"), "file_path", "line_offset").agg(F.count("*").alias("n"))
     by_file = by_line.groupBy("word", "file_path").agg(F.sum("n").alias("cnt"), F.array_sort(F.collect_list("line_offset")).alias("line_offsets"))
     holders = found.select(F.col("token").alias("word"), "file_path").distinct().groupBy("word").agg(F.count("*").alias("n_files"))

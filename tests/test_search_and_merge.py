@@ -24,6 +24,12 @@ def test_lookup_opens_one_shelf(spark, tmp_path):
     assert "PushedFilters: [IsNotNull(word), EqualTo(word,common)]" in scan
 
 
+def test_words_are_counted_by_more_tasks_than_read_the_lines(spark):
+    lines = spark.createDataFrame([("/a", 0, "x y")], "file_path string, line_offset long, line string").repartition(3)
+    assert "hashpartitioning(file_path" in (text := search.search_index(lines)._jdf.queryExecution().executedPlan().toString())
+    assert ", 24), REPARTITION_BY_NUM" in text
+
+
 def test_merge_groups_keep_their_laws(spark):
     random = np.random.default_rng(2)
     rows = [(f"/{d}/{i}", f"/{d}", int(n)) for d in range(6) for i, n in enumerate(random.integers(1, [20, 50, 100, 51, 100, 100][d], [3000, 40, 300, 7, 1, 2][d]))]
