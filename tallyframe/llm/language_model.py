@@ -49,11 +49,14 @@ class _Tokens:
         words = np.concatenate([np.zeros(0, np.uint64), *[p[0] for p in pieces]])
         sizes = np.concatenate([np.zeros(0, np.int64), *[np.diff(p[1]) for p in pieces]])
         ends = np.cumsum(sizes)
-        self.words, self.histories = np.insert(words, ends, _END), np.insert(words, ends - sizes, _BEGIN)
-        self.text = np.repeat(np.arange(len(sizes)), sizes + 1)
-        pairs = ta.mix(self.histories * np.uint64(0x9E3779B97F4A7C15) + self.words)
-        self.keys, at = np.unique(np.concatenate([self.words, pairs]), return_inverse=True)
-        self.word, self.pair = np.split(at, 2)
+        pairs = ta.mix(np.insert(words, ends - sizes, _BEGIN) * np.uint64(0x9E3779B97F4A7C15) + np.insert(words, ends, _END))
+        self.text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 1)
+        # Sorted apart and numbered in 32 bits, words and pairs take half the memory.
+        own, word = np.unique(np.insert(words, ends, _END), return_inverse=True)
+        other, pair = np.unique(pairs, return_inverse=True)
+        keys = np.sort(np.concatenate([own, other]), kind="stable")
+        self.keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+        self.word, self.pair = (np.searchsorted(self.keys, keys).astype(np.int32)[at] for keys, at in ((own, word), (other, pair)))
         # A word is a history as often as it occurs, and every text has one beginning and one end.
         self.history = np.empty_like(self.word)
         self.history[1:] = self.word[:-1]
