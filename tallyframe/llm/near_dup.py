@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 # Of up to nine shingles, two texts above the limit may leave one unpaired. Such texts would miss all sketches in up to one of 90 cases.
 SHORT = 9
 REFERENCES = 7
+# Words of 64 bits that mark which shingles a text holds an odd number of times. They tell texts of up to a thousand words or so apart.
+MARKS = 8
 _LAST = np.uint64((1 << 64) - 1)
 
 
@@ -82,8 +84,22 @@ def short_edits(flat: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
 
 
+def parities(flat: np.ndarray, bound: np.ndarray) -> np.ndarray:
+    """One row of MARKS words per text, in which every shingle flips one bit.
+
+    What two texts share flips the same bits in both, so they differ in at most as many bits as shingles are not shared.
+    """
+    out, full = np.zeros((len(bound) - 1, MARKS), np.uint64), np.diff(bound) > 0
+    if full.any():
+        places = ta.mix(flat) % np.uint64(64 * MARKS)
+        bits = np.uint64(1) << (places % np.uint64(64))
+        for i in range(MARKS):
+            out[full, i] = np.bitwise_xor.reduceat(np.where(places // np.uint64(64) == i, bits, np.uint64(0)), bound[:-1][full])
+    return out
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """(id, words, size, sketches): a hash of all words, the number of shingles and the sketches of each document, a short one's edits behind them."""
+    """(id, words, size, sketches, marks): a hash of all words, the number of shingles, the sketches of each document, a short one's edits behind them, and its parities."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.balanced(batches):
@@ -97,10 +113,11 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
             ends = np.searchsorted(text, np.arange(len(sketches) + 1))
             values = np.insert(sketches.ravel(), (text.astype(np.int64) + 1) * SKETCHES, edits)
             lists = ta.lists(pa.array(values.view(np.int64)), np.arange(len(sketches) + 1) * SKETCHES + ends)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole), pa.array(np.diff(edges)), lists], names=["id", "words", "size", "sketches"])
+            marks = ta.lists(pa.array(parities(flat, edges).view(np.int64).ravel()), np.arange(len(sketches) + 1) * MARKS)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(whole), pa.array(np.diff(edges)), lists, marks], names=["id", "words", "size", "sketches", "marks"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(sketch, "id bigint, words bigint, size bigint, sketches array<bigint>")
+    return rows.mapInArrow(sketch, "id bigint, words bigint, size bigint, sketches array<bigint>, marks array<bigint>")
 
 
 def aligned(a: np.ndarray, b: np.ndarray, limit: float = SIMILARITY) -> float:
@@ -189,18 +206,23 @@ def _leading_shingles(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(order, "hub bigint, id bigint, label bigint, apart boolean, size bigint, place bigint, shingle bigint")
 
 
-def _possible_links(leads: DataFrame) -> DataFrame:
+def _possible_links(leads: DataFrame, marks: DataFrame) -> DataFrame:
     """(a, b): texts of different groups with one reference that share a leading shingle, as all that are alike do.
 
-    One of the two is always outside the hub's own group. Texts that only share what most of that group has do not meet.
+    One of the two is always outside the hub's own group. Texts that only share what most of that group has do not meet,
+    nor do those whose `marks` (id, marks) differ in more bits than two texts above the limit have shingles unpaired.
     """
-    x, y = leads.filter("apart").alias("x"), leads.alias("y")
+    groups = leads.groupBy("hub", "shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("apart").alias("any_apart"))
+    leads = leads.join(groups.filter("low < high and any_apart"), ["hub", "shingle"], "left_semi").join(marks, "id")
+    x, y = leads.alias("x"), leads.alias("y")
     both = F.col("x.size") + F.col("y.size")
     shared = F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     reach = (F.col("x.place") <= F.col("x.size") - shared) & (F.col("y.place") <= F.col("y.size") - shared)
     same = (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle"))
-    met = x.join(y, same & (F.col("x.label") != F.col("y.label")) & reach)
-    return met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    other = (F.col("x.id") < F.col("y.id")) & (F.col("x.label") != F.col("y.label")) & (F.col("x.apart") | F.col("y.apart"))
+    differ = sum(F.bit_count(F.col("x.marks")[i].bitwiseXOR(F.col("y.marks")[i])) for i in range(MARKS))
+    met = x.join(y, same & other & reach & (differ <= both - 2 * shared))
+    return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -243,7 +265,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     mixed = mixed.join(hub_labels, "hub", "left").select("nth", "sketch", F.coalesce("hub_label", "hub").alias("a")).checkpoint()
     around = grouped.join(mixed, ["nth", "sketch"]).select("a", F.col("id").alias("b"), "label").distinct().withColumn("apart", F.col("label") != F.col("a"))
     references = _references(mixed.select(F.col("a").alias("label")).distinct(), labels, tested.filter("alike"), held)
-    rest = _possible_links(_leading_shingles(with_texts(around, held, references)).checkpoint()).join(tested, ["a", "b"], "left_anti")
+    marks = sketched.select("id", "marks").dropDuplicates(["id"])
+    rest = _possible_links(_leading_shingles(with_texts(around, held, references)).checkpoint(), marks).join(tested, ["a", "b"], "left_anti")
     links = tested.union(_verify(with_texts(rest, held))).filter("alike").select("a", "b").checkpoint()
     labels = components(links).select(F.col("id").alias("first_id"), "label")
     counts = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count("*").alias("n_links"))

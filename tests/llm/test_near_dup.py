@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyframe.llm.graphs import components
-from tallyframe.llm.near_dup import aligned, first_of_each_group, leading, near_duplicates, short_edits
+from tallyframe.llm.near_dup import _possible_links, aligned, first_of_each_group, leading, near_duplicates, parities, short_edits
 
 
 def longest_common(a, b):
@@ -94,6 +94,26 @@ def test_texts_that_are_alike_share_a_leading_shingle(seed):
         assert np.isin(leading(a, hub)[: len(a) - needed + 1], leading(b, hub)[: len(b) - needed + 1]).any()
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_parities_differ_in_no_more_bits_than_shingles_are_unpaired(seed):
+    random = np.random.default_rng(seed)
+    a = random.integers(0, 30 if seed % 2 else 5000, 200).astype(np.uint64)
+    b = np.insert(np.delete(a, random.integers(0, 200, seed)), random.integers(0, 150, seed % 7), 9000)
+    marks = parities(np.concatenate([a, b]), np.array([0, 0, len(a), len(a) + len(b), len(a) + len(b)]))
+    assert not marks[0].any() and not marks[3].any()
+    differ = sum(int(x).bit_count() for x in marks[1] ^ marks[2])
+    assert differ <= len(a) + len(b) - 2 * longest_common(a.tolist(), b.tolist())
+
+
+def test_texts_that_share_only_a_leading_shingle_are_not_paired(spark):
+    texts = np.random.default_rng(2).integers(1, 1 << 60, (300, 100)).astype(np.uint64)
+    texts[:, 0] = 7
+    texts[8, :95] = texts[5, :95]
+    marks = parities(texts.ravel(), np.arange(301) * 100).view(np.int64).tolist()
+    leads = spark.createDataFrame([(0, i, i, True, 100, 0, 7) for i in range(300)], "hub long, id long, label long, apart boolean, size long, place long, shingle long")
+    assert [tuple(r) for r in _possible_links(leads, spark.createDataFrame(list(enumerate(marks)), "id long, marks array<long>")).collect()] == [(5, 8)]
+
+
 def test_groups(spark):
     random = np.random.default_rng(1)
     word = lambda: "".join(random.choice(list("abcdefgh"), 5))
