@@ -132,7 +132,9 @@ def _with_kept_text(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"))
     same = (F.coalesce(F.col("row.doc_id").cast("long"), F.lit(_NO_ID)) == F.col("drop_id")) & (F.xxhash64("row.text") == F.col("copy"))
     joined = rows.join(drop, same, "left")
-    shorter = F.pandas_udf(_without, "string")(F.when(F.col("places").isNotNull(), F.col("row.text")), F.col("places"))
+    # Spark would otherwise run a function twice, by two Python workers per task, where callers filter its result.
+    without = F.pandas_udf(_without, "string").asNondeterministic()
+    shorter = without(F.when(F.col("places").isNotNull(), F.col("row.text")), F.col("places"))
     return joined.select("row", F.coalesce(shorter, F.col("row.text")).alias("kept"), F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_dropped"))
 
 

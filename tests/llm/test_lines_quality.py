@@ -131,3 +131,10 @@ def test_boilerplate_equals_plain_counts(spark):
     lost = lambda text: sum(len(x.strip()) for x in text.split("\n") if x.strip().lower() in frequent)
     assert frequent
     assert sorted((r["lost"], r["total"]) for r in boilerplate(table).collect()) == sorted((lost(t), len(t)) for t in set(texts) if lost(t))
+
+
+def test_a_filter_on_shortened_texts_does_not_shorten_them_twice(spark):
+    table = spark.createDataFrame([(1, "a line of text\nanother line"), (2, "a line of text")], "doc_id int, text string")
+    kept = without_repeated_lines(table).filter("text is null or text != ''")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r["doc_id"] for r in kept.collect()] == [1]
