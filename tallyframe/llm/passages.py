@@ -3,7 +3,8 @@
 The five-word shingles of a text are hashed by several functions. Under each, every stretch of at least fifty
 words has one smallest hash; a Cartesian tree over the places that are smallest somewhere groups
 all stretches with the same one into a compact window. Windows with equal hashes lead
-to the first document that has them. Pairs of documents that meet in enough functions are compared shingle by shingle.
+to the first document that has them. That one may hold only part of a passage, so where windows have three holders or more, whole
+stretches of fifty words also lead to the first document that has them. Pairs of documents that meet are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm import textarrays as ta
@@ -23,6 +24,8 @@ from tallyframe.sources.tables import table_path
 PASSAGE_WORDS = 50
 WINDOW = PASSAGE_WORDS - WORDS + 1
 FUNCTIONS, ENOUGH = 4, 2
+# Stretches that share 0.8 of their shingles have equal smallest hashes under all functions of a group with probability 0.41.
+GROUPS, GROUPED = 8, 4
 SIMILARITY = 0.8
 # At least 37 shingles of a passage are shared, and every break between equal runs costs one of the at most 0.25 times as many others.
 LEAST_RUN = 4
@@ -60,6 +63,11 @@ def compact_windows(hashes: np.ndarray, bound: np.ndarray, size: int = WINDOW) -
     return at, np.array(low, np.int64), np.array(high, np.int64)
 
 
+def _hashed(flat: np.ndarray, function: int) -> np.ndarray:
+    """The shingle hashes under one of many functions."""
+    return ta.mix(flat + np.uint64((function + 1) * 0xD1B54A32D192ED03 % (1 << 64)))
+
+
 def _window_table(documents: DataFrame) -> DataFrame:
     """(value, id, before, after): compact windows of all documents, their reach on both sides cut at one passage."""
 
@@ -67,7 +75,7 @@ def _window_table(documents: DataFrame) -> DataFrame:
         for batch in ta.balanced(batches):
             flat, bound = shingled(*ta.word_hashes(*ta.utf8(batch.column(1))))
             for i in range(FUNCTIONS):
-                hashes = ta.mix(flat + np.uint64(i + 1) * np.uint64(0xD1B54A32D192ED03))
+                hashes = _hashed(flat, i)
                 at, low, high = compact_windows(hashes, bound)
                 owner = np.searchsorted(bound, at, "right") - 1
                 reach = [pa.array(np.minimum(x, WINDOW).astype(np.int16)) for x in (at - low, high - at)]
@@ -77,6 +85,42 @@ def _window_table(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(find, "value bigint, id bigint, before smallint, after smallint")
 
 
+def stretch_keys(flat: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of the stretches of fifty words at `at`: one of all their shingles, then one for each group of functions.
+
+    The latter join the smallest hashes under all functions of the group, which stretches with a few changes may share.
+    """
+    yield ta.gram_hashes(flat, WINDOW)[at]
+    for first in range(FUNCTIONS, FUNCTIONS + GROUPS * GROUPED, GROUPED):
+        joined = np.zeros(len(at), np.uint64)
+        for i in range(first, first + GROUPED):
+            joined = ta.mix(joined * np.uint64(3) + slide(_hashed(flat, i), WINDOW, np.minimum)[at])
+        yield joined
+
+
+def _stretch_table(texts: DataFrame) -> DataFrame:
+    """(stretch, id): the keys of all stretches with ENOUGH smallest hashes among `values`, for texts (id, text, values)."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.balanced(batches):
+            flat, bound = shingled(*ta.word_hashes(*ta.utf8(batch.column(1))))
+            if len(flat) < WINDOW:
+                continue
+            known = np.unique(batch.column(2).flatten().to_numpy().view(np.uint64))
+            hits = np.zeros(len(flat) - WINDOW + 1, np.int8)
+            for i in range(FUNCTIONS):
+                least = slide(_hashed(flat, i), WINDOW, np.minimum)
+                hits += known[np.minimum(np.searchsorted(known, least), len(known) - 1)] == least
+            at = np.flatnonzero((hits >= ENOUGH) & ta.within(bound, WINDOW, len(hits)))
+            owner = np.searchsorted(bound, at, "right") - 1
+            for keys in stretch_keys(flat, at):
+                new = np.ones(len(at), bool)  # neighbours often have the same key
+                new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+                yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), batch.column(0).take(pa.array(owner[new]))], names=["stretch", "id"])
+
+    return texts.mapInArrow(find, "stretch bigint, id bigint")
+
+
 def _run_starts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All (i, j) with a[i] == b[j] whose predecessors differ or are missing."""
     values, own = np.unique(a, return_inverse=True)
@@ -207,18 +251,23 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """(doc_id, start, n_words, first_id, first_start, first_n_words, similarity): passages that an earlier document nearly holds.
 
     A passage has fifty words or more, of whose five-word shingles at least 0.8 are shared. It is reported with the document
-    of the smallest doc_id for each set of equal windows, not with every other copy; `start` counts words. Null, empty and shorter
+    of the smallest doc_id for each set of equal windows or stretches, not with every other copy; `start` counts words. Null, empty and shorter
     texts have none, repeats within one document are not reported, rows without a doc_id are left out and
     rows that share one are taken once. doc_id must be an integer.
     """
     ship_package(documents.sparkSession)
     shared_dir(documents.sparkSession)
-    windows = _window_table(documents.filter("doc_id is not null"))
-    heads = windows.groupBy("value").agg(F.min(F.struct("id", "before", "after")).alias("head"), F.max("id").alias("last")).filter("head.id < last")
-    met = windows.join(heads, "value").filter("id > head.id")
+    documents = documents.filter("doc_id is not null")
+    same = Window.partitionBy("value")
+    windows = _window_table(documents).withColumns({"head": F.min(F.struct("id", "before", "after")).over(same), "last": F.max("id").over(same), "holders": F.count("*").over(same)})
     shared = F.least("before", "head.before") + F.least("after", "head.after") + 1
-    pairs = met.filter(shared >= SIMILARITY * WINDOW).groupBy(F.col("head.id").alias("a"), F.col("id").alias("b")).agg(F.count_distinct("value").alias("n"))
-    pairs = pairs.filter(F.col("n") >= ENOUGH).select("a", "b").checkpoint()
+    agreed, crowded = (F.collect_set(F.when(x, F.col("value"))) for x in (shared >= SIMILARITY * WINDOW, F.col("holders") > 2))
+    met = windows.filter("head.id < last").groupBy(F.col("head.id").alias("a"), F.col("id").alias("b")).agg(F.size(agreed).alias("n"), crowded.alias("values")).checkpoint()
+    # Two documents that did not meet at their common windows share those with an earlier one, so such windows have three holders.
+    values = met.groupBy(F.col("b").alias("id")).agg(F.flatten(F.collect_list("values")).alias("values")).filter(F.size("values") >= ENOUGH)
+    stretches = _stretch_table(documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(values, "id").select("id", "text", "values"))
+    further = stretches.withColumn("a", F.min("id").over(Window.partitionBy("stretch"))).filter("a < id").select("a", F.col("id").alias("b"))
+    pairs = met.filter((F.col("a") < F.col("b")) & (F.col("n") >= ENOUGH)).select("a", "b").union(further).distinct().checkpoint()
     texts = texts_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,3 +61,18 @@ def test_passages(spark):
     got = {(r["doc_id"], r["first_id"]): (r["start"], r["n_words"], r["first_start"], r["first_n_words"]) for r in repeated_passages(table).collect()}
     assert got == {(2, 1): (10, 60, 100, 60), (6, 5): (20, 300, 0, 300), (7, 1): (0, 60, 100, 60), (9, 1): (50, 61, 100, 60)}
     assert repeated_passages(table.filter("false")).count() == 0
+
+
+@pytest.mark.parametrize("edited", [False, True])
+def test_an_earlier_document_with_part_of_a_passage_does_not_hide_who_shares_all_of_it(spark, edited):
+    random = np.random.default_rng(5)
+    words = lambda n: ["".join(random.choice(list("abcdefgh"), 6)) for _ in range(n)]  # made up for the test
+    rows, want = [], set()
+    for i in range(0, 120, 3):
+        passage, cut = words(60), random.integers(16)
+        copy = passage[:30] + ["new"] + passage[31:] if edited else passage
+        texts = words(30) + passage[cut : cut + 45] + words(40), words(20) + passage + words(30), words(40) + copy + words(10)
+        rows += [(i + k, " ".join(text)) for k, text in enumerate(texts)]
+        want.add((i + 2, i + 1, 40, 60, 20, 60))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.select("doc_id", "first_id", "start", "n_words", "first_start", "first_n_words").collect()} >= want
