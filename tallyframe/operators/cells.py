@@ -9,14 +9,15 @@ version at exactly `ts`; DeleteColumn removes a cell's versions at or before
 before `ts`. Re-sent mutations repeat their mutation_id and count once. The
 result does not depend on the order of the log.
 
-Scaling. Exact deletes are anti-joined on (cell, ts), a key that spreads a
+Scaling. Exact deletes meet their version by (cell, ts), a key that spreads a
 hot cell over many tasks. The version limit is a `dense_rank() <= K` window
 with a literal K, which Spark turns into a partial per-task top-K before the
 shuffle, so a cell with billions of versions ships at most K ranks per task;
 Puts tied on ts are resolved among those survivors. DeleteColumn and
 DeleteFamily only ever remove a cell's oldest versions, so they are applied
 after that top-K: for sorted versions S and threshold t,
-topK(S with ts > t) = topK(S) with ts > t.
+topK(S with ts > t) = topK(S) with ts > t. This also holds when t itself is
+ranked among the versions, as DeleteColumn is.
 """
 
 from __future__ import annotations
@@ -137,25 +138,32 @@ def apply_mutations(mutations: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def cells_from_valid(valid: DataFrame, families: DataFrame) -> DataFrame:
-    """Cell state from validated mutations (re-sent copies may remain)."""
-    exact = valid.where(F.col("kind") == "Delete").select(*VERSION).distinct()
-    alive = _puts(valid).join(exact, VERSION, "left_anti")
-    top = keep_newest(alive, families)
-    column_cut = (
-        valid.where(F.col("kind") == "DeleteColumn").groupBy(*CELL).agg(F.max("ts").alias("_col_cut"))
+    """Cell state from validated mutations (re-sent copies may remain).
+
+    Puts travel with the deletes of single versions and columns, so the mutations are read once for these and once, in few columns,
+    for the DeleteFamily rows."""
+    # A delete without a row key or a time removes nothing.
+    of_cell = F.col("kind").isin("Delete", "DeleteColumn") & F.col("row_key").isNotNull() & F.col("ts").isNotNull()
+    moment = Window.partitionBy(*VERSION)
+    marked = (
+        valid.where((F.col("kind") == "Put") | of_cell)
+        .select("mutation_id", *VERSION, "value", "kind")
+        .withColumn("_deleted", F.max(F.col("kind") == "Delete").over(moment))
+        .withColumn("_cut", F.max(F.col("kind") == "DeleteColumn").over(moment))
     )
+    # A DeleteColumn takes a place among the newest versions, but only places behind it are lost, and it empties those anyway.
+    top = keep_newest(marked.where(F.col("_cut") | ((F.col("kind") == "Put") & ~F.col("_deleted"))), families)
+    column_cut = F.max(F.when(F.col("_cut"), F.col("ts"))).over(Window.partitionBy(*CELL))
     family_cut = (
         valid.where(F.col("kind") == "DeleteFamily")
         .groupBy("table_name", "row_key", "family")
         .agg(F.max("ts").alias("_fam_cut"))
     )
     survived = (
-        top.join(column_cut, CELL, "left")
+        top.withColumn("_col_cut", column_cut)
+        .where(F.col("_col_cut").isNull() | (F.col("ts") > F.col("_col_cut")))
         .join(family_cut, ["table_name", "row_key", "family"], "left")
-        .where(
-            (F.col("_col_cut").isNull() | (F.col("ts") > F.col("_col_cut")))
-            & (F.col("_fam_cut").isNull() | (F.col("ts") > F.col("_fam_cut")))
-        )
+        .where(F.col("_fam_cut").isNull() | (F.col("ts") > F.col("_fam_cut")))
     )
     # Removing a suffix of a cell's versions keeps the numbering of the rest.
     return survived.select(*VERSION, "value", F.col("version").cast("int"))

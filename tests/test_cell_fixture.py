@@ -129,6 +129,28 @@ def test_deletes_in_the_log(spark, families):
     assert store.read_quarantine().count() == 4
 
 
+def test_deletes_without_a_row_key_or_time_remove_nothing(spark, families):
+    rows = [
+        (1, T, None, "info", "a", 1, "Put", "no key"),
+        (2, T, None, "info", "a", 1, "Delete", None),
+        (3, T, None, "info", "a", 9, "DeleteColumn", None),
+        (4, T, "r1", "info", "a", None, "Put", "no time"),
+        (5, T, "r1", "info", "a", None, "Delete", None),
+        (6, T, "r1", "info", "a", None, "DeleteColumn", None),
+        (7, T, "r2", "info", "a", None, "Put", "no time, older than any delete"),
+        (8, T, "r2", "info", "a", 1, "DeleteColumn", None),
+    ]
+    state = C.apply_mutations(spark.createDataFrame(rows, CELL_MUTATIONS), families)
+    assert sorted(r.value for r in state.collect()) == ["no key", "no time"]
+
+
+def test_column_deletes_take_no_place_among_the_kept_versions(spark, families):
+    puts = [(ts, T, "r1", "info", "a", ts, "Put", f"v{ts}") for ts in range(1, 8)]
+    deletes = [(10 + ts, T, "r1", "info", "a", ts, "DeleteColumn", None) for ts in (1, 2, 3, 4)]
+    state = C.apply_mutations(spark.createDataFrame(puts + deletes, CELL_MUTATIONS), families)
+    assert sorted((r.value, r.version) for r in state.collect()) == [("v5", 3), ("v6", 2), ("v7", 1)]
+
+
 def test_store_refuses_existing_table(spark, cells, families):
     store = CellStore(spark, tempfile.mkdtemp(prefix="tallyframe-cells-"))
     store.create_tables(families)

@@ -34,6 +34,11 @@ def test_version_limit_is_a_partial_top_k(spark, sf_small):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_cell_state_reads_the_mutations_twice(spark, sf_small):
+    text = plan(cells.cell_state(spark, sf_small))
+    assert len([l for l in text.splitlines() if l.startswith("ReadSchema") and "row_key" in l]) == 2
+
+
 def test_word_count_combines_map_side(spark, sf_small):
     text = plan(words.word_count(spark, sf_small))
     assert "partial_count" in text
