@@ -123,6 +123,11 @@ class CellStore:
         """The visible cells: what was loaded and merged, after deletes and limits."""
         return C.cells_from_valid(self.read_mutations(), self.read_families())
 
+    def _batches(self, table: str, family: str) -> list[int]:
+        """The batches with mutations of a family, from the catalog alone."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self._catalog_name(table)} PARTITION (family = {_quoted(family)})").collect()
+        return [int(partition.rpartition("=")[2]) for (partition,) in partitions]
+
     def _drop(self, table: str, family: str, before: int | None = None) -> None:
         """Take a family's partitions out of the table. Their files are left for whoever owns the folder."""
         name = self._catalog_name(table)
@@ -148,7 +153,7 @@ class CellStore:
             wanted = reduce(lambda a, b: a | b, [(F.col("table_name") == t) & (F.col("family") == f) for t, f in kept])
             limits = self.spark.createDataFrame([(t, f, after[t][f]) for t, f in kept], "table_name string, family string, max_versions int")
             stored = self.read_mutations().where(wanted)
-            last = stored.agg(F.max("batch")).first()[0] or 0
+            last = max((batch for pair in kept for batch in self._batches(*pair)), default=0)
             cells = C.enforce_limits(C.cells_from_valid(stored, self.read_families()), limits).withColumn("mutation_id", F.lit(-1).cast("long")).withColumn("kind", F.lit("Put")).checkpoint()
             for table in {t for t, _ in kept}:
                 self._write(table, cells.where(F.col("table_name") == table), last + 1)

@@ -146,3 +146,13 @@ def test_altered_families_rewrite_only_their_own_cells(spark, tmp_path):
     assert sorted(r["value"] for r in store.current_cells().collect()) == ["f2", "f3", "g2", "g3"]
     assert {r["family"]: r["max_versions"] for r in store.read_families().collect()} == {"f": 2, "g": 2, "h": 5}
     assert {(r["family"], r["batch"]) for r in store.read_mutations().collect()} == {("f", 1), ("g", 0)}
+
+
+def test_batches_of_a_family_are_known_without_reading_it(spark, tmp_path):
+    store = CellStore(spark, str(tmp_path / "store"))
+    store.create_tables(spark.createDataFrame([("n:t", "f", 3), ("n:t", "g", 2)], "table_name string, family string, max_versions int"))
+    for batch, family in ((0, "f"), (3, "f"), (5, "g")):
+        store.merge(spark.createDataFrame([(batch, "n:t", "r", family, "q", batch, "Put", "v")], CELL_MUTATIONS), batch)
+    assert sorted(store._batches("n:t", "f")) == [0, 3]
+    store.alter_families(spark.createDataFrame([(1, "n:t", "f", "modify", 1, T0)], FAMILY_CHANGES))
+    assert {(r["family"], r["ts"], r["batch"]) for r in store.read_mutations().collect()} == {("f", 3, 4), ("g", 5, 5)}
