cell_value_history: find both ends of a value in one running scan

Symptom: cell_value_history wrote 751 MB of shuffle data for ten times the sf0.1 log, because all values were sorted into ranges twice: by cell, to find the next value, and by row and family, to find the next family delete.
Evidence: Each running scan moved every row twice, with its keys in it twice, and then dealt a table of every key's totals three times more, though only keys that cross a range border need totals.
Fix: A running scan can now also follow finer keys, so that one pass by row and family finds both ends. Totals are made only for keys that cross a border and are placed before their rows, which replaces the join. Column and family deletes come from one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1130 -> 739 s, shuffle 7.68 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.68 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 4769 -> 3132 s, shuffle 46.20 -> 27.51 GB, spill 0.79 -> 0.17 GB, read 13.36 -> 10.10 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 646 -> 604 MB; with hot keys, at 1 GB of input CPU 1060 -> 682 s, shuffle 7.36 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.62 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -173,23 +173,21 @@ def value_periods(mutations: DataFrame, families: DataFrame) -> DataFrame:
     """(table_name, row_key, family, qualifier, value, valid_from, valid_to): each value a cell ever had, and from when until
     when (excluded) it was current; valid_to is NULL for current ones. Version limits do not apply.
 
-    A value ends with the cell's next one, or with the first DeleteColumn or DeleteFamily at or after its own time. Both are found by
-    running scans from new to old, which split a hot row or cell over many tasks."""
+    A value ends with the cell's next one, or with the first DeleteColumn or DeleteFamily at or after its own time. One running scan
+    of each row's family, from new to old, finds both, and splits a hot row or cell over many tasks."""
     valid = valid_mutations(mutations, families, dedupe=False)
     exact = valid.where(F.col("kind") == "Delete").select(*VERSION).distinct()
     written = _puts(valid).groupBy(*VERSION).agg(F.max_by("value", "mutation_id").alias("value")).join(exact, VERSION, "left_anti")
-    versions = written.withColumn("put", F.lit(1))
-
-    def with_deletes(rows: DataFrame, kind: str, keys: list[str]) -> DataFrame:
-        deletes = valid.where(F.col("kind") == kind).select(*keys, "ts").distinct().withColumn("put", F.lit(0))
-        return rows.unionByName(deletes, allowMissingColumns=True)
-
+    # A DeleteFamily has no qualifier here, also where the log gives one.
+    of_column = F.when(F.col("kind") == "DeleteColumn", F.col("qualifier")).alias("qualifier")
+    deletes = valid.where(F.col("kind").isin("DeleteColumn", "DeleteFamily")).select("table_name", "row_key", "family", of_column, "ts").distinct()
+    log = written.withColumn("put", F.lit(1)).unionByName(deletes.withColumn("put", F.lit(0)), allowMissingColumns=True)
     # A delete comes before a value of the same time, which it ends at once.
-    newest_first = [F.col("ts").desc(), F.col("put").asc()]
-    cells = running(with_deletes(versions, "DeleteColumn", CELL), CELL, newest_first, {"cell_end": ("last", F.col("ts"))})
-    row = ["table_name", "row_key", "family"]
-    order = [*newest_first, F.col("qualifier").asc()]
-    ended = running(with_deletes(cells.where("put = 1"), "DeleteFamily", row), row, order, {"row_end": ("last", F.when(F.col("put") == 0, F.col("ts")))})
+    newest_first = [F.col("ts").desc(), F.col("put").asc(), F.col("qualifier").asc()]
+    ended = running(log, ["table_name", "row_key", "family"], newest_first, {
+        "cell_end": ("last", F.col("ts"), ["qualifier"]),
+        "row_end": ("last", F.when(F.col("qualifier").isNull(), F.col("ts"))),
+    })
     periods = ended.where("put = 1").select(*CELL, "value", F.col("ts").alias("valid_from"), F.least("cell_end", "row_end").alias("valid_to"))
     return periods.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
 

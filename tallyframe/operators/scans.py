@@ -3,9 +3,9 @@
 A window `partitionBy(key).orderBy(t)` puts every row of a key in one task.
 Here the rows are range-partitioned on (key, order), so a hot key spreads
 over many tasks, and saved once (a reliable checkpoint, so the sampled
-range bounds hold). Each task computes its running values locally; a table
-with one row per (partition, key) carries each key's totals from earlier
-partitions; the final value combines the carry with the local value.
+range bounds hold). Running values are computed within each partition. A key
+that began in an earlier partition gets one more row, before its own, with its
+totals so far. Few keys do, so little more than the rows themselves is moved.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyframe.operators.positions import ID_PARTITION_SHIFT
 from tallyframe.session import shared_dir
 
-# How a partition's total and the carry from earlier partitions combine.
 _KINDS = ("max", "min", "sum", "last")
 
 
@@ -24,7 +23,7 @@ def running(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
-    specs: dict[str, tuple[str, Column]],
+    specs: dict[str, tuple[str, Column] | tuple[str, Column, list[str]]],
     include_current: bool = False,
     num_partitions: int | None = None,
 ) -> DataFrame:
@@ -32,72 +31,58 @@ def running(
     including it) among rows with the same `keys`, in `order`.
 
     `specs` maps an output name to (kind, column): 'max', 'min' and 'sum' of
-    the column, or 'last', its last non-NULL value. `order` must be a total
-    order within a key.
+    the column, or 'last', its last non-NULL value. A third entry names further
+    columns in which the rows must be equal too. `order` must be a total order
+    within a key.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    inputs = {name: column for name, (_, column) in specs.items()}
-    # As a struct, keys with NULLs equal each other, in joins too.
-    staged = df.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
-    for name, column in inputs.items():
-        staged = staged.withColumn(f"_in_{name}", column)
+    shared_dir(df.sparkSession)
+    for kind, *_ in specs.values():
+        if kind not in _KINDS:
+            raise ValueError(f"unknown running aggregate {kind}")
     range_cols = [*[F.col(k) for k in keys], *order]
     # Without an explicit count, adaptive execution may merge small ranges;
     # merged ranges stay contiguous, so partition order is still key order.
     spread = (
-        staged.repartitionByRange(num_partitions, *range_cols)
+        df.repartitionByRange(num_partitions, *range_cols)
         if num_partitions
-        else staged.repartitionByRange(*range_cols)
+        else df.repartitionByRange(*range_cols)
     )
     tagged = (
         spread
-        .sortWithinPartitions(*[F.col(k) for k in keys], *order)
+        .sortWithinPartitions(*range_cols)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rid", ID_PARTITION_SHIFT))
         .checkpoint(eager=True)
     )
-    end = 0 if include_current else -1
-    local = Window.partitionBy("_part", "_key").orderBy("_rid").rowsBetween(Window.unboundedPreceding, end)
-    totals = []
-    for name, (kind, _) in specs.items():
-        value = F.col(f"_in_{name}")
-        if kind not in _KINDS:
-            raise ValueError(f"unknown running aggregate {kind}")
-        if kind == "last":
-            tagged = tagged.withColumn(f"_loc_{name}", F.last(value, ignorenulls=True).over(local))
-            totals.append(F.max_by(value, F.when(value.isNotNull(), F.col("_rid"))).alias(f"_tot_{name}"))
-        else:
-            agg = {"max": F.max, "min": F.min, "sum": F.sum}[kind]
-            tagged = tagged.withColumn(f"_loc_{name}", agg(value).over(local))
-            totals.append(agg(value).alias(f"_tot_{name}"))
-    summary = tagged.groupBy("_part", "_key").agg(*totals)
-    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        "_part",
-        "_key",
-        *[
-            (
-                F.last(f"_tot_{name}", ignorenulls=True).over(before)
-                if kind == "last"
-                else {"max": F.max, "min": F.min, "sum": F.sum}[kind](f"_tot_{name}").over(before)
-            ).alias(f"_car_{name}")
-            for name, (kind, _) in specs.items()
-        ],
-    )
-    joined = tagged.join(carried, ["_part", "_key"], "left")
-    for name, (kind, _) in specs.items():
-        loc, car = F.col(f"_loc_{name}"), F.col(f"_car_{name}")
-        if kind == "max":
-            out = F.greatest(loc, car)
-        elif kind == "min":
-            out = F.least(loc, car)
-        elif kind == "sum":
-            out = F.when(loc.isNull() & car.isNull(), F.lit(None)).otherwise(
-                F.coalesce(loc, F.lit(0)) + F.coalesce(car, F.lit(0))
-            )
-        else:
-            out = F.coalesce(loc, car)
-        joined = joined.withColumn(name, out)
-    drop = ["_rid", "_part", "_key"] + [f"_{p}_{name}" for name in specs for p in ("in", "loc", "car")]
-    return joined.drop(*drop)
+    start = F.shiftleft("_part", ID_PARTITION_SHIFT)
+    # Only the first key of a partition can have rows in earlier ones: a table of one row per partition at most.
+    # As a struct, keys with NULLs equal each other in the join.
+    keyed = tagged.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
+    firsts = keyed.where(F.col("_rid") == start).select("_key").distinct()
+    crossing = keyed.join(F.broadcast(firsts), "_key", "left_semi")
+
+    def aggregate(kind: str, value: Column) -> Column:
+        return F.last(value, ignorenulls=True) if kind == "last" else {"max": F.max, "min": F.min, "sum": F.sum}[kind](value)
+
+    groups: dict[tuple[str, ...], dict[str, tuple[str, Column]]] = {}
+    for name, (kind, column, *within) in specs.items():
+        groups.setdefault((*keys, *(within[0] if within else ())), {})[name] = (kind, column)
+    found = tagged
+    for group, wanted in groups.items():
+        inputs = [column.alias(f"_in_{name}") for name, (_, column) in wanted.items()]
+        totals = []
+        for name, (kind, _) in wanted.items():
+            value = F.col(f"_in_{name}")
+            total = F.max_by(value, F.when(value.isNotNull(), F.col("_rid"))) if kind == "last" else aggregate(kind, value)
+            totals.append(total.alias(f"_tot_{name}"))
+        earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        carried = crossing.select("_rid", "_part", *group, *inputs).groupBy("_part", *group).agg(*totals).select(
+            "_part", *group, (start - 1).alias("_rid"),
+            *[aggregate(kind, F.col(f"_tot_{name}")).over(earlier).alias(f"_in_{name}") for name, (kind, _) in wanted.items()],
+        )
+        # What earlier partitions give stands before the partition's own rows.
+        rows = found.select("*", *inputs).unionByName(carried, allowMissingColumns=True)
+        local = Window.partitionBy("_part", *group).orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        values = {name: aggregate(kind, F.col(f"_in_{name}")).over(local) for name, (kind, _) in wanted.items()}
+        found = rows.withColumns(values).where(F.col("_rid") >= start).drop(*[f"_in_{name}" for name in wanted])
+    return found.drop("_rid", "_part")

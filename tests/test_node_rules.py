@@ -136,6 +136,31 @@ def test_value_periods_of_a_cell(spark):
     assert sorted((r["value"], r["valid_from"], r["valid_to"]) for r in periods) == [("a", 10, 30), ("c", 30, 35), ("f", 50, None)]
 
 
+def test_value_periods_end_with_deletes_of_their_own_cell_or_family(spark):
+    families = spark.createDataFrame([("t", "f", 1), ("t", "g", 1)], "table_name string, family string, max_versions int")
+    log = [
+        (1, "t", "r", "f", "a", 10, "Put", "a10"), (2, "t", "r", "f", "b", 11, "Put", "b11"), (3, "t", "r", "g", "a", 12, "Put", "g12"),
+        (4, "t", "r", "f", "a", 20, "DeleteColumn", None), (5, "t", "r", "f", "ignored", 30, "DeleteFamily", None),
+        (6, "t", None, "f", "a", 10, "Put", "no key"), (7, "t", None, "f", "a", 10, "Delete", None), (8, "t", None, "f", None, 15, "DeleteFamily", None),
+        (9, "t", "s", "f", "a", None, "Put", "no time"), (10, "t", "s", "f", "a", None, "DeleteColumn", None),
+    ]
+    periods = C.value_periods(spark.createDataFrame(log, CELL_MUTATIONS), families).collect()
+    assert {r["value"]: (r["valid_from"], r["valid_to"]) for r in periods} == {
+        "a10": (10, 20), "b11": (11, 30), "g12": (12, None), "no key": (10, 15), "no time": (None, None),
+    }
+
+
+def test_long_values_are_sorted_into_ranges_once(spark, monkeypatch):
+    from tallyframe.operators import cells
+
+    scans = []
+    monkeypatch.setattr(cells, "running", lambda *given, once=cells.running: scans.append(given) or once(*given))
+    families = spark.createDataFrame([("t", "f", 1)], "table_name string, family string, max_versions int")
+    log = [(1, "t", "r", "f", "a", 10, "Put", "v"), (2, "t", "r", "f", None, 30, "DeleteFamily", None)]
+    assert C.value_periods(spark.createDataFrame(log, CELL_MUTATIONS), families).count() == 1
+    assert len(scans) == 1
+
+
 def test_altered_families_rewrite_only_their_own_cells(spark, tmp_path):
     store = CellStore(spark, str(tmp_path / "store"))
     store.create_tables(spark.createDataFrame([("n:t", "f", 3), ("n:t", "g", 2), ("n:t", "h", 1)], "table_name string, family string, max_versions int"))

@@ -363,6 +363,21 @@ def test_running_scan_matches_windows_with_a_hot_key(spark, include_current, par
         assert sorted(tuple(r) for r in glob.select("t", "mx").collect()) == expect
 
 
+@pytest.mark.parametrize("parts", [6, None])
+def test_running_scan_finds_values_of_finer_keys_in_the_same_pass(spark, parts):
+    from pyspark.sql import Window
+
+    from tallyframe.operators.scans import running
+
+    rows = [("hot" if i % 3 else None if i % 2 else f"k{i % 40}", None if i % 7 == 0 else i % 5, i, None if i % 4 == 0 else i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, part_of_k long, t long, v long")
+    specs = {"of_key": ("last", F.col("v")), "of_part": ("last", F.col("v"), ["part_of_k"]), "sum_of_part": ("sum", F.col("v"), ["part_of_k"])}
+    got = running(df, ["k"], [F.col("t")], specs, num_partitions=parts)
+    key, part = (Window.partitionBy(*c).orderBy("t").rowsBetween(Window.unboundedPreceding, -1) for c in (["k"], ["k", "part_of_k"]))
+    want = df.select("*", F.last("v", True).over(key).alias("of_key"), F.last("v", True).over(part).alias("of_part"), F.sum("v").over(part).alias("sum_of_part"))
+    assert sorted(map(repr, got.select(*want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
 def test_positions_are_dense_and_ordered(spark):
     from tallyframe.operators.positions import with_positions
 
