@@ -144,16 +144,15 @@ def cells_from_valid(valid: DataFrame, families: DataFrame) -> DataFrame:
     for the DeleteFamily rows."""
     # A delete without a row key or a time removes nothing.
     of_cell = F.col("kind").isin("Delete", "DeleteColumn") & F.col("row_key").isNotNull() & F.col("ts").isNotNull()
-    moment = Window.partitionBy(*VERSION)
+    removal = F.when(F.col("kind") == "DeleteColumn", 2).when(F.col("kind") == "Delete", 1).otherwise(0)
     marked = (
         valid.where((F.col("kind") == "Put") | of_cell)
-        .select("mutation_id", *VERSION, "value", "kind")
-        .withColumn("_deleted", F.max(F.col("kind") == "Delete").over(moment))
-        .withColumn("_cut", F.max(F.col("kind") == "DeleteColumn").over(moment))
+        .select("mutation_id", *VERSION, "value", removal.alias("_removal"))
+        .withColumn("_removal", F.max("_removal").over(Window.partitionBy(*VERSION)))
     )
     # A DeleteColumn takes a place among the newest versions, but only places behind it are lost, and it empties those anyway.
-    top = keep_newest(marked.where(F.col("_cut") | ((F.col("kind") == "Put") & ~F.col("_deleted"))), families)
-    column_cut = F.max(F.when(F.col("_cut"), F.col("ts"))).over(Window.partitionBy(*CELL))
+    top = keep_newest(marked.where(F.col("_removal") != 1), families)
+    column_cut = F.max(F.when(F.col("_removal") == 2, F.col("ts"))).over(Window.partitionBy(*CELL))
     family_cut = (
         valid.where(F.col("kind") == "DeleteFamily")
         .groupBy("table_name", "row_key", "family")
